@@ -1,0 +1,29 @@
+"""The most frequent values of a column, without shuffling all of its distinct values."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.sources.scratch import materialise
+
+# A count is off by at most 3.5 / SKETCH_SIZE of all rows, which is less than a thousandth.
+SKETCH_SIZE = 10_000
+
+
+def heavy_hitters(
+    rows: DataFrame, column: str, limit: int, sketch_size: int = SKETCH_SIZE
+) -> DataFrame:
+    """The ``limit`` commonest non-null values, with their ``position`` and ``approx_rows``.
+
+    The sketch names only values that stand out from its error. Where too few do, the values are
+    counted exactly instead.
+    """
+    values = rows.select(column).dropna()
+    sketch = F.call_function("approx_top_k", F.col(column), F.lit(limit), F.lit(sketch_size))
+    counts = materialise(
+        values.agg(sketch.alias("top")).select(F.inline("top")).toDF(column, "approx_rows")
+    )
+    if counts.count() < limit:
+        counts = values.groupBy(column).agg(F.count("*").alias("approx_rows"))
+    order = (F.desc("approx_rows"), F.asc(column))
+    position = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return counts.orderBy(*order).limit(limit).select(position.alias("position"), "*")
