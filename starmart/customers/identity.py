@@ -11,6 +11,7 @@ from starmart.functions.money import sum_or_zero
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.near_duplicates import one_edit_pairs
+from starmart.operators.sizing import shuffle_tasks
 from starmart.reports import totals
 from starmart.sources.scratch import materialise
 
@@ -33,16 +34,15 @@ def similar_names(customers: DataFrame, rows_per_tile: int = _ROWS_PER_TILE) ->
     )
     copies = spellings.where(F.col("copies") > 1).select("spelling", "spelling").toDF("a", "b")
     matches = _links(spellings).unionByName(copies)
-    # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
-    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for side in ("a", "b"):
         matches = lookup(matches, members.drop("ids").toDF(side, f"tile_{side}"), [side])
     for side in ("a", "b"):
         tile = [side, f"tile_{side}"]
         matches = lookup(matches, members.toDF(*tile, f"ids_{side}"), tile)
     is_edit = F.col("a") != F.col("b")
+    # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
     return (
-        matches.repartition(tasks, "a", "b", "tile_a", "tile_b")
+        matches.repartition(shuffle_tasks(matches), "a", "b", "tile_a", "tile_b")
         .withColumn("id_a", F.explode("ids_a"))
         .withColumn("id_b", F.explode("ids_b"))
         .where(is_edit | (F.col("id_a") < F.col("id_b")))

@@ -1,15 +1,17 @@
 """Repair and type raw order records, and keep the first valid record of each order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import ISO_DATE, try_date
 from starmart.functions.numbers import try_decimal, try_truncated_number, try_whole_number
-from starmart.functions.text import MISSING_TOKENS, null_if_missing, strip_whitespace, title_case
+from starmart.functions.text import MISSING_TOKENS, null_if_missing, standard_spelling
 from starmart.operators.dedup import keep_first
+from starmart.operators.sizing import spread
 from starmart.schemas import MONEY, PRICE, SALES_COLUMNS
 
 REQUIRED_COLUMNS = ("order_id", "unit_price", "order_date")
@@ -43,53 +45,76 @@ class CleaningRules:
                 return try_truncated_number(text)
         raise ValueError(f"{column!r} is not a typed column")
 
-    def clean_region(self, text: Column) -> Column:
-        """The standard spelling of a region: stripped and title-cased."""
-        return F.coalesce(title_case(strip_whitespace(text)), F.lit(self.missing_region))
+    @cached_property
+    def texts(self) -> dict[str, Column]:
+        """For each sales column of a raw record, its text; null if the value is missing."""
+        return {
+            name: null_if_missing(F.col(name).cast("string"), self.missing_tokens)
+            for name in SALES_COLUMNS
+        }
+
+    @cached_property
+    def values(self) -> dict[str, Column]:
+        """For each sales column of a raw record, its value; null if it is missing or invalid."""
+
+        def if_present(name: str, convert: Callable[[Column], Column]) -> Column:
+            return F.when(self.texts[name].isNotNull(), convert(F.col(name).cast("string")))
+
+        typed = {name: if_present(name, partial(self.parse, name)) for name in TYPED_COLUMNS}
+        return self.texts | typed | {"region": if_present("region", standard_spelling)}
+
+    @cached_property
+    def repaired_values(self) -> dict[str, Column]:
+        """Like :attr:`values`, with the stand-ins for region and quantity filled in."""
+        stand_ins = {"region": self.missing_region, "quantity": self.default_quantity}
+        filled = {n: F.coalesce(self.values[n], F.lit(value)) for n, value in stand_ins.items()}
+        return self.values | filled
 
 
 DEFAULT_RULES = CleaningRules()
 
 
 def clean_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """One typed row per order: its valid record with the lowest ``source_seq``, plus revenue.
+    """One repaired and typed row per order, with its revenue and ``source_seq``."""
+    firsts = first_valid_records(raw, SALES_COLUMNS, rules)
+    return with_revenue(firsts).select(*CLEAN_COLUMNS, "source_seq")
 
-    Invalid records are dropped first, so a broken first try does not block a sound second one.
+
+def first_valid_records(
+    raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Of each order's valid record with the lowest ``source_seq``, that and the repaired ``columns``.
+
+    Invalid records do not compete, so a broken first try does not block a sound second one.
     """
-    valid = valid_sales(raw, rules).select(*SALES_COLUMNS, "source_seq")
-    kept = with_revenue(keep_first(valid, "order_id", "source_seq"))
-    return kept.select(*CLEAN_COLUMNS, "source_seq")
+    # A filter up front would be pushed below the parsing, and every record be parsed twice.
+    records = (
+        spread(raw)
+        .withColumns(rules.repaired_values)
+        .withColumn("source_seq", F.when(is_valid(), F.col("source_seq")))
+        .select(*dict.fromkeys(("order_id", *columns, "source_seq")))
+    )
+    return keep_first(records, "order_id", "source_seq").dropna(subset="source_seq")
 
 
 def valid_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every valid record, repaired and with revenue. Repeats and further columns are kept."""
-    repairs = {
-        "region": rules.clean_region(F.col("region")),
-        "quantity": F.coalesce("quantity", F.lit(rules.default_quantity)),
-    }
-    return with_revenue(parse_sales(raw, rules).where(is_valid()).withColumns(repairs))
+    return with_revenue(raw.withColumns(rules.repaired_values).where(is_valid()))
 
 
 def parse_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every record with its columns typed; whatever is missing or invalid is null."""
-    typed = {name: rules.parse(name, F.col(name)) for name in TYPED_COLUMNS}
-    return present_texts(raw, rules).withColumns(typed)
+    return raw.withColumns(rules.values)
 
 
 def present_texts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Turn the sales columns that ``raw`` has into text, with null for every missing value."""
-    return raw.withColumns(
-        {
-            name: null_if_missing(F.col(name).cast("string"), rules.missing_tokens)
-            for name in raw.columns
-            if name in SALES_COLUMNS
-        }
-    )
+    """Every record as text, with null for every missing value."""
+    return raw.withColumns(rules.texts)
 
 
 def is_valid() -> Column:
     """Whether a parsed record has the id, price and date without which it is not an order."""
-    order_id, unit_price, order_date = (F.col(name).isNotNull() for name in REQUIRED_COLUMNS)
+    order_id, unit_price, order_date = map(F.isnotnull, REQUIRED_COLUMNS)
     return order_id & unit_price & order_date
 
 

@@ -87,20 +87,22 @@ WITH {FEED_STEPS}
 SELECT order_id, customer_id, product_id, quantity, revenue, order_date FROM resolved
 """
 
-PARSE_MIXED_DATES = r"""
-WITH formats (preference, name, shape, pattern) AS (
-    VALUES (1, 'yyyy-MM-dd', '\d{4}-\d\d-\d\d', '%Y-%m-%d'),
-           (2, 'yyyy-MM-dd HH:mm:ss', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d', '%Y-%m-%d %H:%M:%S'),
-           (3, 'dd/MM/yyyy', '\d\d/\d\d/\d{4}', '%d/%m/%Y'),
-           (4, 'yyyyMMdd', '\d{8}', '%Y%m%d'),
-           (5, 'yyyy-M-d', '\d{4}-\d\d?-\d\d?', '%Y-%m-%d')
-),
-fits AS (
-    SELECT source_seq, name, try_strptime(order_date, pattern)::DATE AS day
-    FROM raw_sales JOIN formats ON regexp_full_match(order_date, shape)
-    WHERE year(day) >= 1
-    QUALIFY preference = min(preference) OVER (PARTITION BY source_seq)
+_DATE_FORMATS = (
+    ("yyyy-MM-dd", r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    ("yyyy-MM-dd HH:mm:ss", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
+    ("dd/MM/yyyy", r"\d\d/\d\d/\d{4}", "%d/%m/%Y"),
+    ("yyyyMMdd", r"\d{8}", "%Y%m%d"),
+    ("yyyy-M-d", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
 )
+_DATE_ATTEMPTS = " UNION ALL ".join(
+    f"""SELECT source_seq, {rank} AS rank, '{name}' AS name,
+               try_strptime(order_date, '{pattern}')::DATE AS day
+        FROM raw_sales WHERE regexp_full_match(order_date, '{shape}') AND year(day) >= 1"""
+    for rank, (name, shape, pattern) in enumerate(_DATE_FORMATS)
+)
+
+PARSE_MIXED_DATES = f"""
+WITH fits AS (FROM ({_DATE_ATTEMPTS}) QUALIFY rank = min(rank) OVER (PARTITION BY source_seq))
 SELECT source_seq, name AS matched_format, day AS order_date, strftime(day, '%Y-%m') AS month
 FROM raw_sales LEFT JOIN fits USING (source_seq)
 """

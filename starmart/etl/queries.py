@@ -15,12 +15,12 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's customers, numbered from 1 in order of first appearance."""
-    return star.CUSTOMER.new_members(clean_sales(spark, folder))
+    return star.CUSTOMER.from_raw(Tables(spark, folder).raw_sales)
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's products, one per price, numbered from 1 in order of first appearance."""
-    return star.PRODUCT.new_members(clean_sales(spark, folder))
+    return star.PRODUCT.from_raw(Tables(spark, folder).raw_sales)
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.etl.cleaning import CLEAN_COLUMNS
+from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, first_valid_records
 from starmart.operators.joins import join_on, lookup, not_yet_stored
 from starmart.operators.ordered import number_rows
 from starmart.schemas import ORDERS, Star
@@ -20,6 +20,10 @@ class Dimension:
     key: str
     attributes: tuple[str, ...]
 
+    def from_raw(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+        """This dimension alone. The columns of the other one are neither read nor shuffled."""
+        return self.new_members(first_valid_records(raw, self.attributes, rules))
+
     def new_members(self, sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The members in ``sales`` that ``stored`` lacks, numbered in order of first appearance.
 

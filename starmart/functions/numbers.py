@@ -5,11 +5,14 @@ cast is too lenient for a dirty feed (as a double, ``12f`` and ``inf`` pass) and
 same time (as a long, ``7.0`` fails).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_SHORT_INTEGER = r"\A-?[0-9]{1,18}+\z"
+_PLAIN_INTEGER = r"\A-?[0-9]++\z"
+_PLAIN_DECIMAL = r"\A-?[0-9]++\.?[0-9]*+\z"
 _MANTISSA = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)"
 _POSITIONAL = _MANTISSA + r" *+\z"
 _SCIENTIFIC = _MANTISSA + r"[eE]([+-]?[0-9]++) *+\z"
@@ -22,7 +25,7 @@ def is_number(text: Column) -> Column:
 
 def try_decimal(text: Column, decimal: DecimalType) -> Column:
     """The number rounded half away from zero to the scale of ``decimal``, if it fits."""
-    return _without_exponent(text).try_cast(decimal)
+    return _rewrite_unless(_PLAIN_DECIMAL, text, _without_exponent).try_cast(decimal)
 
 
 def try_whole_number(text: Column) -> Column:
@@ -37,10 +40,20 @@ def try_truncated_number(text: Column) -> Column:
 
 def _integer_part(text: Column, fraction: str) -> Column:
     # The fraction is cut from the text, since a decimal type would round a long one first.
-    digits = F.regexp_replace(
-        _without_exponent(text), rf"\A(?<sign>[+-]?)([0-9]*)\.{fraction}\z", "${sign}0$2"
-    )
-    return F.when(text.rlike(_SHORT_INTEGER), text).otherwise(digits).try_cast("long")
+    def cut(number: Column) -> Column:
+        shape = rf"\A(?<sign>[+-]?)([0-9]*)\.{fraction}\z"
+        return F.regexp_replace(_without_exponent(number), shape, "${sign}0$2")
+
+    return _rewrite_unless(_PLAIN_INTEGER, text, cut).try_cast("long")
+
+
+def _rewrite_unless(plain: str, text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """``text`` as it is if it matches ``plain``, as nearly all do, and rewritten otherwise.
+
+    The rewrite sits in a lambda, for which Spark generates no code. Inlined for several columns, it
+    makes a method too large for the JIT compiler, and cleaning runs four times slower.
+    """
+    return F.when(~text.rlike(plain), F.transform(F.array(text), rewrite)[0]).otherwise(text)
 
 
 def _without_exponent(text: Column) -> Column:

@@ -49,12 +49,15 @@ def strip_whitespace(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters: ``d'ARVEL-reach`` becomes ``D'Arvel-Reach``.
 
-    ``initcap`` starts a new word only after a space. Most texts are right as they come and skip
-    the split.
+    ``initcap`` starts a new word only after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    recased = F.array_join(F.transform(runs, _capitalise_letters), "")
-    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(recased)
+    return F.array_join(F.transform(runs, _capitalise_letters), "")
+
+
+def standard_spelling(text: Column) -> Column:
+    """The text stripped and title-cased. Most texts are right as they come and skip both steps."""
+    return F.when(text.rlike(_PLAIN_TITLE), text).otherwise(title_case(strip_whitespace(text)))
 
 
 def _capitalise_letters(run: Column) -> Column:

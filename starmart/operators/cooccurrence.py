@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows
+from starmart.operators.sizing import shuffle_tasks
 from starmart.sources.scratch import materialise
 
 SMALL_BASKET = 32
@@ -67,14 +68,13 @@ def _listed_pairs(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
 def _tiled_pairs(words: DataFrame) -> DataFrame:
     tile = F.call_function("div", F.col("item"), F.lit(_TILE_ITEMS))
     tiles = words.groupBy("word", tile).agg(F.collect_list(F.struct("item", "bits")))
-    # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (tiles.toDF("word", f"tile_{side}", f"items_{side}") for side in ("a", "b"))
     plan = left.drop("items_a").join(right.drop("items_b"), "word").where("tile_a <= tile_b")
     return (
         plan.join(left, ["word", "tile_a"])
         .join(right, ["word", "tile_b"])
-        .repartition(tasks, "tile_a", "tile_b", "word")
+        # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
+        .repartition(shuffle_tasks(words), "tile_a", "tile_b", "word")
         .select(F.inline("items_a").alias("a", "bits_a"), "items_b")
         .select("a", "bits_a", F.inline("items_b").alias("b", "bits_b"))
         .select("a", "b", _shared("bits_a", "bits_b").alias("baskets"))

@@ -1,11 +1,12 @@
-"""One row per key, chosen by a sequence column. ``dropDuplicates`` would keep an arbitrary one.
+"""One row per key, chosen by a sequence. ``dropDuplicates`` would keep an arbitrary one.
 
-Both operators are aggregates, so copies of a hot key collapse in each task before the shuffle.
+Both operators are aggregates, so copies of a hot key collapse in each task before the shuffle. Rows
+with a null sequence are passed over; a key that has only such rows gets nulls.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,9 +20,7 @@ def keep_last(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     return _keep(F.max_by, rows, key, sequence)
 
 
-def _keep(
-    choose: Callable[[Column, str], Column], rows: DataFrame, key: str, sequence: str
-) -> DataFrame:
+def _keep(choose: Callable, rows: DataFrame, key: str, sequence: str) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name != key))
     chosen = rows.groupBy(key).agg(choose(others, sequence).alias("_row"))
-    return chosen.select(key, "_row.*").select(*rows.columns)
+    return chosen.select(*(name if name == key else f"_row.{name}" for name in rows.columns))

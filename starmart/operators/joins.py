@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import fits_broadcast, shuffle_tasks
+
 # A key with this many rows is spread over several tasks. At most MAX_HOT_KEYS are, so any other
 # key holds less than a thousandth of the rows.
 HOT_KEY_ROWS = 200_000
@@ -36,8 +38,7 @@ def lookup(
     if not hot:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(rows)).otherwise(1)
     # The task number spreads even identical rows, and a retried task salts them the same way.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -83,12 +84,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
     sample = rows.select(*keys).sample(fraction, seed=0)

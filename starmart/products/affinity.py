@@ -1,10 +1,12 @@
 """Which products go together, and which purchases lead to which."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.cooccurrence import frequent_pairs
+from starmart.operators.itemsets import frequent_sets
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import scan_in_order
 from starmart.operators.pagerank import pagerank
@@ -47,28 +49,17 @@ def frequent_product_sets(
 ) -> DataFrame:
     """The sets of products, of any size, of which enough customers have bought every one.
 
-    Enough is one in ``one_in`` customers, and at least ``min_customers``. Rare products are removed
-    before a customer's purchases are gathered, which bounds the longest list at ``one_in`` times
-    the mean.
+    Enough is one in ``one_in`` customers, and at least ``min_customers``.
     """
     catalogue = Catalogue(products)
     owned = _distinct_purchases(orders, catalogue, "customer_id")
     customers = owned.select("customer_id").distinct().count()
-    enough = max(min_customers, -(-customers // one_in))
-    common = owned.groupBy("item").count().where(F.col("count") >= enough)
-    lists = materialise(
-        lookup(owned, materialise(catalogue.with_name(common)), ["item"])
-        .groupBy("customer_id")
-        .agg(F.collect_list("product_name").alias("items"))
-    )
-    # FP-growth rounds a share up to a count; half a customer less lands exactly on ``enough``.
-    share = (enough - 0.5) / max(lists.count(), enough)
-    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return FPGrowth(minSupport=share, numPartitions=tasks).fit(lists).freqItemsets.select(
-        F.sort_array("items").alias("products"),
-        F.size("items").cast("long").alias("set_size"),
-        F.col("freq").alias("customers"),
-        (F.col("freq") / customers).alias("support"),
+    sets = frequent_sets(owned, "customer_id", max(min_customers, math.ceil(customers / one_in)))
+    return (
+        catalogue.with_name(sets.withColumn("item", F.explode("items")))
+        .groupBy("items", F.col("baskets").alias("customers"))
+        .agg(F.sort_array(F.collect_list("product_name")).alias("products"), F.count("*").alias("set_size"))
+        .select("products", "set_size", "customers", (F.col("customers") / customers).alias("support"))
     )
 
 

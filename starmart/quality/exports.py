@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules
-from starmart.functions.csv_fields import unquote
 from starmart.functions.dates import KNOWN_DATE_FORMATS, try_date
 from starmart.functions.numbers import is_number, try_whole_number
 from starmart.functions.text import MISSING_TOKENS, null_if_missing
@@ -33,7 +32,7 @@ def validate_files(
     absent = F.array_except(F.lit(list(SALES_COLUMNS)), "header")
 
     def parses(column: str) -> Column:
-        return rules.parse(column, F.col(column)).isNotNull()
+        return rules.values[column].isNotNull()
 
     has_bad_id = F.col("order_id").isNotNull() & ~parses("order_id")
     counts = (
@@ -80,7 +79,7 @@ def infer_schema(
     inferred type would lose.
     """
     value = F.col("value")
-    field = F.when(F.col("record_no") > 0, unquote(F.get("fields", "index")))
+    field = F.when(F.col("record_no") > 0, F.get("fields", "index"))
     cells = (
         lines.select("*", F.posexplode("header").alias("index", "column_name"))
         .withColumn("value", field)

@@ -12,7 +12,6 @@ from starmart.etl.cleaning import (
     valid_sales,
     with_revenue,
 )
-from starmart.functions.text import null_if_missing
 from starmart.operators.joins import lookup
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.scratch import materialise, scratch_scope
@@ -36,7 +35,7 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     A ``duplicate`` also has the ``kept_seq`` of the record that stands in its place.
     """
     firsts = _repeated_orders(valid_sales(raw, rules)).toDF("valid_id", "kept_seq")
-    valid_id = F.when(F.col("reason").isNull(), rules.parse("order_id", F.col("order_id")))
+    valid_id = F.when(F.col("reason").isNull(), rules.values["order_id"])
     judged = raw.withColumn("reason", invalid_reason(rules)).withColumn("valid_id", valid_id)
     return (
         lookup(judged, firsts, ["valid_id"], "left")
@@ -47,12 +46,14 @@ def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
 def invalid_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Why a raw record is invalid, such as ``missing_id`` or ``bad_date``; null if it is valid."""
-    reasons = []
-    for column, name in _REASON_NAMES.items():
-        text = F.col(column)
-        missing = F.when(null_if_missing(text, rules.missing_tokens).isNull(), f"missing_{name}")
-        reasons.append(missing.when(rules.parse(column, text).isNull(), f"bad_{name}"))
-    return F.coalesce(*reasons)
+    return F.coalesce(
+        *(
+            F.when(F.isnull(rules.texts[column]), f"missing_{name}").when(
+                F.isnull(rules.values[column]), f"bad_{name}"
+            )
+            for column, name in _REASON_NAMES.items()
+        )
+    )
 
 
 def duplicate_conflicts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -117,11 +118,11 @@ def column_profile(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 def region_spellings(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each raw spelling of a region, what it is cleaned to, and the rows of both."""
-    cleaned = rules.clean_region(null_if_missing(F.col("raw_region"), rules.missing_tokens))
     spellings = materialise(
-        raw.groupBy(F.col("region").alias("raw_region"))
-        .agg(F.count("*").alias("raw_rows"))
-        .select("raw_region", cleaned.alias("region"), "raw_rows")
+        raw.groupBy("region")
+        .count()
+        .select("region", rules.repaired_values["region"], "count")
+        .toDF("raw_region", "region", "raw_rows")
     )
     regions = spellings.groupBy("region").agg(F.sum("raw_rows").alias("region_rows"))
     return lookup(spellings, regions, ["region"], nulls_match=True)

@@ -7,12 +7,20 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("starmart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starmart").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

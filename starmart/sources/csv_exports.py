@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import split_fields, unquote
+from starmart.functions.csv_fields import split_fields
 from starmart.functions.text import MISSING_TOKENS, null_if_missing
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.scratch import materialise
 
-_LEADING_BYTE_ORDER_MARK = "^\ufeff"
+_BYTE_ORDER_MARK = "\ufeff"
 _SPLIT = ("file_uri", "split_start")
 
 
@@ -53,14 +53,18 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     (0 for the header itself) and a ``source_seq`` that orders all lines by file name, then place.
     """
     # Places hold only for one layout of the splits, which can change with the number of executors.
-    placed = materialise(lines.withColumn("place", F.monotonically_increasing_id()))
+    place = F.monotonically_increasing_id()
+    line = F.col("line")
+    unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), split_fields(F.substr(line, F.lit(2))))
+    columns = {"place": place, "fields": split_fields(line), "fields_as_header": unmarked}
+    placed = materialise(lines.withColumns(columns).drop("line"))
     return placed.join(_split_summaries(placed), list(_SPLIT)).select(
         "file_name",
         (F.col("place") + F.col("record_shift")).alias("record_no"),
         (F.col("place") + F.col("sequence_shift")).alias("source_seq"),
         "header",
         "sales_indexes",
-        split_fields(F.col("line")).alias("fields"),
+        "fields",
     )
 
 
@@ -73,11 +77,7 @@ def sales_records(lines: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKE
 def with_sales_columns(lines: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """Add the sales columns to numbered lines; null for an absent column, field or value."""
     fields = {name: F.get("fields", f"sales_indexes.{name}") for name in SALES_COLUMNS}
-    return (
-        lines.withColumns(fields)
-        .withColumns({name: unquote(F.col(name)) for name in SALES_COLUMNS})
-        .withColumns({name: null_if_missing(F.col(name), missing_tokens) for name in SALES_COLUMNS})
-    )
+    return lines.withColumns({n: null_if_missing(field, missing_tokens) for n, field in fields.items()})
 
 
 def _split_summaries(placed: DataFrame) -> DataFrame:
@@ -85,19 +85,17 @@ def _split_summaries(placed: DataFrame) -> DataFrame:
     splits = placed.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
-        F.min_by("line", "place").alias("first_line"),
+        F.min_by(F.coalesce("fields_as_header", "fields"), "place").alias("first_fields"),
     )
     in_file = Window.partitionBy("file_uri").orderBy("split_start")
     in_folder = Window.orderBy("file_name", *_SPLIT)
     next_place = F.col("last_place") + 1
-    header_line = F.regexp_replace("header_line", _LEADING_BYTE_ORDER_MARK, "")
     indexes = ((F.array_position("header", n) - 1).cast("int").alias(n) for n in SALES_COLUMNS)
     return (
         splits.withColumn("file_name", _file_name(F.col("file_uri")))
         .withColumn("sequence_shift", F.sum("lines").over(in_folder) - next_place)
         .withColumn("record_shift", F.sum("lines").over(in_file) - next_place)
-        .withColumn("header_line", F.first("first_line").over(in_file))
-        .withColumn("header", F.transform(split_fields(header_line), unquote))
+        .withColumn("header", F.first("first_fields").over(in_file))
         .withColumn("sales_indexes", F.struct(*indexes))
     )
 
