@@ -135,7 +135,7 @@ def _compare_with_stored(staged: DataFrame, orders: DataFrame) -> DataFrame:
     stored = orders.select(
         "order_id",
         F.struct(*_ORDER_VALUES).alias("stored"),
-        F.col("_metadata.file_path").alias("file_uri"),
+        F.input_file_name().alias("file_uri"),
     )
     action = (
         F.when(F.col("file_uri").isNull(), "inserted")

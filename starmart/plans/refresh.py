@@ -25,19 +25,14 @@ def run_etl(
     rules: CleaningRules = DEFAULT_RULES,
     strict: bool = False,
 ) -> Star:
-    """Turn CSV exports into the three star tables, without storing them.
+    """Turn CSV exports into the three star tables and log their sizes, storing nothing.
 
     With ``strict``, a file that fails validation stops the job; otherwise only its bad records go.
     """
-    lines = csv_exports.read_lines(spark, input_folder)
-    if strict:
-        require_accepted(validate_files(csv_exports.list_files(spark, input_folder), lines, rules))
-    return normalise(clean_sales(csv_exports.sales_records(lines, rules.missing_tokens), rules))
-
-
-def row_counts(star: Star) -> dict[str, int]:
-    """The number of rows in each table, by name."""
-    return dict(zip(star.by_name(), in_parallel(star.orders.sparkSession, lambda t: t.count(), star)))
+    star = _star_of_exports(spark, input_folder, rules, strict)
+    sizes = in_parallel(spark, lambda table: table.count(), star)
+    log.info("%d customers, %d products, %d orders", *sizes)
+    return star
 
 
 def full_refresh(
@@ -54,7 +49,7 @@ def full_refresh(
     """
     store = StarStore(spark, store_folder)
     with scratch_scope(spark):
-        _replace(store, run_etl(spark, input_folder, rules, strict))
+        _replace(store, _star_of_exports(spark, input_folder, rules, strict))
     return store_summary(store)
 
 
@@ -94,6 +89,13 @@ def store_summary(store: StarStore) -> DataFrame:
     )
 
 
+def _star_of_exports(spark: SparkSession, folder: str, rules: CleaningRules, strict: bool) -> Star:
+    lines = csv_exports.read_lines(spark, folder)
+    if strict:
+        require_accepted(validate_files(csv_exports.list_files(spark, folder), lines, rules))
+    return normalise(clean_sales(csv_exports.sales_records(lines, rules.missing_tokens), rules))
+
+
 def _replace(store: StarStore, star: Star) -> None:
     for name, audit in store.replace(star).items():
         log.info("Loaded %d %s into %s", audit.offered_rows, name, store.folder)

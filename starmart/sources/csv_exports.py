@@ -5,6 +5,7 @@ are read as splittable text, so a huge file is shared among many tasks, and a su
 supplies the file's header and the number of lines that came before.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,9 +33,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every export, also of one that holds only blank lines."""
-    listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(_file_name(F.col("_metadata.file_path")).alias("file_name"))
+    """The ``file_name`` of every export, also of an empty one, which no scan would visit."""
+    uris = F.from_json(F.lit(json.dumps(spark.read.text(folder).inputFiles())), "array<string>")
+    listing = spark.range(1).select(F.explode(uris).alias("uri"))
+    return listing.select(_file_name(F.col("uri")).alias("file_name"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed after the snapshot on which a change was based."""
 
 
+class MissingTableError(LookupError):
+    """A table was asked for that has never been committed."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A schema and the Parquet folders or files that hold the rows."""
@@ -67,7 +71,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """The rows of one table in this state."""
         if name not in self.tables:
-            raise LookupError(f"No table {name!r} has been committed")
+            raise MissingTableError(f"No table {name!r} has been committed")
         return self.tables[name].read(self.spark)
 
 
