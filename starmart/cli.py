@@ -6,6 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,10 +15,11 @@ from starmart.named_queries import named_queries
 from starmart.plans import incremental, publish, refresh
 from starmart.quality.exports import ExportsRefusedError, validate_files
 from starmart.reports.headline import DEFAULT_LIMIT
-from starmart.schemas import RAW_SALES
+from starmart.schemas import PRIMARY_KEYS, RAW_SALES
 from starmart.session import build_session
 from starmart.sources import csv_exports
 from starmart.sources.jdbc import Database
+from starmart.sources.scratch import materialise
 from starmart.sources.store import LoadRefusedError, StarStore
 from starmart.sources.table_set import ConcurrentWriteError, MissingTableError, TableSet
 from starmart.streaming import ingest, runner
@@ -46,6 +48,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh.full_refresh(spark, options.exports, options.store, rules, options.strict).show()
 
 
+def _ensure(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a store's headline figures, building it from CSV exports first if it is not ready."""
+    rules = _rules(options)
+    read = partial(csv_exports.read_exports, spark, options.exports, rules.missing_tokens)
+    refresh.refresh_if_not_ready(spark, read, options.store, rules).show()
+
+
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show what CSV exports would turn into, storing nothing."""
     refresh.run_etl(spark, options.exports, _rules(options)).orders.show()
@@ -54,9 +63,9 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the CSV exports that a strict refresh would refuse; fail if there are any."""
     files = csv_exports.list_files(spark, options.exports)
-    verdicts = validate_files(files, csv_exports.read_lines(spark, options.exports), _rules(options))
-    refused = verdicts.where("NOT accepted").orderBy("file_name")
-    refused.show(_ROWS_SHOWN, truncate=False)
+    lines = csv_exports.read_lines(spark, options.exports)
+    refused = materialise(validate_files(files, lines, _rules(options)).where("NOT accepted"))
+    refused.orderBy("file_name").show(_ROWS_SHOWN, truncate=False)
     return 0 if refused.isEmpty() else 1
 
 
@@ -90,6 +99,13 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a store's tables into few files, sorted by primary key."""
+    store = StarStore(spark, options.store)
+    for name, key in PRIMARY_KEYS.items():
+        store.compact(name, sort_by=key)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that a store's current state no longer needs."""
     for folder in TableSet(spark, options.store).unused_folders():
@@ -163,12 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "exports", "store", cleans=True).add_argument(
         "--strict", action="store_true", help="refuse the load if any file fails validation"
     )
+    command(_ensure, "exports", "store", cleans=True)
     command(_load, "exports", "store", cleans=True)
     command(_upsert, "batch", "store")
     command(_follow, "feed", "store", cleans=True).add_argument(
         "--interval", help='such as "1 minute"; without it, stop once the folder is worked off'
     )
     command(_status, "store")
+    command(_compact, "store")
     command(_unused, "store")
     command(_report, "store", "output").add_argument(
         "--limit", type=int, default=DEFAULT_LIMIT, help="rows of the top lists; negative for all"

@@ -30,7 +30,7 @@ def order_history(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the customers who began in each month: how many buy in every later month, for how much."""
+    """Of each month's new customers, how many buy in every later month, and for how much."""
     cohorts = (
         _active_months(orders)
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))

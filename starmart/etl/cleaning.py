@@ -83,7 +83,7 @@ def clean_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 def first_valid_records(
     raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Of each order's valid record with the lowest ``source_seq``, that and the repaired ``columns``.
+    """Each order's valid record with the lowest ``source_seq``, cut down to ``columns``.
 
     Invalid records do not compete, so a broken first try does not block a sound second one.
     """

@@ -73,6 +73,10 @@ def etl_steps(source: str) -> str:
     )"""
 
 
+def _text_and_value(column: str, value: str) -> str:
+    return f"SELECT source_seq, {column} AS raw_text, {value} AS {column} FROM raw_sales"
+
+
 FEED_STEPS = etl_steps("raw_sales")
 CLEAN_COLUMN_LIST = ", ".join((*SALES_COLUMNS, "revenue"))
 
@@ -120,3 +124,37 @@ QUALIFY row_number()
 """
 
 CSV_MULTILINE_ROUND_TRIP = f"WITH {FEED_STEPS} SELECT * EXCLUDE (received_at) FROM present"
+
+CLEAN_REGION = _text_and_value("region", clean_region(present("region")))
+
+CLEAN_QUANTITY = _text_and_value("quantity", f"coalesce({typed('quantity', 'quantity')}, 1)")
+
+CLEAN_PRICE = _text_and_value("unit_price", typed("unit_price", "unit_price"))
+
+CLEAN_DATE = _text_and_value("order_date", typed("order_date", "order_date"))
+
+DROP_INCOMPLETE = f"WITH {FEED_STEPS} SELECT * EXCLUDE (received_at, revenue) FROM valid"
+
+DEDUP_KEEP_FIRST = f"WITH {FEED_STEPS} SELECT order_id, source_seq FROM clean"
+
+DERIVE_REVENUE = f"""
+WITH {FEED_STEPS} SELECT order_id, unit_price, quantity, source_seq, revenue FROM clean
+"""
+
+LOOKUP_CUSTOMER_KEY = f"""
+WITH {FEED_STEPS} SELECT order_id, customer_name, region, source_seq, customer_id FROM resolved
+"""
+
+LOOKUP_PRODUCT_KEY = f"""
+WITH {FEED_STEPS}
+SELECT order_id, product_name, category, unit_price, source_seq, product_id FROM resolved
+"""
+
+NORMALISE = f"""
+WITH {FEED_STEPS}
+SELECT 'orders' AS table_name, count(*) AS table_rows, min(order_id) AS first_key,
+       max(order_id) AS last_key
+FROM resolved
+UNION ALL SELECT 'customers', count(*), min(customer_id), max(customer_id) FROM new_customers
+UNION ALL SELECT 'products', count(*), min(product_id), max(product_id) FROM new_products
+"""

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, parse_sales
 from starmart.functions.dates import KNOWN_DATE_FORMATS, month_of, try_date
 from starmart.operators.joins import lookup
+from starmart.operators.sizing import spread
+from starmart.sources.scratch import materialise
+
+_PRODUCT_DAY = ("product_name", "order_date")
 
 
 def parse_mixed_dates(raw: DataFrame, formats: Sequence[str] = KNOWN_DATE_FORMATS) -> DataFrame:
@@ -28,28 +32,22 @@ def fill_prices_as_of(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     before the record's own; the highest ``source_seq`` decides within a day. Donors are reduced to
     one per product and day, so the as-of search runs over days, however much a product sells.
     """
-    records = parse_sales(raw, rules).dropna(subset=["order_id", "order_date"])
-    price = F.col("unit_price")
-    donor_seq = F.when(price > 0, F.col("source_seq"))
-    days = (
-        records.where(F.col("product_name").isNotNull())
-        .groupBy("product_name", "order_date")
-        .agg(
-            F.max_by(price, donor_seq).alias("filled_price"),
-            F.max(donor_seq).alias("donor_seq"),
-            F.bool_or(price.isNull()).alias("is_needed"),
-        )
-    )
-    donor = F.when(
-        F.col("donor_seq").isNotNull(),
-        F.struct("filled_price", F.col("order_date").alias("donor_date"), "donor_seq"),
+    price, sequence = F.col("unit_price"), F.col("source_seq")
+    is_considered = F.isnotnull("order_id") & F.isnotnull("order_date")
+    donor_seq = F.when(is_considered & (price > 0), sequence)
+    unpriced = F.when(is_considered & price.isNull(), F.struct(sequence, "order_id"))
+    # One pass yields both the unpriced records and, in the null group, each day's last donor.
+    days = materialise(
+        parse_sales(spread(raw), rules)
+        .groupBy(*_PRODUCT_DAY, unpriced.alias("unpriced"))
+        .agg(F.max_by(price, donor_seq).alias("filled_price"), F.max(donor_seq).alias("donor_seq"))
     )
+    donor = F.struct("filled_price", F.col("order_date").alias("donor_date"), "donor_seq")
     so_far = Window.partitionBy("product_name").orderBy("order_date")
     donors = (
-        days.withColumn("donor", F.last(donor, ignorenulls=True).over(so_far))
-        .where("is_needed")
-        .select("product_name", "order_date", "donor")
+        days.groupBy(*_PRODUCT_DAY)
+        .agg(F.max_by(donor, "donor_seq").alias("donor"))
+        .withColumn("donor", F.last("donor", ignorenulls=True).over(so_far))
     )
-    unpriced = records.where(price.isNull())
-    filled = lookup(unpriced, donors, ["product_name", "order_date"], "left")
-    return filled.select("source_seq", "order_id", "donor.*")
+    records = days.dropna(subset="unpriced").select(*_PRODUCT_DAY, "unpriced")
+    return lookup(records, donors, _PRODUCT_DAY, "left").select("unpriced.*", "donor.*")

@@ -97,7 +97,7 @@ def flatten(star: Star) -> DataFrame:
 def customer_key_map(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pair the ids of two customer dimensions, since a full refresh numbers customers afresh.
 
-    ``status`` is ``kept``, ``removed`` or ``added``. ``old`` may repeat attributes; ``new`` may not.
+    ``status`` is ``kept``, ``removed`` or ``added``. Only ``old`` may repeat attributes.
     """
     attributes = CUSTOMER.attributes
     old = old.withColumnRenamed("customer_id", "old_customer_id")

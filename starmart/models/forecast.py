@@ -62,7 +62,8 @@ def revenue_forecast(
 
 def _calendar_curve(history: DataFrame, history_start: date, start: date, end: date) -> DataFrame:
     """One row per day: the ``factor`` by which a log-linear model expects it to beat the mean."""
-    calendar = history.sparkSession.range(1).select(_each_day(history_start, end).alias("order_date"))
+    days = _each_day(history_start, end).alias("order_date")
+    calendar = history.sparkSession.range(1, numPartitions=1).select(days)
     takings = F.greatest(F.sum("revenue").cast("double"), F.lit(0.0))
     totals = history.groupBy("order_date").agg(takings.alias("takings"))
     whole = totals.agg(F.sum("takings")).first()[0]

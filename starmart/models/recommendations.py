@@ -40,7 +40,8 @@ def product_recommendations(
     # An item on both shortlists keeps the score that includes the customer's own taste.
     scored = _shortlists(tastes, items, limit).groupBy("customer_id", "item")
     unowned = join_on(scored.agg(F.max(score).alias("score")), owned, owned.columns, "left_anti")
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    position = F.row_number().over(best_first)
     best = unowned.withColumn("position", position).where(F.col("position") <= limit)
     return catalogue.with_name(best).select(
         "customer_id", F.col("position").cast("long"), "product_name", "score"
@@ -48,7 +49,7 @@ def product_recommendations(
 
 
 def _ranked_items(purchases: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each item's usual category, its buyers, and its place by buyers overall and in the category."""
+    """Each item's usual category, its buyers, and its place overall and in the category."""
     commonest = F.max(F.struct("count", "category"))["category"]
     categories = purchases.groupBy("item", "category").count().groupBy("item").agg(commonest)
     buyers = owned.groupBy("item").agg(F.count("*").alias("buyers"))

@@ -50,5 +50,6 @@ def _customers_as_of(order_days: DataFrame, start: date, days: int) -> DataFrame
             F.bool_or(age <= 0).alias("ordered_again"),
         )
         .where(F.col("frequency") > 0)
-        .select("customer_id", array_to_vector(F.col("features")).alias("features"), "ordered_again")
+        .withColumn("features", array_to_vector(F.col("features")))
+        .drop("frequency")
     )

@@ -34,7 +34,8 @@ def customer_segments(
     points = materialise(customers.withColumn("features", array_to_vector(F.array(*scaled))))
 
     def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=segments, maxIter=50, tol=0.01, initSteps=3, seed=seed + attempt).fit(points)
+        learner = KMeans(k=segments, maxIter=50, tol=0.01, initSteps=3, seed=seed + attempt)
+        return learner.fit(points)
 
     models = in_parallel(orders.sparkSession, fit, range(restarts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

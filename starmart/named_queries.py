@@ -3,20 +3,34 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("etl", "quality", "plans", "reports", "customers", "products", "models")
+_MODULES = (
+    "etl.queries",
+    "etl.step_queries",
+    "quality.queries",
+    "plans.queries",
+    "reports.queries",
+    "customers.queries",
+    "products.queries",
+    "models.queries",
+)
 
 
 def named_queries() -> dict[str, Query]:
     """Every query that runs over a folder of tables, as ``query(spark, folder)``."""
-    modules = [import_module(f"starmart.{package}.queries") for package in _PACKAGES]
+    modules = (import_module(f"starmart.{name}") for name in _MODULES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module of queries defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

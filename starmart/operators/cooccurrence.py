@@ -36,7 +36,7 @@ def frequent_pairs(
     # The largest baskets get the negative slots, which all fall into word -1.
     consulted = min(max(min_baskets - 1, 0), _WORD_BITS)
     slots = number_rows(sizes, [F.desc("count"), *basket], "slot", start=-consulted).drop("count")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", _WORD_BITS).cast("int"))
+    bit = F.expr(f"shiftleft(1L, pmod(slot, {_WORD_BITS}))")
     words = materialise(
         lookup(contents, slots, basket)
         .groupBy(F.floor(F.col("slot") / _WORD_BITS).alias("word"), "item")

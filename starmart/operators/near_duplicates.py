@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.sizing import spread
 
 _BLOCK = 64
 
@@ -20,9 +21,9 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, group: Sequence[str] =
     so the join finds every pair and does no work on any other. Patterns travel as 64-bit hashes,
     and a last check on the texts removes chance collisions.
     """
-    replaced = _patterns(texts, key, text, group, covered=1)
-    inserted = _patterns(texts, key, text, group, covered=0)
-    probes = replaced.toDF("other", "pattern")
+    replaced, inserted = (_patterns(spread(texts), key, text, group, covered) for covered in (1, 0))
+    # Spark's size estimate ignores the explode, so left to itself it might broadcast the patterns.
+    probes = replaced.toDF("other", "pattern").hint("merge")
     matches = (
         replaced.join(probes, "pattern")
         .where(F.col("key") < F.col("other"))
@@ -38,7 +39,9 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, group: Sequence[str] =
     )
 
 
-def _patterns(texts: DataFrame, key: str, text: str, group: Sequence[str], covered: int) -> DataFrame:
+def _patterns(
+    texts: DataFrame, key: str, text: str, group: Sequence[str], covered: int
+) -> DataFrame:
     """A hash for each place of a wildcard that stands for ``covered`` characters, 1 or 0.
 
     What lies outside the wildcard's block is hashed once for the whole block, which keeps very

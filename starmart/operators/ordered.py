@@ -98,7 +98,10 @@ def _slice(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _carried_over(
-    sliced: DataFrame, group: Sequence[str], totals: Mapping[str, Column], previous: Mapping[str, str]
+    sliced: DataFrame,
+    group: Sequence[str],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, str],
 ) -> DataFrame:
     """One row per slice: the state of the only group that can reach into it from earlier ones."""
     pieces = sliced.groupBy("_slice", *group).agg(

@@ -37,7 +37,7 @@ class Revision(NamedTuple):
     def flag_new(self, name: str) -> DataFrame:
         """A table that the job appended to, with ``is_new`` on the rows that it added."""
         earlier = self.before.tables[name]
-        parts = {False: earlier, True: self.after.tables[name].minus(earlier)}
+        parts = {False: earlier, True: self.after.tables[name].without(earlier, self.after.spark)}
         return union_all(
             table.read(self.after.spark).withColumn("is_new", F.lit(is_new))
             for is_new, table in parts.items()
@@ -85,7 +85,8 @@ def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
     with scratch_scope(store.spark):
         compared = materialise(_compare_with_stored(staged, base.read("orders")))
         changed = compared.where(F.col("action") != "unchanged")
-        untouched, touched = _split_by_file(base, changed)
+        uris = changed.select("file_uri").dropna().distinct().collect()
+        touched = Table(ORDERS, tuple(path_of_uri(row.file_uri) for row in uris))
         survivors = join_on(touched.read(store.spark), changed, ["order_id"], "left_anti")
         frames = {
             "orders": survivors.unionByName(changed.select(*ORDERS.names)),
@@ -97,6 +98,7 @@ def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
             frames[MONTHLY_SUMMARY] = _restated_summary(base.read(MONTHLY_SUMMARY), changed)
             marks[MONTHLY_SUMMARY] = base.version + 1
         tables = store.write_all(frames)
+        untouched = base.tables["orders"].without(touched, store.spark)
         tables["orders"] = untouched.plus(tables["orders"])
         return Revision(base, store.commit(base, tables, marks))
 
@@ -146,16 +148,6 @@ def _compare_with_stored(staged: DataFrame, orders: DataFrame) -> DataFrame:
     return join_on(newest, matches, ["order_id"], "left").withColumn("action", action)
 
 
-def _split_by_file(base: Snapshot, changed: DataFrame) -> tuple[Table, Table]:
-    """The files of the orders table that hold no changed order, and those that do."""
-    uris = changed.select("file_uri").dropna().distinct().collect()
-    touched = {path_of_uri(row.file_uri) for row in uris}
-    if not touched:
-        return base.tables["orders"], Table(ORDERS)
-    untouched = {path_of_uri(uri) for uri in base.read("orders").inputFiles()} - touched
-    return Table(ORDERS, tuple(sorted(untouched))), Table(ORDERS, tuple(sorted(touched)))
-
-
 def _quarantined(base: Snapshot, staged: DataFrame) -> DataFrame:
     rows = staged.where(F.col("order_id").isNull())
     if UPSERT_QUARANTINE in base.tables:

@@ -43,7 +43,7 @@ def export_flat_orders(star: Star, output: TableSet) -> Snapshot:
 
 
 def publish_key_map(old: DataFrame, new: DataFrame, output: TableSet) -> Snapshot:
-    """Write ``customer_key_map``, with which other systems can follow a refresh of the customers."""
+    """Write ``customer_key_map``, with which other systems can follow a full refresh."""
     return output.save(Changes(replace={KEY_MAP: customer_key_map(old, new)}))
 
 

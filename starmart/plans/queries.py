@@ -65,7 +65,8 @@ def refresh_key_map(spark: SparkSession, folder: str) -> DataFrame:
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """All seven reports, published together and read back as one long table."""
     store = Tables(spark, folder).scratch_store()
-    return publish.stack_reports(publish.publish_reports(spark, store.folder, scratch_folder(spark)))
+    published = publish.publish_reports(spark, store.folder, scratch_folder(spark))
+    return publish.stack_reports(published)
 
 
 def flat_order_export(spark: SparkSession, folder: str) -> DataFrame:

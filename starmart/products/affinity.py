@@ -55,11 +55,16 @@ def frequent_product_sets(
     owned = _distinct_purchases(orders, catalogue, "customer_id")
     customers = owned.select("customer_id").distinct().count()
     sets = frequent_sets(owned, "customer_id", max(min_customers, math.ceil(customers / one_in)))
-    return (
+    named = (
         catalogue.with_name(sets.withColumn("item", F.explode("items")))
-        .groupBy("items", F.col("baskets").alias("customers"))
-        .agg(F.sort_array(F.collect_list("product_name")).alias("products"), F.count("*").alias("set_size"))
-        .select("products", "set_size", "customers", (F.col("customers") / customers).alias("support"))
+        .groupBy("items", "baskets")
+        .agg(F.collect_list("product_name").alias("names"))
+    )
+    return named.select(
+        F.sort_array("names").alias("products"),
+        F.size("names").cast("long").alias("set_size"),
+        F.col("baskets").alias("customers"),
+        (F.col("baskets") / customers).alias("support"),
     )
 
 
@@ -67,13 +72,11 @@ def journey_rank(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's PageRank in the graph of what customers order next."""
     catalogue = Catalogue(products)
     purchases = catalogue.with_item(orders).select(*_BASKET, "order_id", "item").dropna()
-    steps = materialise(
-        scan_in_order(
-            purchases, ["order_date", "order_id"], group=["customer_id"], previous={"source": "item"}
-        )
-        .groupBy("source", F.col("item").alias("target"))
-        .agg(F.count("*").alias("weight"))
+    journeys = scan_in_order(
+        purchases, ["order_date", "order_id"], group=["customer_id"], previous={"source": "item"}
     )
+    steps = journeys.groupBy("source", "item").count()
+    steps = materialise(steps.toDF("source", "target", "weight"))
     nodes = steps.select(F.col("target").alias("node")).distinct()
     scores = pagerank(nodes, steps.where(F.col("source") != F.col("target")))
     return catalogue.with_name(scores, "node").select("product_name", "score")

@@ -19,9 +19,10 @@ class Catalogue:
 
     def with_item(self, orders: DataFrame, *attributes: str) -> DataFrame:
         """Add ``item`` and any ``attributes``. Orders of unknown or nameless products drop out."""
-        return lookup(orders, self.products.select("product_id", "item", *attributes), ["product_id"])
+        products = self.products.select("product_id", "item", *attributes)
+        return lookup(orders, products, ["product_id"])
 
-    def with_name(self, rows: DataFrame, item: str = "item", name: str = "product_name") -> DataFrame:
-        """Add the ``name`` of the item in column ``item``."""
+    def with_name(self, rows: DataFrame, item: str = "item") -> DataFrame:
+        """Add the ``product_name`` of the item in column ``item``."""
         names = self.products.where(F.col("product_id") == F.col("item"))
-        return lookup(rows, names.select("item", "product_name").toDF(item, name), [item])
+        return lookup(rows, names.select(F.col("item").alias(item), "product_name"), [item])

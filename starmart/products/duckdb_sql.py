@@ -77,7 +77,9 @@ owned AS (
     SELECT DISTINCT customer_id, product_name FROM sales
     WHERE quantity > 0 AND customer_id IS NOT NULL
 ),
-everyone AS (SELECT count(DISTINCT customer_id) AS n, greatest(10, ceil(n / 100)) AS enough FROM owned),
+everyone AS (
+    SELECT count(DISTINCT customer_id) AS n, greatest(10, ceil(n / 100)) AS enough FROM owned
+),
 common AS MATERIALIZED (
     FROM owned QUALIFY count(*) OVER (PARTITION BY product_name) >= (SELECT enough FROM everyone)
 ),

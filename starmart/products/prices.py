@@ -90,5 +90,6 @@ def _dated_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     return (
         with_product(orders.where(F.col("quantity") > 0), products, *_PRODUCT, "unit_price")
         .dropna(subset=["order_date", "product_name"])
-        .withColumns({"month": month_index("order_date"), "units": F.col("quantity").cast("double")})
+        .withColumn("month", month_index("order_date"))
+        .withColumn("units", F.col("quantity").cast("double"))
     )

@@ -62,6 +62,35 @@ SELECT raw_region, region, raw_rows,
 FROM cleaned
 """
 
+REPAIR_IMPACT = f"""
+WITH {FEED_STEPS},
+repaired AS (
+    SELECT c.revenue, list_distinct([
+        CASE WHEN t.order_id <> c.order_id::VARCHAR THEN 'id_reformatted' END,
+        CASE WHEN t.region <> c.region THEN 'region_respelled' END,
+        CASE WHEN t.quantity IS NULL THEN 'quantity_missing'
+             WHEN {typed("quantity", "t.quantity")} IS NULL THEN 'quantity_invalid'
+             WHEN TRY_CAST(t.quantity AS DOUBLE) <> c.quantity THEN 'quantity_truncated' END
+    ]) AS repairs
+    FROM clean c JOIN present t USING (source_seq)
+)
+SELECT repair, count(*) AS orders, sum(r.revenue)::DOUBLE AS revenue,
+       sum(r.revenue)::DOUBLE / (SELECT nullif(sum(revenue), 0)::DOUBLE FROM clean) AS revenue_share
+FROM repaired r, unnest(if(len(repairs) = 0, ['none'], repairs)) AS kinds (repair) GROUP BY repair
+"""
+
+ARRIVAL_COMPLETENESS = f"""
+WITH {FEED_STEPS},
+delays AS (
+    SELECT strftime(order_date, '%Y-%m') AS month, revenue,
+           greatest(date_diff('month', order_date, received_at::DATE), 0) AS months_late,
+           cume_dist() OVER (PARTITION BY month ORDER BY months_late) AS completeness
+    FROM clean
+)
+SELECT month, months_late, count(*) AS orders, sum(revenue)::DOUBLE AS revenue, completeness
+FROM delays GROUP BY ALL
+"""
+
 CHECK_PRIMARY_KEYS = """
 WITH offered (table_name, key_value, is_stored) AS (
     SELECT 'customers', customer_id, customer_id IN (SELECT customer_id FROM dim_customers)
@@ -91,6 +120,24 @@ FROM (
 )
 """
 
+AUDIT_DIMENSIONS = """
+WITH members (table_name, surrogate_id, is_incomplete, is_used, first_id) AS (
+    SELECT 'customers', customer_id, customer_name IS NULL OR region IS NULL,
+           customer_id IN (SELECT customer_id FROM fact_orders),
+           min(customer_id) OVER (PARTITION BY customer_name, region)
+    FROM dim_customers
+    UNION ALL
+    SELECT 'products', product_id, product_name IS NULL OR category IS NULL OR unit_price IS NULL,
+           product_id IN (SELECT product_id FROM fact_orders),
+           min(product_id) OVER (PARTITION BY product_name, category, unit_price)
+    FROM dim_products
+)
+SELECT table_name, surrogate_id, 'repeated' AS problem, first_id AS same_as
+FROM members WHERE first_id < surrogate_id
+UNION ALL SELECT table_name, surrogate_id, 'incomplete', NULL FROM members WHERE is_incomplete
+UNION ALL SELECT table_name, surrogate_id, 'unused', NULL FROM members WHERE is_used IS NOT TRUE
+"""
+
 AUDIT_REVENUE = """
 SELECT order_id, product_id, revenue, unit_price::DECIMAL(38, 4) * quantity AS expected_revenue,
        revenue - expected_revenue AS difference

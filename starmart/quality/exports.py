@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules
+from starmart.etl.cleaning import DEFAULT_RULES, REQUIRED_COLUMNS, CleaningRules
 from starmart.functions.dates import KNOWN_DATE_FORMATS, try_date
 from starmart.functions.numbers import is_number, try_whole_number
 from starmart.functions.text import MISSING_TOKENS, null_if_missing
@@ -13,6 +13,8 @@ from starmart.schemas import SALES_COLUMNS
 from starmart.sources.csv_exports import with_sales_columns
 
 _NAMES_IN_MESSAGE = 10
+# No number or date holds a letter other than these three; one quick test rules out most text.
+_FIGURES_ONLY = r"\A[\P{L}eET]*+\z"
 
 
 class ExportsRefusedError(ValueError):
@@ -30,11 +32,8 @@ def validate_files(
     is_record = F.col("record_no") > 0
     surplus = F.size("fields") - F.size("header")
     absent = F.array_except(F.lit(list(SALES_COLUMNS)), "header")
-
-    def parses(column: str) -> Column:
-        return rules.values[column].isNotNull()
-
-    has_bad_id = F.col("order_id").isNotNull() & ~parses("order_id")
+    has_id, has_price, has_date = (F.isnotnull(rules.values[name]) for name in REQUIRED_COLUMNS)
+    has_bad_id = F.isnotnull("order_id") & ~has_id & has_price & has_date
     counts = (
         with_sales_columns(lines, rules.missing_tokens)
         .groupBy("file_name")
@@ -43,9 +42,7 @@ def validate_files(
             F.count_if(is_record & (surplus < 0)).alias("short_records"),
             F.count_if(is_record & (surplus > 0)).alias("long_records"),
             F.max(F.when(~is_record, F.size(absent))).cast("long").alias("missing_columns"),
-            F.count_if(is_record & has_bad_id & parses("order_date") & parses("unit_price")).alias(
-                "bad_ids"
-            ),
+            F.count_if(is_record & has_bad_id).alias("bad_ids"),
         )
     )
     faults = F.col("missing_columns") + F.col("long_records") + F.col("bad_ids")
@@ -73,35 +70,32 @@ def infer_schema(
 ) -> DataFrame:
     """Infer the type of each column of each file from all of its values.
 
-    A column is the first of ``date``, ``bigint`` and ``decimal`` that fits at least ``min_share``
-    of its present values, else ``string``; so some junk does not turn a price into text. A date
-    column gets the one format that fits most often. ``misfit_values`` counts what a load with the
-    inferred type would lose.
+    A column is the first of ``date`` (in each of ``date_formats``), ``bigint`` and ``decimal`` that
+    fits at least ``min_share`` of its present values, else ``string``; so some junk does not turn a
+    price into text. ``misfit_values`` counts what a load with the inferred type would lose.
     """
-    value = F.col("value")
-    field = F.when(F.col("record_no") > 0, F.get("fields", "index"))
+    value, figures, is_record = F.col("value"), F.col("figures"), F.col("record_no") > 0
     cells = (
         lines.select("*", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("value", field)
+        .withColumn("value", F.when(is_record, F.get("fields", "index")))
         .withColumn("value", null_if_missing(value, missing_tokens))
+        .withColumn("figures", F.when(value.rlike(_FIGURES_ONLY), value))
+        .withColumn("number", F.when(is_number(figures), value))
     )
-    date_fits = [
-        _fit("date", F.count(try_date(value, [name])), name, preference=-rank)
-        for rank, name in enumerate(date_formats)
-    ]
     fits = F.array(
-        F.array_max(F.array(*date_fits)),
-        _fit("bigint", F.count(try_whole_number(value))),
-        _fit("decimal", F.count_if(is_number(value))),
+        *(_fit("date", F.count(try_date(figures, [name])), name) for name in date_formats),
+        _fit("bigint", F.count(try_whole_number(F.col("number")))),
+        _fit("decimal", F.count("number")),
     )
     columns = cells.groupBy("file_name", "index", "column_name").agg(
         fits.alias("fits"),
         F.count(value).alias("present_values"),
-        F.count_if(value.isNull() & (F.col("record_no") > 0)).alias("missing_values"),
+        F.count_if(is_record & value.isNull()).alias("missing_values"),
     )
     present = F.col("present_values")
-    enough = F.filter("fits", lambda fit: fit["values"] >= F.greatest(present * min_share, F.lit(1)))
-    return columns.withColumn("fit", F.coalesce(F.get(enough, 0), _fit("string", present))).select(
+    enough = F.greatest(present * min_share, F.lit(1))
+    first_fit = F.get(F.filter("fits", lambda fit: fit["values"] >= enough), 0)
+    return columns.withColumn("fit", F.coalesce(first_fit, _fit("string", present))).select(
         "file_name",
         (F.col("index") + 1).cast("long").alias("position"),
         "column_name",
@@ -113,11 +107,10 @@ def infer_schema(
     )
 
 
-def _fit(kind: str, values: Column, date_format: str | None = None, preference: int = 0) -> Column:
-    """A candidate type. Candidates compare by how many ``values`` they fit, then by preference."""
+def _fit(kind: str, values: Column, date_format: str | None = None) -> Column:
+    """A candidate type, with the number of ``values`` that it fits."""
     return F.struct(
-        values.alias("values"),
-        F.lit(preference).alias("preference"),
         F.lit(kind).alias("inferred_type"),
         F.lit(date_format).cast("string").alias("date_format"),
+        values.alias("values"),
     )

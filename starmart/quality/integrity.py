@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.etl.star import CUSTOMER, PRODUCT, Dimension
 from starmart.functions.money import sum_or_zero
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.keys import key_verdicts
@@ -35,6 +36,37 @@ def foreign_key_problems(star: Star) -> DataFrame:
     )
 
 
+def dimension_problems(star: Star) -> DataFrame:
+    """One row per dimension member and ``problem``, for those who maintain the dimensions.
+
+    A member is ``incomplete`` if an attribute is null, ``unused`` if no order points to it, and
+    ``repeated`` if a smaller key, given as ``same_as``, has the same attributes.
+    """
+
+    def problems(name: str, dimension: Dimension) -> DataFrame:
+        key, attributes, members = dimension.key, dimension.attributes, star.by_name()[name]
+        firsts = dimension.without_repeats(members).withColumnRenamed(key, "same_as")
+        used = star.orders.select(key).distinct().withColumn("is_used", F.lit(True))
+        found = F.array(
+            F.when(F.array_contains(F.array(*map(F.isnull, attributes)), True), "incomplete"),
+            F.when(F.isnull("is_used"), "unused"),
+            F.when(F.col("same_as") < F.col(key), "repeated"),
+        )
+        return (
+            lookup(members, firsts, attributes, nulls_match=True)
+            .join(used, key, "left")
+            .withColumn("problem", F.explode(F.array_compact(found)))
+            .select(
+                F.lit(name).alias("table_name"),
+                F.col(key).alias("surrogate_id"),
+                "problem",
+                F.when(F.col("problem") == "repeated", F.col("same_as")).alias("same_as"),
+            )
+        )
+
+    return problems("customers", CUSTOMER).unionByName(problems("products", PRODUCT))
+
+
 def revenue_mismatches(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The orders whose stored revenue is not exactly their product's price times their quantity."""
     revenue, expected = F.col("revenue"), F.col("expected_revenue")

@@ -14,7 +14,8 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that cleaning drops and why, as read back from a quarantine table."""
     output = TableSet(spark, scratch_folder(spark))
     rejects = raw_feed.quarantine(Tables(spark, folder).raw_sales, output).read("quarantine")
-    return rejects.select("source_seq", "order_id", "order_date", "unit_price", "reason", "kept_seq")
+    texts = ("order_id", "order_date", "unit_price")
+    return rejects.select("source_seq", *texts, "reason", "kept_seq")
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +33,16 @@ def region_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return raw_feed.region_spellings(Tables(spark, folder).raw_sales)
 
 
+def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders, and how much revenue, rest on each kind of repair."""
+    return raw_feed.repair_impact(Tables(spark, folder).raw_sales)
+
+
+def arrival_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each month's orders were after 0, 1, 2 and more months."""
+    return raw_feed.arrival_completeness(Tables(spark, folder).raw_sales)
+
+
 def approx_hot_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customer names with the most raw records, from a sketch."""
     return heavy_hitters(present_texts(Tables(spark, folder).raw_sales), "customer_name", limit=20)
@@ -48,6 +59,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.foreign_key_problems(Tables(spark, folder).star)
 
 
+def audit_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customers and products that are incomplete, unused or repeated."""
+    return integrity.dimension_problems(Tables(spark, folder).star)
+
+
 def audit_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The stored orders whose revenue is not price times quantity."""
     tables = Tables(spark, folder)

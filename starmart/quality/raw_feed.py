@@ -1,6 +1,6 @@
 """What is in a raw feed, and what cleaning will do to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import (
@@ -8,14 +8,19 @@ from starmart.etl.cleaning import (
     TYPED_COLUMNS,
     CleaningRules,
     clean_sales,
+    first_valid_records,
     present_texts,
     valid_sales,
     with_revenue,
 )
-from starmart.operators.joins import lookup
+from starmart.functions.dates import month_index, month_label
+from starmart.functions.money import as_doubles
+from starmart.functions.numbers import try_whole_number
+from starmart.operators.joins import join_on, lookup
+from starmart.reports import totals
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.scratch import materialise, scratch_scope
-from starmart.sources.table_set import Changes, Snapshot, TableSet
+from starmart.sources.table_set import Snapshot, TableSet
 
 # The required columns in the order in which they are blamed, and what a reason calls them.
 _REASON_NAMES = {"order_id": "id", "unit_price": "price", "order_date": "date"}
@@ -24,24 +29,29 @@ _ORDER_CONTENT = tuple(name for name in SALES_COLUMNS if name != "order_id")
 
 def quarantine(raw: DataFrame, output: TableSet, rules: CleaningRules = DEFAULT_RULES) -> Snapshot:
     """Store each record of a feed in exactly one of the tables ``clean`` and ``quarantine``."""
-    with scratch_scope(raw.sparkSession):
-        tables = {"clean": clean_sales(raw, rules), "quarantine": rejected_records(raw, rules)}
-        return output.save(Changes(replace=tables))
+    base = output.snapshot()
+    clean = output.write("clean", clean_sales(raw, rules))
+    with scratch_scope(output.spark):
+        rejects = output.write("quarantine", rejected_records(raw, clean.read(output.spark), rules))
+    return output.commit(base, {"clean": clean, "quarantine": rejects})
 
 
-def rejected_records(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The records that cleaning drops, unchanged, each with its ``reason``.
+def rejected_records(
+    raw: DataFrame, clean: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The records that did not make it into ``clean``, unchanged, each with its ``reason``.
 
     A ``duplicate`` also has the ``kept_seq`` of the record that stands in its place.
     """
-    firsts = _repeated_orders(valid_sales(raw, rules)).toDF("valid_id", "kept_seq")
     valid_id = F.when(F.col("reason").isNull(), rules.values["order_id"])
-    judged = raw.withColumn("reason", invalid_reason(rules)).withColumn("valid_id", valid_id)
-    return (
-        lookup(judged, firsts, ["valid_id"], "left")
-        .where(F.col("reason").isNotNull() | (F.col("source_seq") > F.col("kept_seq")))
-        .select(*raw.columns, F.coalesce("reason", F.lit("duplicate")).alias("reason"), "kept_seq")
+    dropped = materialise(
+        join_on(raw, clean.select("source_seq"), ["source_seq"], "left_anti")
+        .withColumn("reason", invalid_reason(rules))
+        .withColumn("valid_id", valid_id)
     )
+    kept = clean.select("order_id", "source_seq").toDF("valid_id", "kept_seq")
+    explained = lookup(dropped, kept, ["valid_id"], "left").fillna({"reason": "duplicate"})
+    return explained.drop("valid_id")
 
 
 def invalid_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
@@ -62,7 +72,8 @@ def duplicate_conflicts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     One version means harmless repeats. More mean that keeping the first discards information.
     """
     valid = valid_sales(raw, rules)
-    repeats = lookup(valid, _repeated_orders(valid), ["order_id"], "left_semi")
+    repeated_ids = materialise(valid.groupBy("order_id").count().where("count > 1").drop("count"))
+    repeats = lookup(valid, repeated_ids, ["order_id"], "left_semi")
     versions = repeats.groupBy(*SALES_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("source_seq").alias("first_seq"),
@@ -128,12 +139,56 @@ def region_spellings(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     return lookup(spellings, regions, ["region"], nulls_match=True)
 
 
-def _repeated_orders(valid: DataFrame) -> DataFrame:
-    """The ids that occur more than once, with their lowest sequence. Only these two are shuffled."""
-    orders = valid.groupBy("order_id").agg(
-        F.min("source_seq").alias("first_seq"), F.count("*").alias("copies")
+def repair_impact(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """For each kind of ``repair``, the clean orders that needed it and their share of revenue.
+
+    This tells how much of the reported revenue rests on a guess. An order can need several repairs;
+    one that needs none counts under ``none``.
+    """
+    texts, values = rules.texts, rules.values
+    repairs = F.array(
+        F.when(texts["order_id"] != values["order_id"].cast("string"), "id_reformatted"),
+        F.when(texts["region"] != values["region"], "region_respelled"),
+        F.when(F.isnull(texts["quantity"]), "quantity_missing")
+        .when(F.isnull(values["quantity"]), "quantity_invalid")
+        .when(F.isnull(try_whole_number(texts["quantity"])), "quantity_truncated"),
+    )
+    records = raw.withColumn("repairs", F.concat_ws(" ", repairs))
+    orders = first_valid_records(records, ("unit_price", "quantity", "repairs"), rules)
+    names = F.split(F.coalesce(F.nullif("repairs", F.lit("")), F.lit("none")), " ")
+    return (
+        with_revenue(orders)
+        .groupBy("repairs")
+        .agg(*totals.orders_and_revenue())
+        .withColumn("whole", F.sum("revenue").over(Window.partitionBy()))
+        .withColumn("repair", F.explode(names))
+        .groupBy("repair", "whole")
+        .agg(*totals.sums("orders", "revenue"))
+        .withColumns(as_doubles("revenue", "whole"))
+        .withColumn("revenue_share", F.try_divide("revenue", "whole"))
+        .drop("whole")
+    )
+
+
+def arrival_completeness(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """For each order month, what arrived how many months later, and the share of orders in by then.
+
+    This tells how long to wait before a month's figures can be called final. An order that arrives
+    before its month begins counts as on time.
+    """
+    columns = ("order_date", "unit_price", "quantity", "received_at")
+    month = month_index("order_date")
+    delay = F.greatest(month_index("received_at") - month, F.lit(0)).cast("long")
+    same_month = Window.partitionBy("month")
+    so_far = F.sum("orders").over(same_month.orderBy("months_late"))
+    return (
+        with_revenue(first_valid_records(raw, columns, rules))
+        .groupBy(month.alias("month"), delay.alias("months_late"))
+        .agg(*totals.orders_and_revenue())
+        .withColumn("completeness", so_far / F.sum("orders").over(same_month))
+        .withColumn("month", month_label(F.col("month")))
+        .withColumns(as_doubles("revenue"))
     )
-    return materialise(orders.where(F.col("copies") > 1).drop("copies"))
 
 
 def _varies(column: str) -> Column:

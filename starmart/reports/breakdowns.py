@@ -27,14 +27,10 @@ def sales_cube(star: Star) -> DataFrame:
         .agg(*orders_and_revenue(), F.sum("quantity").alias("units_sold"))
     )
     customer = ["customer_id", "region"]
+    subsets = (["month", "category"], ["month"], ["category"], [])
     per_customer = (
         finest.join(star.customers.select(*customer), "customer_id", "left")
-        .groupingSets(
-            [[*customer, *labels] for labels in (["month", "category"], ["month"], ["category"], [])],
-            *customer,
-            "month",
-            "category",
-        )
+        .groupingSets([customer + labels for labels in subsets], *customer, "month", "category")
         .agg(_is_total("month", "all_months"), _is_total("category", "all_categories"), *additive)
     )
     cube = (

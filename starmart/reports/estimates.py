@@ -8,7 +8,9 @@ from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows, scan_in_order
 from starmart.operators.sampling import stratified_sample
 from starmart.reports.attributes import with_product, with_region
+from starmart.sources.table_set import Changes, TableSet
 
+SKETCH_TABLE = "customer_sketches"
 # HyperLogLog with 2^15 registers: at most 32 KiB per sketch, and a standard error of 0.6%.
 SKETCH_BITS = 15
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the orders.
@@ -26,6 +28,12 @@ def customer_sketches(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def store_customer_sketches(orders: DataFrame, products: DataFrame, output: TableSet) -> DataFrame:
+    """Replace the table ``customer_sketches`` of ``output``, and return it as stored."""
+    changes = Changes(replace={SKETCH_TABLE: customer_sketches(orders, products)})
+    return output.save(changes).read(SKETCH_TABLE)
+
+
 def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Customers per category by month, by year and for ``all``, from the sketches alone."""
     periods = F.array("month", F.substring_index("month", "-", 1), F.lit("all"))

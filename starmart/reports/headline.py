@@ -36,7 +36,7 @@ def all_reports(star: Star, limit: int = DEFAULT_LIMIT) -> dict[str, DataFrame]:
 
 
 def overview_metrics(customer_totals: DataFrame) -> DataFrame:
-    """One row: revenue, orders, distinct customers, and the mean of the orders that have revenue."""
+    """One row: revenue, orders, distinct customers, and the mean of the non-null revenues."""
     total_revenue = F.sum("revenue").cast("double")
     return customer_totals.agg(
         total_revenue.alias("total_revenue"),

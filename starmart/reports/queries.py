@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.reports import breakdowns, estimates, headline, totals, trends
 from starmart.reports.headline import DEFAULT_LIMIT
-from starmart.sources.scratch import materialise
+from starmart.sources.scratch import scratch_folder
+from starmart.sources.table_set import TableSet
 from starmart.sources.tables import Tables
 
 
@@ -89,7 +90,8 @@ def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated customers per category by month, year and overall, from stored monthly sketches."""
     tables = Tables(spark, folder)
-    stored = materialise(estimates.customer_sketches(tables.orders, tables.products))
+    output = TableSet(spark, scratch_folder(spark))
+    stored = estimates.store_customer_sketches(tables.orders, tables.products, output)
     return estimates.distinct_customers(stored)
 
 

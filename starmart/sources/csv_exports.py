@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import split_fields
 from starmart.functions.text import MISSING_TOKENS, null_if_missing
+from starmart.operators.joins import lookup
 from starmart.schemas import SALES_COLUMNS
 from starmart.sources.scratch import materialise
 
@@ -54,13 +55,18 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     Each line gets its ``fields``, the ``header`` names of its file, a ``record_no`` within the file
     (0 for the header itself) and a ``source_seq`` that orders all lines by file name, then place.
     """
-    # Places hold only for one layout of the splits, which can change with the number of executors.
-    place = F.monotonically_increasing_id()
     line = F.col("line")
     unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), split_fields(F.substr(line, F.lit(2))))
-    columns = {"place": place, "fields": split_fields(line), "fields_as_header": unmarked}
-    placed = materialise(lines.withColumns(columns).drop("line"))
-    return placed.join(_split_summaries(placed), list(_SPLIT)).select(
+    # Places hold only for one layout of the splits, which can change with the number of executors.
+    placed = materialise(
+        lines.select(
+            *_SPLIT,
+            F.monotonically_increasing_id().alias("place"),
+            split_fields(line).alias("fields"),
+            unmarked.alias("fields_without_mark"),
+        )
+    )
+    return lookup(placed, materialise(_split_summaries(placed)), _SPLIT).select(
         "file_name",
         (F.col("place") + F.col("record_shift")).alias("record_no"),
         (F.col("place") + F.col("sequence_shift")).alias("source_seq"),
@@ -78,8 +84,12 @@ def sales_records(lines: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKE
 
 def with_sales_columns(lines: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
     """Add the sales columns to numbered lines; null for an absent column, field or value."""
-    fields = {name: F.get("fields", f"sales_indexes.{name}") for name in SALES_COLUMNS}
-    return lines.withColumns({n: null_if_missing(field, missing_tokens) for n, field in fields.items()})
+    return lines.withColumns(
+        {
+            name: null_if_missing(F.get("fields", f"sales_indexes.{name}"), missing_tokens)
+            for name in SALES_COLUMNS
+        }
+    )
 
 
 def _split_summaries(placed: DataFrame) -> DataFrame:
@@ -87,7 +97,7 @@ def _split_summaries(placed: DataFrame) -> DataFrame:
     splits = placed.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
-        F.min_by(F.coalesce("fields_as_header", "fields"), "place").alias("first_fields"),
+        F.min_by(F.coalesce("fields_without_mark", "fields"), "place").alias("first_fields"),
     )
     in_file = Window.partitionBy("file_uri").orderBy("split_start")
     in_folder = Window.orderBy("file_name", *_SPLIT)
@@ -99,6 +109,7 @@ def _split_summaries(placed: DataFrame) -> DataFrame:
         .withColumn("record_shift", F.sum("lines").over(in_file) - next_place)
         .withColumn("header", F.first("first_fields").over(in_file))
         .withColumn("sales_indexes", F.struct(*indexes))
+        .drop("lines", "last_place", "first_fields")
     )
 
 

@@ -87,6 +87,7 @@ class StarStore(TableSet):
 
         audits = dict(zip(written, in_parallel(self.spark, audit, written)))
         if any(bad_rows for _, bad_rows in audits.values()):
+            self.discard_drafts()
             raise LoadRefusedError(audits)
         self.commit(base, {name: stored[name].plus(table) for name, table in written.items()})
         return audits

@@ -53,10 +53,13 @@ class Table:
         """This table with the rows of another appended."""
         return Table(self.schema, self.paths + more.paths)
 
-    def minus(self, earlier: "Table") -> "Table":
-        """The part that was appended since an earlier state of this table."""
-        known = set(earlier.paths)
-        return Table(self.schema, tuple(path for path in self.paths if path not in known))
+    def without(self, part: "Table", spark: SparkSession) -> "Table":
+        """This table less some of its folders or files. A folder that loses a file is spelt out."""
+        dropped = set(part.paths)
+        opened = {path.rpartition("/")[0] for path in dropped}.intersection(self.paths)
+        uris = Table(self.schema, tuple(opened)).read(spark).inputFiles()
+        paths = {*self.paths, *map(files.path_of_uri, uris)} - opened - dropped
+        return Table(self.schema, tuple(sorted(paths)))
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualify(spark, folder)
+        self._drafts: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
@@ -106,12 +110,23 @@ class TableSet:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Write rows to a new folder, which nobody reads until it is committed."""
         path = f"{self.folder}/{name}/{uuid4().hex}"
+        self._drafts.add(path)
         rows.write.parquet(path, partitionBy=list(partition_by))
         return Table(rows.schema.toNullable(), (path,))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
-        """Like :meth:`write`, for several tables side by side."""
-        return dict(zip(frames, in_parallel(self.spark, self.write, frames, frames.values())))
+        """Like :meth:`write`, for several tables side by side. If one fails, none is kept."""
+        try:
+            return dict(zip(frames, in_parallel(self.spark, self.write, frames, frames.values())))
+        except Exception:
+            self.discard_drafts()
+            raise
+
+    def discard_drafts(self) -> None:
+        """Remove the folders that this object has written and never offered to a commit."""
+        while self._drafts:
+            system, location = files.hadoop_path(self.spark, self._drafts.pop())
+            system.delete(location, True)
 
     def commit(
         self, base: Snapshot, tables: Mapping[str, Table], marks: Mapping[str, int] | None = None
@@ -125,6 +140,7 @@ class TableSet:
             "tables": {name: self._encode(table) for name, table in state.tables.items()},
             "marks": state.marks,
         }
+        self._drafts.difference_update(*(table.paths for table in tables.values()))
         path = f"{self.folder}/_manifests/{state.version:012d}.json"
         try:
             files.create_text(self.spark, path, json.dumps(manifest, indent=1))
@@ -144,6 +160,14 @@ class TableSet:
         written |= {name: table.plus(written[name]) for name, table in extended.items()}
         return self.commit(base, written, marks)
 
+    def compact(self, name: str, sort_by: str) -> Snapshot:
+        """Rewrite a table that many small appends have fragmented, with the same rows.
+
+        Sorted files cover narrow ranges, so later scans and rewrites touch fewer of them.
+        """
+        base = self.snapshot()
+        return self.save(Changes(replace={name: base.read(name).orderBy(sort_by)}), base)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current state does not need: superseded or never committed.
 

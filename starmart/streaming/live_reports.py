@@ -38,9 +38,10 @@ def start_monthly_revenue(
         return Changes(replace={name: months.withColumn("cumulative_revenue", cumulative)})
 
     sales = valid_sales(feed, rules).select("order_id", "order_date", "revenue", "source_seq")
+    firsts = first_arrivals(sales)
     schemas = {name: StructType.fromDDL(_MONTHLY_REVENUE)}
     return runner.start(
-        name, first_arrivals(sales), output, schemas, update, output_mode="update", interval=interval
+        name, firsts, output, schemas, update, output_mode="update", interval=interval
     )
 
 
@@ -94,9 +95,9 @@ def start_corrected_region_revenue(
     def update(batch: DataFrame, snapshot: Snapshot) -> Changes:
         known = orders.unionByName(snapshot.read("versions"), allowMissingColumns=True)
         effective = materialise(_effective_changes(materialise(batch), known))
-        entries = effective.select("customer_id", "revenue", F.lit(1).alias("sign"))
-        withdrawals = effective.dropna(subset="old").select("old.customer_id", "old.revenue", F.lit(-1))
-        moves = _region_totals(entries.union(withdrawals), customers)
+        entries = effective.select("stage_seq", "customer_id", "revenue", F.lit(1).alias("sign"))
+        withdrawals = effective.dropna(subset="old").select("old.*", F.lit(-1).alias("sign"))
+        moves = _region_totals(entries.unionByName(withdrawals), customers)
         report = (
             runner.accumulate(snapshot.read(name), moves, ["region"])
             .where(F.col("orders") > 0)
@@ -183,8 +184,8 @@ def _effective_changes(batch: DataFrame, known: DataFrame) -> DataFrame:
     A stored order has no ``stage_seq`` and yields to any staged version.
     """
     newest = keep_last(batch.dropna(subset="order_id"), "order_id", "stage_seq")
-    version = F.struct("stage_seq", "customer_id", "revenue")
-    current = narrowed_to(known, batch, "order_id").groupBy("order_id").agg(F.max(version).alias("old"))
+    old = F.max(F.struct("stage_seq", "customer_id", "revenue")).alias("old")
+    current = narrowed_to(known, batch, "order_id").groupBy("order_id").agg(old)
     old_seq = F.col("old.stage_seq")
     compared = join_on(newest, current, ["order_id"], "left")
     return compared.where(old_seq.isNull() | (F.col("stage_seq") > old_seq))

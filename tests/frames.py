@@ -30,7 +30,7 @@ def star_of(spark: SparkSession, customers=(), products=(), orders=()) -> Star:
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     """The rows as an Arrow table with the types of a Spark schema."""
     records = [
-        {field.name: _typed(value, field.dataType) for field, value in zip(schema, row, strict=True)}
+        {field.name: _typed(cell, field.dataType) for field, cell in zip(schema, row, strict=True)}
         for row in rows
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

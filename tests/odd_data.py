@@ -22,12 +22,14 @@ SCHEMAS = {
     "staged_orders": schemas.STAGED_ORDERS,
 }
 
-NAMES = ["Ana", "ana ", "Anna", "Hanna", "Hannah", "Bo", "B", "\U0001f642o", 'Cy, "Jr" \\', " ", None]
+NAMES = ["Ana", "ana ", "Anna", "Hanna", "Hannah", "Bo", "B", "\U0001f642o"]
+NAMES += ['Cy, "Jr" \\', " ", None]
 REGIONS = ["North", "North", "South", "Élan", "", None]
 PRODUCT_NAMES = ["Pen", "Pen", "pen", "Desk", "Lamp", "Mug", "\uff21 Rug", "\U0001f642 Toy", None]
 CATEGORIES = ["Office", "Office", "office", "Home", None]
 
-RAW_REGIONS = ["north", "  NORTH ", "\td'ARVEL-reach\n", "\xa0zone 9b\u3000", " NA ", "NA", " ", None]
+RAW_REGIONS = ["north", "  NORTH ", "\td'ARVEL-reach\n", "\xa0zone 9b\u3000"]
+RAW_REGIONS += [" NA ", "NA", " ", None]
 RAW_PRICES = ["10", "10.00", "1e1", " 2.5 ", ".00005", "0", "-3", "9e13", "1e30", "12f", "", None]
 RAW_QUANTITIES = ["1", "2", "+2", "2.7", "-2.7", "0", "1e1", "9e17", "1e30", "inf", "n/a", None]
 RAW_DATES = ["2025-02-29", "0000-01-01", "2024-3-4", "04/03/2024", "20240304", "2024", "", None]

@@ -104,8 +104,8 @@ def test_types_are_inferred_per_file_despite_some_junk(spark, tmp_path):
 
 
 def test_multiline_files_keep_every_value(spark, tmp_path):
-    texts = [" a ", '"', '""', "\\", 'a\\"b,\\', "\n", "a\n\nb\n", "\t", "#", "e\u0301", "x\n" * 50_000]
-    rows = [(number, *[text] * 8) for number, text in enumerate([*texts, None])]
+    texts = [" a ", '"', '""', "\\", 'a\\"b,\\', "\n", "a\n\nb\n", "\t", "#", "e\u0301"]
+    rows = [(number, *[text] * 8) for number, text in enumerate([*texts, "x\n" * 50_000, None])]
     folder = str(tmp_path / "records")
     multiline_csv.write_records(frame(spark, rows, RAW_RECORDS), folder, records_per_file=1)
     assert_same_rows(multiline_csv.read_records(spark, folder).collect(), rows)

@@ -107,7 +107,9 @@ def test_the_sample_depends_on_the_seed_alone(spark, odd_tables):
         sample = estimates.order_sample(orders, tables.customers, one_in=10, seed=seed)
         return {row.order_id for row in sample.collect()}
 
-    assert drawn(tables.orders, 1) == drawn(tables.orders.repartition(3), 1) != drawn(tables.orders, 2)
+    first = drawn(tables.orders, seed=1)
+    assert drawn(tables.orders.repartition(3), seed=1) == first
+    assert drawn(tables.orders, seed=2) != first
 
 
 def test_journey_rank(spark, folder):
@@ -125,4 +127,5 @@ def test_journey_rank(spark, folder):
     weights[weights.sum(axis=1) == 0] = 1
     weights /= weights.sum(axis=1, keepdims=True)
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights.T, np.ones(len(index)))
-    assert_same_rows(product_journey_rank(spark, folder).collect(), zip(index, scores / scores.sum()))
+    scores /= scores.sum()
+    assert_same_rows(product_journey_rank(spark, folder).collect(), zip(index, scores))

@@ -8,6 +8,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ NUMBER_TEXTS = [
         "".join,
         itertools.product(
             ["", "-", " +"],
-            ["", "0", "007", "12", "9" * 14, "9223372036854775807", "9223372036854775808", "0" * 50],
+            ["", "0", "007", "12", "9" * 14, str(2**63 - 1), str(2**63), "0" * 50],
             ["", ".", ".0", ".5", ".00005", ".99995", "." + "9" * 45, "." + "0" * 44 + "1"],
             ["", " ", "e0", "E+2", "e-1", "e45", "e-45", "e100", "e"],
         ),
@@ -122,11 +123,12 @@ class TestDates:
     def test_known_formats(self, spark):
         accepted = ["2024-03-04 23:59:59", "04/03/2024", "20240304", "2024-3-4"]
         refused = ["2024-03-04 24:00:00", "2024-03-04 10:00:60", "4/3/2024", "20241304"]
-        parsed = evaluate(spark, lambda text: try_date(text, KNOWN_DATE_FORMATS), accepted + refused)
+        parsed = evaluate(spark, partial(try_date, formats=KNOWN_DATE_FORMATS), accepted + refused)
         assert parsed == dict.fromkeys(accepted, date(2024, 3, 4)) | dict.fromkeys(refused)
 
     def test_the_first_format_that_gives_a_real_day_wins(self, spark):
-        expected = {"04.03.2024": date(2024, 3, 4), "04.13.2024": date(2024, 4, 13), "04x03x2024": None}
+        expected = {"04.03.2024": date(2024, 3, 4), "04.13.2024": date(2024, 4, 13)}
+        expected["04x03x2024"] = None
         formats = ["dd.MM.yyyy", "MM.dd.yyyy"]
         assert evaluate(spark, lambda text: try_date(text, formats), expected) == expected
 
@@ -138,7 +140,8 @@ class TestDates:
     def test_month_labels(self, spark):
         expected = {"2023-12-31": "2023-12", "2024-01-01": "2024-01", None: None}
         assert evaluate(spark, lambda text: month_of(try_date(text)), expected) == expected
-        assert evaluate(spark, lambda t: month_label(month_index(try_date(t))), expected) == expected
+        labels = evaluate(spark, lambda text: month_label(month_index(try_date(text))), expected)
+        assert labels == expected
 
 
 @pytest.mark.usefixtures("either_mode")
@@ -163,7 +166,8 @@ def test_split_fields_undoes_the_csv_writer(spark):
     rng = random.Random(2)
     expected = {}
     for _ in range(500):
-        fields = ["".join(rng.choices('a ,"\\#', k=rng.randrange(4))) for _ in range(rng.randint(1, 4))]
+        lengths = rng.choices(range(4), k=rng.randint(1, 4))
+        fields = ["".join(rng.choices('a ,"\\#', k=length)) for length in lengths]
         line = io.StringIO()
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)

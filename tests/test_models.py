@@ -86,7 +86,9 @@ class TestForecast:
         earlier = orders.where(F.col("order_date") < LAST_QUARTER)
         assert_same_rows(self.forecast(orders, products), self.forecast(earlier, products))
 
-    @pytest.mark.parametrize(("revenue", "day"), [(-5, "2022-01-01"), (5, "2021-01-01"), (5, "2023-09-30")])
+    @pytest.mark.parametrize(
+        ("revenue", "day"), [(-5, "2022-01-01"), (5, "2021-01-01"), (5, "2023-09-30")]
+    )
     def test_a_single_order_gives_a_modest_forecast(self, spark, revenue, day):
         orders = frame(spark, [(1, 1, 1, 1, revenue, day)], ORDERS)
         rows = self.forecast(orders, frame(spark, [(1, "Pen", "Office", 5)], PRODUCTS))
@@ -95,7 +97,8 @@ class TestForecast:
 
 class TestRepeatPurchase:
     def test_scores_separate_and_are_calibrated(self, spark, sample_tables):
-        _, chance, outcome = np.array(queries.repeat_purchase_scores(spark, sample_tables).collect()).T
+        scores = queries.repeat_purchase_scores(spark, sample_tables)
+        _, chance, outcome = np.array(scores.collect()).T
         comparisons = np.sign(chance[outcome == 1][:, None] - chance[outcome == 0])
         assert (comparisons.mean() + 1) / 2 >= 0.8
         assert ((chance - outcome) ** 2).mean() <= 0.85 * outcome.var()
@@ -104,7 +107,7 @@ class TestRepeatPurchase:
         orders, start = Tables(spark, odd_tables).orders, date(2023, 6, 6)
         scores = repeat_purchase_scores(orders, start, 4)
         blind = repeat_purchase_scores(orders.where(F.col("order_date") < start), start, 4)
-        assert_same_rows(scores.drop("ordered_again").collect(), blind.drop("ordered_again").collect())
+        assert_same_rows(*(rows.drop("ordered_again").collect() for rows in (scores, blind)))
         sql = """
             SELECT customer_id, bool_or(order_date BETWEEN '2023-06-06' AND '2023-06-09')
             FROM fact_orders WHERE customer_id NOTNULL
@@ -172,7 +175,8 @@ class TestCategories:
         seen = [("Red Pen", "b"), ("Red Pen", "a"), ("Red Pen", "NA"), ("Red Pen", None)]
         seen += [("Red Mug", "c"), ("A MUG", "held"), ("pen?", None), ("!!", None), ("N/A", "d")]
         records = [(0, None, None, None, None, *product, None, None) for product in seen]
-        found = {row[0]: row[1:] for row in predict_categories(frame(spark, records, RAW_RECORDS)).collect()}
+        names = predict_categories(frame(spark, records, RAW_RECORDS))
+        found = {row.product_name: row[1:] for row in names.collect()}
         assert found.pop("!!") in {(None, False, "a"), (None, False, "c")}
         assert found == {
             "Red Pen": ("a", False, "a"),

@@ -147,7 +147,8 @@ def test_one_edit_pairs_wherever_the_edit_lies(spark):
         text = "".join(rng.choices("abc", k=length))
         texts.add(text)
         for i in {0, 62, 63, 64, 127, 128, length - 1, length}:
-            texts |= {text[:i] + edit + text[i + cut :] for edit, cut in (("x", 0), ("x", 1), ("", 1))}
+            head, tail = text[:i], text[i:]
+            texts |= {head + "x" + tail, head + "x" + tail[1:], head + tail[1:]}
     rows = [(key, *row) for key, row in enumerate(itertools.product(sorted(texts), "NS"))]
     expected = [
         (a[0], b[0])
@@ -160,7 +161,8 @@ def test_one_edit_pairs_wherever_the_edit_lies(spark):
 
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = random.Random(5).sample(range(200), 200)
-    edges = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(501, 600)), (-1, -2), (-2, -1)]
+    star = [(500, leaf) for leaf in range(501, 600)]
+    edges = [*itertools.pairwise(chain), *star, (-1, -2), (-2, -1)]
     members = defaultdict(set)
     for node, component in connected_components(frame(spark, edges, "a long, b long")).collect():
         members[component].add(node)
@@ -200,7 +202,8 @@ class TestBaskets:
         baskets = [sorted(rng.sample(items, size)) for size in sizes]
         counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
         expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-        pairs = frequent_pairs(self.contents(spark, baskets), ["basket"], min_baskets, small_basket=3)
+        contents = self.contents(spark, baskets)
+        pairs = frequent_pairs(contents, ["basket"], min_baskets, small_basket=3)
         assert expected
         assert_same_rows(pairs.collect(), expected)
 
@@ -215,4 +218,5 @@ class TestBaskets:
         )
         expected = [(list(items), count) for items, count in counts.items() if count >= 5]
         assert max(len(items) for items, _ in expected) >= 5
-        assert_same_rows(frequent_sets(self.contents(spark, baskets), "basket", 5).collect(), expected)
+        found = frequent_sets(self.contents(spark, baskets), "basket", min_baskets=5)
+        assert_same_rows(found.collect(), expected)

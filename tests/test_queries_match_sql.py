@@ -20,7 +20,7 @@ ORDERED = {
 
 def queries_with_sql():
     for name, query in named_queries().items():
-        module = query.__module__.replace(".queries", ".duckdb_sql")
+        module = query.__module__.rpartition(".")[0] + ".duckdb_sql"
         if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
             yield pytest.param(query, sql, id=name)
 

@@ -18,8 +18,8 @@ JANUARY = (1, 1, 1, 1, 10, "2024-01-05")
 FEBRUARY = (2, 9, None, 2, 20, "2024-02-05")
 
 
-class StoppedError(Exception):
-    pass
+class StoppedError(BaseException):
+    """Stands for a job that was killed: no error handler gets to tidy up after it."""
 
 
 def stop(*_):
@@ -62,12 +62,13 @@ class TestLoading:
         with pytest.raises(LoadRefusedError) as refusal:
             store.load(star_of(spark, [(2, "Bo", None)], [], orders))
         assert refusal.value.audits == {"customers": (1, 0), "products": (0, 0), "orders": (5, 4)}
-        assert store.snapshot() == before
+        assert store.snapshot() == before and store.unused_folders() == []
 
     def test_columns_are_matched_by_name(self, spark, store):
-        batch = star_of(spark, orders=[(3, 4, 5, 6, 7, None)])
+        order = (3, 4, 5, 6, 7, None)
+        batch = star_of(spark, orders=[order])
         store.load(batch._replace(orders=batch.orders.select(*reversed(ORDERS.names))))
-        assert_same_rows(plain_rows(store.read("orders")), [JANUARY, FEBRUARY, (3, 4, 5, 6, 7, None)])
+        assert_same_rows(plain_rows(store.read("orders")), [JANUARY, FEBRUARY, order])
 
     def test_a_refused_replacement_brings_the_old_tables_back(self, spark, store):
         before = store.snapshot()
@@ -75,9 +76,11 @@ class TestLoading:
             store.replace(star_of(spark, orders=[JANUARY, JANUARY]))
         assert store.snapshot().tables == before.tables
 
-    def test_a_stopped_refresh_is_not_ready_and_is_redone(self, spark, store, odd_tables, monkeypatch):
+    def test_a_stopped_refresh_is_noticed_and_redone(self, spark, store, odd_tables, monkeypatch):
         raw, write = Tables(spark, odd_tables).raw_sales, store.write
-        monkeypatch.setattr(store, "write", lambda n, rows: stop() if n == "orders" else write(n, rows))
+        monkeypatch.setattr(
+            store, "write", lambda name, rows: stop() if name == "orders" else write(name, rows)
+        )
         with pytest.raises(StoppedError):
             refresh.refresh_from_records(raw, store)
         assert all(table.isEmpty() for table in store.star())
@@ -104,6 +107,10 @@ class TestCommits:
         orders = StarStore(spark, str(tmp_path / "copy")).read("orders")
         assert orders.count() == 2 and all("/copy/" in uri for uri in orders.inputFiles())
 
+    def test_compaction_keeps_the_rows_in_one_folder(self, store):
+        assert len(store.compact("orders", "order_id").tables["orders"].paths) == 1
+        assert_same_rows(plain_rows(store.read("orders")), [JANUARY, FEBRUARY])
+
     def test_superseded_folders_are_listed_but_not_removed(self, store):
         assert store.unused_folders() == []
         paths = [path for table in store.snapshot().tables.values() for path in table.paths]
@@ -142,7 +149,8 @@ class TestIncrementalChanges:
             incremental.upsert_orders(staged, store)
             assert_same_rows(plain_rows(store.read("orders")), [self.MOVED, FEBRUARY, self.NEW])
             assert_same_rows(store.read(incremental.UPSERT_LOG).collect(), enumerate(actions, 1))
-            assert [row.stage_seq for row in store.read(incremental.UPSERT_QUARANTINE).collect()] == [5]
+            quarantined = store.read(incremental.UPSERT_QUARANTINE)
+            assert plain_rows(quarantined) == [(5, None, *JANUARY[1:])]
         assert file_of_february() == untouched
         assert not any(untouched[0].split("/")[-2] in folder for folder in store.unused_folders())
 

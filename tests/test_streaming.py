@@ -93,7 +93,8 @@ def test_the_star_gets_the_keys_of_a_full_refresh(deliver, output, raw, odd_tabl
 def test_monthly_revenue(deliver, output, raw):
     deliver(raw.where("source_seq < 1000"), live_reports.start_monthly_revenue)
     deliver(raw.where("source_seq >= 1000"), live_reports.start_monthly_revenue, "after")
-    expected = totals.by_month(clean_sales(raw)).selectExpr("*", "sum(revenue) OVER (ORDER BY month)")
+    months = totals.by_month(clean_sales(raw))
+    expected = months.selectExpr("*", "sum(revenue) OVER (ORDER BY month)")
     assert_same_rows(output.read("monthly_revenue").collect(), expected.collect())
 
 

@@ -131,7 +131,10 @@ def test_limits(store, limit, rows):
 
 @pytest.mark.parametrize(
     ("rules", "region"),
-    [(CleaningRules(missing_region="Unknown"), "Unknown"), (CleaningRules(missing_tokens=()), "Na")],
+    [
+        (CleaningRules(missing_region="Unknown"), "Unknown"),
+        (CleaningRules(missing_tokens=()), "Na"),
+    ],
 )
 def test_other_rules_for_a_missing_region(spark, exports, rules, region):
     customers = refresh.run_etl(spark, exports, rules).customers
