@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, first_valid_records
-from starmart.operators.joins import join_on, lookup, not_yet_stored
+from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows
 from starmart.schemas import ORDERS, Star
 from starmart.session import in_parallel
@@ -70,16 +70,13 @@ def new_members(sales: DataFrame, stored: Star) -> list[DataFrame]:
     )
 
 
-def star_additions(sales: DataFrame, stored: Star) -> Star:
-    """What clean ``sales`` add to a stored star: its unseen customers, products and orders.
-
-    Stored keys are reused and never change. ``sales`` is read several times.
-    """
-    new_customers, new_products = new_members(sales, stored)
+def fact_for_extended(
+    sales: DataFrame, stored: Star, new_customers: DataFrame, new_products: DataFrame
+) -> DataFrame:
+    """The :func:`order_fact` of ``sales`` under the stored keys and the :func:`new_members`."""
     customers = CUSTOMER.without_repeats(stored.customers).unionByName(new_customers)
     products = PRODUCT.without_repeats(stored.products).unionByName(new_products)
-    unseen = not_yet_stored(sales, stored.orders, "order_id")
-    return Star(new_customers, new_products, order_fact(unseen, customers, products))
+    return order_fact(sales, customers, products)
 
 
 def order_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

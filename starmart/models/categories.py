@@ -1,17 +1,18 @@
-"""A product's category, predicted from the words of its name by naive Bayes."""
+"""A product's category, predicted from the most telling word of its name.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+This is a decision list (Yarowsky, ACL 1994). The model is a table with one row per word, so neither
+the vocabulary nor the number of categories has to fit on one machine.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, present_texts
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialise
 
-# Words are hashed, so the model keeps its size however many names there are.
-_WORD_BUCKETS = 1 << 15
-_SMOOTHING = 0.01
+# Counted against every word, so that one seen in a single name is not taken for certain.
+_ASSUMED_COUNTEREXAMPLES = 1
 
 
 def predict_categories(
@@ -20,29 +21,48 @@ def predict_categories(
     """Every product name of a feed with its commonest category and the predicted one.
 
     Names whose length is a multiple of ``hold_out_one_in`` are ``held_out`` of training, so that
-    they show how well the model does on names it has not seen.
+    they show how well the model does on names it has not seen. A name without a known word gets the
+    category that most names have.
     """
-    category = F.col("category")
-    commonest = F.min(F.when(category.isNotNull(), F.struct(-F.col("count"), category)))
     names = materialise(
         present_texts(raw, rules)
         .dropna(subset="product_name")
-        .groupBy("product_name", category)
+        .groupBy("product_name", F.col("category").alias("known_category"))
         .count()
         .groupBy("product_name")
-        .agg(commonest["category"].alias("known_category"))
+        .agg(_category_with_most("count").alias("known_category"))
         .withColumn("held_out", F.length("product_name") % hold_out_one_in == 0)
     )
-    training = names.where(F.col("known_category").isNotNull() & ~F.col("held_out"))
-    if training.isEmpty():
-        return names.withColumn("predicted_category", F.lit(None).cast("string"))
-
-    labels = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    stages = [
-        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
-    return model.transform(names).select(*names.columns, "predicted_category")
+    training = names.where(F.isnotnull("known_category") & ~F.col("held_out"))
+    usual = training.groupBy("known_category").count().agg(_category_with_most("count")).first()[0]
+    predictions = (
+        lookup(_with_words(names.select("product_name")), _word_rules(training), ["word"])
+        .groupBy("product_name")
+        .agg(_category_with_most("confidence").alias("predicted_category"))
+    )
+    return names.join(predictions, "product_name", "left").withColumn(
+        "predicted_category", F.coalesce("predicted_category", F.lit(usual))
+    )
+
+
+def _word_rules(training: DataFrame) -> DataFrame:
+    """For each word, the category that it points to and the ``confidence`` with which it does."""
+    confidence = F.max("count") / (F.sum("count") + _ASSUMED_COUNTEREXAMPLES)
+    return materialise(
+        _with_words(training)
+        .groupBy("word", "known_category")
+        .count()
+        .groupBy("word")
+        .agg(_category_with_most("count").alias("known_category"), confidence.alias("confidence"))
+    )
+
+
+def _with_words(names: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return names.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def _category_with_most(measure: str) -> Column:
+    """A group's non-null category with the highest ``measure``; of several, the first by name."""
+    candidate = F.when(F.isnotnull("known_category"), F.struct(-F.col(measure), "known_category"))
+    return F.min(candidate)["known_category"]

@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node joins a leader among itself and its neighbours. The graph shrinks by a
     constant factor, so the passes grow with the logarithm of a component's size and not with the
-    length of its chains, and a finished component costs nothing further.
+    length of its chains, and a finished component costs nothing further. ``edges`` is read several
+    times.
     """
-    edges = materialise(edges.select("a", "b"))
     levels = []
     while not levels or not edges.isEmpty():
         levels.append(_leaders(edges, seed=len(levels)))

@@ -28,7 +28,8 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by a
     shuffle in which the rows of hot keys are salted and their table rows are copied to every salt.
-    A sample finds the hot keys; it affects only the spread of the work, never the result.
+    A sample finds the hot keys; it affects only the spread of the work, never the result. Taking it
+    evaluates ``rows`` once more, so rows that are costly to compute should be materialised first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -62,23 +63,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``stored``, less rows that cannot match ``batch``, if those can be dropped while scanning.
-
-    An outer or anti-join cannot broadcast the side that it preserves, so on its own it would
-    shuffle a whole stored table for the sake of a small batch.
-    """
-    wanted = batch.select(key)
-    if fits_broadcast(wanted) and not fits_broadcast(stored):
-        return join_on(stored, F.broadcast(wanted), [key], "left_semi")
-    return stored
-
-
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key``, unique on both sides, is not in ``stored``."""
-    return join_on(batch, narrowed_to(stored.select(key), batch, key), [key], "left_anti")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

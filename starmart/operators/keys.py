@@ -1,9 +1,13 @@
-"""Primary-key checks, which Parquet does not make for us."""
+"""Match a batch against a much larger stored table by its integer primary key."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_on, narrowed_to
+from starmart.operators.joins import join_on
+from starmart.operators.sizing import fits_broadcast
 
 
 def key_verdicts(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -21,3 +25,35 @@ def key_verdicts(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return join_on(counts, known, [key], "left").select(
         F.col(key).alias("key_value"), "staged_rows", problem.alias("problem")
     )
+
+
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key``, unique on both sides, is not in ``stored``."""
+    return join_on(batch, narrowed_to(stored.select(key), batch, key), [key], "left_anti")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``stored``, less the rows that a scan can already tell have no match in ``batch``.
+
+    An outer or anti-join cannot broadcast the side that it preserves, so on its own it would read
+    and shuffle a whole stored table for the sake of a batch. ``batch`` is read several times.
+    """
+    if fits_broadcast(stored):
+        return stored
+    wanted = batch.select(key).dropna()
+    nearby = stored.where(_in_ranges_of(wanted, key))
+    if fits_broadcast(wanted):
+        return join_on(nearby, F.broadcast(wanted), [key], "left_semi")
+    return nearby
+
+
+def _in_ranges_of(keys: DataFrame, key: str) -> Column:
+    """At most 65 ranges that cover all ``keys``, with which Parquet can skip row groups.
+
+    Keys rise with time, so a batch is dense near its largest key and thins out below. The ranges
+    double in reach accordingly, and one stray key does not drag in everything in between.
+    """
+    largest = keys.agg(F.max(key)).first()[0]
+    band = F.floor(F.log2(F.lit(largest).cast("double") - F.col(key) + 1))
+    ranges = keys.groupBy(band).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))

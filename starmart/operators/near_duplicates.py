@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import spread
+from starmart.sources.scratch import materialise
 
 _BLOCK = 64
 
@@ -29,10 +30,11 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, group: Sequence[str] =
         .where(F.col("key") < F.col("other"))
         .unionByName(inserted.join(probes, "pattern"))
     )
-    pairs = matches.select(F.least("key", "other"), F.greatest("key", "other")).toDF("a", "b")
+    ends = (F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
+    pairs = materialise(matches.select(*ends).distinct())
     entries = texts.select(key, text, F.struct(F.lit(0), *group))
-    with_a = lookup(pairs.distinct(), entries.toDF("a", "text_a", "group_a"), ["a"])
-    return (
+    with_a = lookup(pairs, entries.toDF("a", "text_a", "group_a"), ["a"])
+    return materialise(
         lookup(with_a, entries.toDF("b", "text_b", "group_b"), ["b"])
         .where((F.col("group_a") == F.col("group_b")) & (F.levenshtein("text_a", "text_b", 1) == 1))
         .select("a", "b")

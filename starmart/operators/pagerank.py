@@ -3,63 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_on, lookup, union_all
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialise
 
-_STEPS_PER_CHECK = 6
-_MOVE = ("node", "target", "share")
+_STEPS_PER_CHECK = 10
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The ``score`` of each non-null ``node``, given edges ``(source, target, weight)``.
 
     Scores sum to 1, and a node without edges passes its score evenly to all. The iteration ends
-    when all scores together move by less than ``tolerance``. Both inputs are read several times.
+    when ten steps move all scores together by less than ``tolerance``. ``edges`` is read twice.
+
+    What all nodes receive evenly takes a grand total to find, but it only sets the scale of the
+    fixed point. So it is brought up to date at each check, and the steps between run as one job.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    size = max(nodes.count(), 1)
-    pool = nodes.sparkSession.range(1).select(F.lit(None).alias("node"))
-    moves = materialise(_moves(nodes, pool, edges, damping, size))
-    scores = nodes.withColumn("score", F.lit(1 / size)).union(pool.withColumn("score", F.lit(1.0)))
+    moves = materialise(_moves(nodes, edges))
+    score = F.col("score")
+    scores, even_share = nodes.withColumn("score", F.lit(1.0)), 1 - damping
     while True:
-        earlier = scores.toDF("node", "earlier")
+        earlier = scores.select("node", score.alias("earlier"))
+        received = (even_share + damping * F.sum(score * F.col("share"))).alias("score")
         for _ in range(_STEPS_PER_CHECK):
-            passed = lookup(moves, scores, ["node"], nulls_match=True)
-            scores = passed.groupBy("target").agg(F.sum(F.col("score") * F.col("share")))
-            scores = scores.toDF("node", "score")
-        scores = materialise(scores)
-        moved, held = (
-            join_on(scores, earlier, ["node"], nulls_match=True)
-            .agg(
-                F.sum(F.abs(F.col("score") - F.col("earlier"))),
-                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
+            scores = (
+                lookup(moves, scores.select("node", "score"), ["node"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(received, F.bool_or("is_dead_end").alias("is_dead_end"))
             )
+        scores = materialise(scores)
+        spread_evenly = F.when(F.col("is_dead_end"), score).otherwise(score * (1 - damping))
+        total, moved, even_share = (
+            scores.join(earlier, "node")
+            .agg(F.sum(score), F.sum(F.abs(score - F.col("earlier"))), F.avg(spread_evenly))
             .first()
         )
-        if held is None or moved < tolerance * held:
-            return scores.dropna(subset="node").withColumn("score", F.col("score") / F.lit(held))
+        if total is None or moved < tolerance * total:
+            return scores.select("node", (score / F.lit(total)).alias("score"))
 
 
-def _moves(
-    nodes: DataFrame, pool: DataFrame, edges: DataFrame, damping: float, size: int
-) -> DataFrame:
-    """The share of its score that each node passes to each target in one step.
-
-    Whatever is spread evenly flows through a pool, the null node. A step is then one join and one
-    sum with no grand total in between, so several steps can run as one job. The pool retains the
-    damped part of its own score, which keeps the iteration from oscillating.
-    """
+def _moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge's share of its node's weight, and an empty move that keeps every node in play."""
     edges = edges.withColumnRenamed("source", "node")
     outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    edge_share = damping * F.col("weight") / F.col("outflow")
-    pool_share = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    moves = (
-        lookup(edges, outflow, ["node"]).select("node", "target", edge_share),
-        nodes.join(outflow, "node", "left").select("node", F.lit(None), pool_share),
-        nodes.select(F.lit(None), "node", F.lit((1 - damping) / size)),
-        pool.select("node", F.lit(None), F.lit(damping)),
+    along_edges = lookup(edges, outflow, ["node"]).select(
+        "node", "target", F.col("weight") / F.col("outflow"), F.lit(False)
+    )
+    in_place = nodes.join(outflow, "node", "left").select(
+        "node", "node", F.lit(0.0), F.isnull("outflow")
     )
-    return union_all(move.toDF(*_MOVE) for move in moves)
+    return along_edges.union(in_place).toDF("node", "target", "share", "is_dead_end")

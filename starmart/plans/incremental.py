@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
-from starmart.etl.star import new_members, star_additions
+from starmart.etl.star import fact_for_extended, new_members
 from starmart.functions.money import sum_or_zero
 from starmart.operators.dedup import keep_first, keep_last
-from starmart.operators.joins import join_on, narrowed_to, not_yet_stored, union_all
+from starmart.operators.joins import join_on, union_all
+from starmart.operators.keys import narrowed_to, not_yet_stored
 from starmart.reports import totals
-from starmart.schemas import ORDERS, STAGED_ORDERS, conform
+from starmart.schemas import ORDERS, STAGED_ORDERS, Star, conform
 from starmart.sources.files import path_of_uri
 from starmart.sources.scratch import materialise, scratch_scope
 from starmart.sources.store import StarStore
@@ -60,8 +61,12 @@ def incremental_load(
 ) -> Revision:
     """Add the unseen customers, products and orders of ``raw``. Stored orders stay as they are."""
     base = store.snapshot()
+    stored = store.star(base)
     with scratch_scope(store.spark):
-        added = star_additions(materialise(clean_sales(raw, rules)), store.star(base))
+        sales = materialise(clean_sales(raw, rules))
+        customers, products = new_members(sales, stored)
+        unseen = not_yet_stored(sales, stored.orders, "order_id")
+        added = Star(customers, products, fact_for_extended(unseen, stored, customers, products))
         return Revision(base, store.save(Changes(append=added.by_name()), base))
 
 
@@ -83,7 +88,7 @@ def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
     base = store.snapshot()
     staged = conform(staged, STAGED_ORDERS)
     with scratch_scope(store.spark):
-        compared = materialise(_compare_with_stored(staged, base.read("orders")))
+        compared = materialise(_compare_with_stored(staged, base.tables["orders"]))
         changed = compared.where(F.col("action") != "unchanged")
         uris = changed.select("file_uri").dropna().distinct().collect()
         touched = Table(ORDERS, tuple(path_of_uri(row.file_uri) for row in uris))
@@ -131,13 +136,12 @@ def restate_months(staged: DataFrame, store: StarStore) -> DataFrame:
     return both.groupBy("month").agg(*figures).withColumn("changed", changed)
 
 
-def _compare_with_stored(staged: DataFrame, orders: DataFrame) -> DataFrame:
+def _compare_with_stored(staged: DataFrame, orders: Table) -> DataFrame:
     """The newest version of each staged order, with the ``stored`` values and their file."""
     newest = keep_last(staged.dropna(subset="order_id"), "order_id", "stage_seq")
-    stored = orders.select(
-        "order_id",
-        F.struct(*_ORDER_VALUES).alias("stored"),
-        F.input_file_name().alias("file_uri"),
+    file_uri = F.col("_metadata.file_path") if orders.paths else F.lit(None).cast("string")
+    stored = orders.read(staged.sparkSession).select(
+        "order_id", F.struct(*_ORDER_VALUES).alias("stored"), file_uri.alias("file_uri")
     )
     action = (
         F.when(F.col("file_uri").isNull(), "inserted")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.etl.cleaning import present_texts
-from starmart.operators.heavy_hitters import heavy_hitters
+from starmart.operators.sketches import heavy_hitters
 from starmart.quality import integrity, raw_feed
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.table_set import TableSet

@@ -1,31 +1,30 @@
 """Quick figures from sketches and samples, where the exact ones would shuffle the whole fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows, scan_in_order
 from starmart.operators.sampling import stratified_sample
+from starmart.operators.sketches import partial_sketches
 from starmart.reports.attributes import with_product, with_region
 from starmart.sources.table_set import Changes, TableSet
 
 SKETCH_TABLE = "customer_sketches"
 # HyperLogLog with 2^15 registers: at most 32 KiB per sketch, and a standard error of 0.6%.
 SKETCH_BITS = 15
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the orders.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this width misses a rank by less than 0.04% of the orders, 99 times in 100.
+QUANTILE_SKETCH_WIDTH = 8_192
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def customer_sketches(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and month, the number of orders and a mergeable sketch of the customers."""
-    return (
-        with_product(orders.dropna(subset=["customer_id", "order_date"]), products, "category")
-        .groupBy("category", month_index("order_date").alias("month"))
-        .agg(F.count("*").alias("orders"), _customer_sketch().alias("sketch"))
-        .withColumn("month", month_label(F.col("month")))
-    )
+    sales = with_product(orders.dropna(subset=["customer_id", "order_date"]), products, "category")
+    months = sales.withColumn("month", month_index("order_date"))
+    sketches = _sketch_customers(months, "category", "month")
+    return sketches.withColumn("month", month_label(F.col("month")))
 
 
 def store_customer_sketches(orders: DataFrame, products: DataFrame, output: TableSet) -> DataFrame:
@@ -53,7 +52,7 @@ def category_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
     Customers are never paired up: each category is one sketch, merged with those that follow it.
     """
     bought = with_product(orders, products, "category").dropna(subset=["customer_id", "category"])
-    sketches = bought.groupBy("category").agg(_customer_sketch().alias("sketch"))
+    sketches = _sketch_customers(bought, "category").drop("orders")
     numbered = number_rows(sketches, ["category"], "place")
     earlier = numbered.toDF("category_a", "sketch_a", "place_a")
     later = numbered.where(F.col("place") > 1).select(
@@ -74,18 +73,19 @@ def category_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median and upper quantiles of order value, for each month and for ``all``."""
-    fractions = list(ORDER_VALUE_QUANTILES.values())
-    quantiles = F.percentile_approx(F.col("revenue").cast("double"), fractions, QUANTILE_ACCURACY)
+    values = orders.select(month_index("order_date").alias("month"), "revenue").dropna()
+    sketch = F.kll_sketch_agg_double(F.col("revenue").cast("double"), QUANTILE_SKETCH_WIDTH)
     periods = (
-        orders.dropna(subset=["order_date", "revenue"])
-        .withColumn("period", month_index("order_date"))
-        .rollup("period")
-        .agg(
-            F.count("*").alias("orders"),
-            *(quantiles[place].alias(name) for place, name in enumerate(ORDER_VALUE_QUANTILES)),
-        )
+        partial_sketches(values, ["month"], sketch.alias("sketch"))
+        .withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
+        .groupBy("period")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_WIDTH).alias("sketch"))
     )
-    return periods.withColumn("period", F.coalesce(month_label(F.col("period")), F.lit("all")))
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in ORDER_VALUE_QUANTILES.items()
+    )
+    return periods.select("period", F.kll_sketch_get_n_double("sketch").alias("orders"), *quantiles)
 
 
 def order_sample(
@@ -108,5 +108,10 @@ def order_sample(
     )
 
 
-def _customer_sketch() -> Column:
-    return F.hll_sketch_agg("customer_id", SKETCH_BITS)
+def _sketch_customers(orders: DataFrame, *keys: str) -> DataFrame:
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+    return (
+        partial_sketches(orders, keys, F.count("*").alias("orders"), sketch)
+        .groupBy(*keys)
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("sketch").alias("sketch"))
+    )

@@ -40,6 +40,18 @@ _SALES_TEXTS = dict.fromkeys(SALES_COLUMNS, StringType())
 
 RAW_RECORDS = _schema(source_seq=LongType(), **_SALES_TEXTS)
 RAW_SALES = _schema(source_seq=LongType(), received_at=TimestampNTZType(), **_SALES_TEXTS)
+CLEAN_SALES = _schema(
+    order_id=LongType(),
+    order_date=DateType(),
+    customer_name=StringType(),
+    region=StringType(),
+    product_name=StringType(),
+    category=StringType(),
+    unit_price=PRICE,
+    quantity=LongType(),
+    revenue=MONEY,
+    source_seq=LongType(),
+)
 
 CUSTOMERS = _schema(customer_id=LongType(), customer_name=StringType(), region=StringType())
 PRODUCTS = _schema(

@@ -1,15 +1,16 @@
 """Clean and store orders as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, valid_sales
-from starmart.etl.star import star_additions
+from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, valid_sales
+from starmart.etl.star import fact_for_extended, new_members
+from starmart.operators.keys import not_yet_stored
 from starmart.quality.raw_feed import invalid_reason
-from starmart.schemas import SALES_COLUMNS, STAR_SCHEMAS
+from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS, Star
 from starmart.sources import csv_exports
+from starmart.sources.scratch import materialise
 from starmart.sources.store import StarStore
 from starmart.sources.table_set import Changes, Snapshot, Table, TableSet
 from starmart.streaming import runner
@@ -19,44 +20,23 @@ _EXPORT_RECORDS = ", ".join(
 )
 
 
-def first_arrivals(sales: DataFrame) -> DataFrame:
-    """Each order of a stream once: its lowest ``source_seq`` in the first batch that holds it.
-
-    ``dropDuplicates`` would pick any of a batch's copies and send all copies of a hot id to one
-    task. This aggregate instead notes the first and last batch of each id, and in update mode
-    passes an id on only while the two are the same. There is no watermark, as a repeat may come
-    after any delay; the state grows by one row per order.
-    """
-    row = F.struct(*(name for name in sales.columns if name != "order_id"))
-    return (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(
-            F.min_by(row, "source_seq").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("order_id", "first.*")
-    )
-
-
 def start_clean_sales(
     feed: DataFrame,
     output: TableSet,
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each order of a raw feed to ``clean_sales``, cleaned, and only once."""
-    sales = _new_sales(feed, rules)
-    return runner.start(
-        "clean_sales",
-        sales,
-        output,
-        {"clean_sales": sales.schema},
-        lambda batch, _: Changes(append={"clean_sales": batch}),
-        output_mode="update",
-        interval=interval,
-    )
+    """Append each order of a raw feed to ``clean_sales``, cleaned, and only once.
+
+    A repeat may come after any delay, so every id has to be remembered. The table itself does that;
+    a batch reads only its id column, and only where the ids lie near the batch's own.
+    """
+    name = "clean_sales"
+
+    def additions(records: DataFrame, snapshot: Snapshot) -> Changes:
+        return Changes(append={name: _unseen_sales(records, snapshot.read(name), rules)})
+
+    return runner.start(name, feed, output, {name: CLEAN_SALES}, additions, interval=interval)
 
 
 def start_star_load(
@@ -65,15 +45,19 @@ def start_star_load(
     rules: CleaningRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Extend a star from a raw feed. Orders appear in the same commit as their dimension rows."""
+    """Extend a star from a raw feed. Orders appear in the same commit as their dimension rows.
+
+    If later batches hold only higher ``source_seq`` values, the keys are those of a full refresh.
+    """
 
-    def additions(sales: DataFrame, snapshot: Snapshot) -> Changes:
-        return Changes(append=star_additions(sales, store.star(snapshot)).by_name())
+    def additions(records: DataFrame, snapshot: Snapshot) -> Changes:
+        stored = store.star(snapshot)
+        sales = materialise(_unseen_sales(records, stored.orders, rules))
+        customers, products = new_members(sales, stored)
+        orders = fact_for_extended(sales, stored, customers, products)
+        return Changes(append=Star(customers, products, orders).by_name())
 
-    sales = _new_sales(feed, rules)
-    return runner.start(
-        "star_load", sales, store, STAR_SCHEMAS, additions, output_mode="update", interval=interval
-    )
+    return runner.start("star_load", feed, store, STAR_SCHEMAS, additions, interval=interval)
 
 
 def start_csv_ingest(
@@ -101,5 +85,5 @@ def start_csv_ingest(
     return runner.start("csv_ingest", lines, output, schemas, additions, interval=interval)
 
 
-def _new_sales(feed: DataFrame, rules: CleaningRules) -> DataFrame:
-    return first_arrivals(valid_sales(feed, rules).select(*CLEAN_COLUMNS, "source_seq"))
+def _unseen_sales(records: DataFrame, stored: DataFrame, rules: CleaningRules) -> DataFrame:
+    return not_yet_stored(materialise(clean_sales(records, rules)), stored, "order_id")

@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, is_valid, parse_sales, valid_sales
 from starmart.operators.dedup import keep_last
-from starmart.operators.joins import join_on, narrowed_to
+from starmart.operators.joins import join_on
+from starmart.operators.keys import narrowed_to
 from starmart.reports import totals
 from starmart.reports.attributes import with_product
 from starmart.schemas import STAGED_ORDERS
 from starmart.sources.scratch import materialise
 from starmart.sources.table_set import Changes, Snapshot, TableSet
 from starmart.streaming import runner
-from starmart.streaming.ingest import first_arrivals
 
 _TOTALS = "orders bigint, revenue decimal(38,4)"
 _MONTHLY_REVENUE = f"month string, {_TOTALS}, cumulative_revenue decimal(38,4)"
@@ -37,8 +37,7 @@ def start_monthly_revenue(
         cumulative = F.sum("revenue").over(Window.orderBy("month"))
         return Changes(replace={name: months.withColumn("cumulative_revenue", cumulative)})
 
-    sales = valid_sales(feed, rules).select("order_id", "order_date", "revenue", "source_seq")
-    firsts = first_arrivals(sales)
+    firsts = _first_arrivals(valid_sales(feed, rules))
     schemas = {name: StructType.fromDDL(_MONTHLY_REVENUE)}
     return runner.start(
         name, firsts, output, schemas, update, output_mode="update", interval=interval
@@ -178,6 +177,27 @@ def start_feed_quality(
     )
 
 
+def _first_arrivals(sales: DataFrame) -> DataFrame:
+    """The date and revenue of each order once, from its lowest ``source_seq`` in its first batch.
+
+    ``dropDuplicates`` would pick any of a batch's copies and send all copies of a hot id to one
+    task. This aggregate instead notes the first and last batch of each id, and in update mode
+    passes an id on only while the two are the same. There is no watermark, as a repeat may come
+    after any delay; the state grows by one small row per order.
+    """
+    return (
+        sales.withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(
+            F.min_by("order_date", "source_seq").alias("order_date"),
+            F.min_by("revenue", "source_seq").alias("revenue"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("order_date", "revenue")
+    )
+
+
 def _effective_changes(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's newest version of each order, if it beats the ``old`` one among the ``known``.
 

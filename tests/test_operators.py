@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from starmart.operators.components import connected_components
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.dedup import keep_first, keep_last
-from starmart.operators.heavy_hitters import heavy_hitters
 from starmart.operators.itemsets import frequent_sets
-from starmart.operators.joins import join_on, lookup, not_yet_stored
+from starmart.operators.joins import join_on, lookup
+from starmart.operators.keys import narrowed_to, not_yet_stored
 from starmart.operators.near_duplicates import one_edit_pairs
 from starmart.operators.ordered import number_rows, scan_in_order, with_rank
 from starmart.operators.pagerank import pagerank
 from starmart.operators.percentiles import exact_percentiles
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.series import fill_gaps
+from starmart.operators.sketches import heavy_hitters
 from tests.comparison import assert_same_rows
 from tests.frames import frame
 
@@ -63,10 +64,16 @@ class TestLookup:
         tasks = Counter(team for team, _ in set(places))
         assert tasks["hot"] > 1 and tasks["a"] == 1
 
-    def test_a_small_batch_spares_the_stored_table_its_shuffle(self, spark, configure):
-        configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
-        fresh = not_yet_stored(spark.range(9_998, 10_002), spark.range(10_000), "id")
-        assert_same_rows(fresh.collect(), [(10_000,), (10_001,)])
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "1000"])
+def test_a_batch_meets_only_the_stored_keys_near_its_own(spark, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    keys = [-(2**63), 0, 9_998, 9_999, 10_000, None]
+    batch, stored = frame(spark, [(key,) for key in keys], "id long"), spark.range(10_000)
+    assert narrowed_to(stored, batch, "id").count() == 3
+    unseen = not_yet_stored(batch, stored, "id")
+    assert {row.id for row in unseen.collect()} == {-(2**63), 10_000, None}
+    assert not_yet_stored(batch.where("id = 5"), stored, "id").isEmpty()
 
 
 class TestOrdered:
@@ -123,13 +130,13 @@ class TestHeavyHitters:
     def test_dominant_values_are_found_within_the_error_bound(self, spark):
         name = F.when(F.col("id") % 2 == 0, "half").when(F.col("id") % 4 == 1, "quarter")
         rows = spark.range(40_000).select(F.coalesce(name, F.hex("id")).alias("name"))
-        top = heavy_hitters(rows, "name", limit=2, sketch_size=200).collect()
+        top = heavy_hitters(rows, "name", limit=2, tracked_values=200).collect()
         assert [(row.position, row.name) for row in top] == [(1, "half"), (2, "quarter")]
         assert [row.approx_rows for row in top] == pytest.approx([20_000, 10_000], abs=700)
 
     def test_evenly_spread_values_are_counted_exactly(self, spark):
         rows = spark.range(1_000, 5_000).select(F.col("id").cast("string").alias("name"))
-        top = heavy_hitters(rows, "name", limit=2, sketch_size=10)
+        top = heavy_hitters(rows, "name", limit=2, tracked_values=10)
         assert_same_rows(top.collect(), [(1, "1000", 1), (2, "1001", 1)], ordered=True)
 
 
