@@ -1,5 +1,6 @@
 """Split clean sales into customer and product dimensions and an order fact."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,21 +23,27 @@ class Dimension:
 
     def from_raw(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
         """This dimension alone. The columns of the other one are neither read nor shuffled."""
-        return self.new_members(first_valid_records(raw, self.attributes, rules))
+        return self.from_sales(first_valid_records(raw, self.attributes, rules))
 
-    def new_members(self, sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The members in ``sales`` that ``stored`` lacks, numbered in order of first appearance.
+    def from_sales(self, sales: DataFrame) -> DataFrame:
+        """The members in clean ``sales``, numbered from 1 in order of first appearance."""
+        return self._numbered(self._first_appearances(sales), start=1)
 
-        Keys run without gaps from the largest stored key plus 1, or from 1.
+    def keyed_members(self, sales: DataFrame, stored: DataFrame) -> DataFrame:
+        """The members in ``sales``, each under its ``stored`` key or, if it ``is_new``, the next.
+
+        The stored dimension is narrowed to these members as it is read, so a small batch does not
+        make it shuffle.
         """
-        members = sales.groupBy(*self.attributes).agg(F.min("source_seq").alias("first_seq"))
-        last_key = 0
-        if stored is not None:
-            last_key = stored.agg(F.max(self.key)).first()[0] or 0
-            known = stored.select(*self.attributes).distinct()
-            members = join_on(members, known, self.attributes, "left_anti", nulls_match=True)
-        numbered = number_rows(members, ["first_seq"], self.key, start=last_key + 1)
-        return numbered.select(self.key, *self.attributes)
+        members = self._first_appearances(sales)
+        met = lookup(stored, members, self.attributes, "left_semi", nulls_match=True)
+        matched = materialise(
+            join_on(members, self.without_repeats(met), self.attributes, "left", nulls_match=True)
+        )
+        last_key = stored.agg(F.max(self.key)).first()[0] or 0
+        new = self._numbered(matched.where(F.isnull(self.key)).drop(self.key), last_key + 1)
+        known = matched.dropna(subset=self.key).select(*new.columns)
+        return known.unionByName(new).withColumn("is_new", F.col(self.key) > last_key)
 
     def without_repeats(self, members: DataFrame) -> DataFrame:
         """One row per member: of several keys with the same attributes, the smallest."""
@@ -44,39 +51,44 @@ class Dimension:
 
     def add_key(self, sales: DataFrame, members: DataFrame) -> DataFrame:
         """Give each sale the key of its member. ``members`` must not repeat attributes."""
+        members = members.select(self.key, *self.attributes)
         return lookup(sales, members, self.attributes, nulls_match=True)
 
+    def _first_appearances(self, sales: DataFrame) -> DataFrame:
+        return sales.groupBy(*self.attributes).agg(F.min("source_seq").alias("first_seq"))
+
+    def _numbered(self, members: DataFrame, start: int) -> DataFrame:
+        numbered = number_rows(members, ["first_seq"], self.key, start)
+        return numbered.select(self.key, *self.attributes)
+
 
 CUSTOMER = Dimension("customer_id", ("customer_name", "region"))
 PRODUCT = Dimension("product_id", ("product_name", "category", "unit_price"))
+DIMENSIONS = {"customers": CUSTOMER, "products": PRODUCT}
 
 
 def normalise(sales: DataFrame) -> Star:
     """Build all three star tables from one evaluation of the clean ``sales``."""
     sales = materialise(sales)
     customers, products = in_parallel(
-        sales.sparkSession, lambda dimension: dimension.new_members(sales), (CUSTOMER, PRODUCT)
+        sales.sparkSession, lambda dimension: dimension.from_sales(sales), (CUSTOMER, PRODUCT)
     )
     return Star(customers, products, order_fact(sales, customers, products))
 
 
-def new_members(sales: DataFrame, stored: Star) -> list[DataFrame]:
-    """The customers and the products of clean ``sales`` that a stored star lacks."""
-    return in_parallel(
+def keyed_members(sales: DataFrame, stored: Star) -> dict[str, DataFrame]:
+    """The :meth:`Dimension.keyed_members` of both dimensions of a stored star, by table name."""
+    members = in_parallel(
         sales.sparkSession,
-        lambda dimension, members: dimension.new_members(sales, members),
-        (CUSTOMER, PRODUCT),
-        (stored.customers, stored.products),
+        lambda name: DIMENSIONS[name].keyed_members(sales, stored.by_name()[name]),
+        DIMENSIONS,
     )
+    return dict(zip(DIMENSIONS, members))
 
 
-def fact_for_extended(
-    sales: DataFrame, stored: Star, new_customers: DataFrame, new_products: DataFrame
-) -> DataFrame:
-    """The :func:`order_fact` of ``sales`` under the stored keys and the :func:`new_members`."""
-    customers = CUSTOMER.without_repeats(stored.customers).unionByName(new_customers)
-    products = PRODUCT.without_repeats(stored.products).unionByName(new_products)
-    return order_fact(sales, customers, products)
+def new_members(members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Of :func:`keyed_members`, the rows to append to each dimension."""
+    return {name: rows.where("is_new").drop("is_new") for name, rows in members.items()}
 
 
 def order_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

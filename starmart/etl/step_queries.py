@@ -80,4 +80,4 @@ def _text_and_value(spark: SparkSession, folder: str, column: str) -> DataFrame:
 def _attributes_and_key(spark: SparkSession, folder: str, dimension: star.Dimension) -> DataFrame:
     raw = Tables(spark, folder).raw_sales
     sales = materialise(cleaning.first_valid_records(raw, dimension.attributes))
-    return dimension.add_key(sales, dimension.new_members(sales))
+    return dimension.add_key(sales, dimension.from_sales(sales))

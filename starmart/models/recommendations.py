@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows, scan_in_order
+from starmart.operators.sizing import shuffle_tasks
 from starmart.products.catalogue import Catalogue
 from starmart.sources.scratch import materialise
 
 _PRIOR_PURCHASES = 2.0
+_PLACES_PER_RUN = 10_000
 
 
 def product_recommendations(
@@ -69,16 +71,17 @@ def _shortlists(tastes: DataFrame, items: DataFrame, limit: int) -> DataFrame:
     has never bought from. So each list of best sellers is needed only as far as ``limit`` plus the
     number of its items that the customer owns.
     """
-
-    def places(owned: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(owned) + limit))
-
-    liked = tastes.withColumn("place", places("in_category"))
-    general = (
-        tastes.select("customer_id", "in_all")
-        .distinct()
-        .select("*", F.lit(0).alias("in_category"), places("in_all").alias("overall_place"))
-    )
+    liked = _each_place(tastes, F.col("in_category") + limit, "place")
+    customers = tastes.select("customer_id", "in_all", F.lit(0).alias("in_category")).distinct()
+    general = _each_place(customers, F.col("in_all") + limit, "overall_place")
     return lookup(liked, items, ["category", "place"], nulls_match=True).unionByName(
         lookup(general, items, ["overall_place"])
     )
+
+
+def _each_place(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Each row once for every place from 1 to ``last``; a long run is shared among tasks."""
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_RUN)))
+    runs = rows.withColumn(name, starts).repartition(shuffle_tasks(rows), "customer_id", name)
+    end = F.least(F.col(name) + _PLACES_PER_RUN - 1, last)
+    return runs.withColumn(name, F.explode(F.sequence(name, end)))

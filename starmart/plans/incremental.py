@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
-from starmart.etl.star import fact_for_extended, new_members
+from starmart.etl.star import keyed_members, new_members, order_fact
 from starmart.functions.money import sum_or_zero
 from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import join_on, union_all
 from starmart.operators.keys import narrowed_to, not_yet_stored
 from starmart.reports import totals
-from starmart.schemas import ORDERS, STAGED_ORDERS, Star, conform
+from starmart.schemas import ORDERS, STAGED_ORDERS, conform
 from starmart.sources.files import path_of_uri
 from starmart.sources.scratch import materialise, scratch_scope
 from starmart.sources.store import StarStore
@@ -51,9 +51,8 @@ def merge_dimensions(
     """Add the customers and products first seen in ``raw``. No stored key changes."""
     base = store.snapshot()
     with scratch_scope(store.spark):
-        customers, products = new_members(materialise(clean_sales(raw, rules)), store.star(base))
-        changes = Changes(append={"customers": customers, "products": products})
-        return Revision(base, store.save(changes, base))
+        members = keyed_members(materialise(clean_sales(raw, rules)), store.star(base))
+        return Revision(base, store.save(Changes(append=new_members(members)), base))
 
 
 def incremental_load(
@@ -64,10 +63,10 @@ def incremental_load(
     stored = store.star(base)
     with scratch_scope(store.spark):
         sales = materialise(clean_sales(raw, rules))
-        customers, products = new_members(sales, stored)
-        unseen = not_yet_stored(sales, stored.orders, "order_id")
-        added = Star(customers, products, fact_for_extended(unseen, stored, customers, products))
-        return Revision(base, store.save(Changes(append=added.by_name()), base))
+        members = keyed_members(sales, stored)
+        orders = order_fact(not_yet_stored(sales, stored.orders, "order_id"), **members)
+        changes = Changes(append={**new_members(members), "orders": orders})
+        return Revision(base, store.save(changes, base))
 
 
 def append_new_orders(staged: DataFrame, store: StarStore) -> Revision:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.etl.star import CUSTOMER, PRODUCT, Dimension
+from starmart.etl.star import DIMENSIONS, Dimension
 from starmart.functions.money import sum_or_zero
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.keys import key_verdicts
@@ -64,7 +64,7 @@ def dimension_problems(star: Star) -> DataFrame:
             )
         )
 
-    return problems("customers", CUSTOMER).unionByName(problems("products", PRODUCT))
+    return union_all(problems(name, dimension) for name, dimension in DIMENSIONS.items())
 
 
 def revenue_mismatches(orders: DataFrame, products: DataFrame) -> DataFrame:

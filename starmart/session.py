@@ -1,7 +1,8 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,19 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the session has not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def in_parallel[T](spark: SparkSession, job: Callable[..., T], *arguments: Iterable) -> list[T]:
     """Like ``map``, but submit every call at once so that one job's tail does not idle the cluster.
 

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, valid_sales
-from starmart.etl.star import fact_for_extended, new_members
+from starmart.etl.star import keyed_members, new_members, order_fact
 from starmart.operators.keys import not_yet_stored
 from starmart.quality.raw_feed import invalid_reason
-from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS, Star
+from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS
 from starmart.sources import csv_exports
 from starmart.sources.scratch import materialise
 from starmart.sources.store import StarStore
@@ -53,9 +53,8 @@ def start_star_load(
     def additions(records: DataFrame, snapshot: Snapshot) -> Changes:
         stored = store.star(snapshot)
         sales = materialise(_unseen_sales(records, stored.orders, rules))
-        customers, products = new_members(sales, stored)
-        orders = fact_for_extended(sales, stored, customers, products)
-        return Changes(append=Star(customers, products, orders).by_name())
+        members = keyed_members(sales, stored)
+        return Changes(append={**new_members(members), "orders": order_fact(sales, **members)})
 
     return runner.start("star_load", feed, store, STAR_SCHEMAS, additions, interval=interval)
 

@@ -1,13 +1,13 @@
 """What all continuous jobs share: the file source, and a sink that applies each batch once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.reports.totals import sums
+from starmart.session import default_settings
 from starmart.sources.scratch import materialise, scratch_scope
 from starmart.sources.table_set import Changes, Snapshot, Table, TableSet
 
@@ -66,7 +66,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-    with _defaults(spark, _STATE_STORE_DEFAULTS):
+    # The query takes its own copy of the settings when it starts.
+    with default_settings(spark, _STATE_STORE_DEFAULTS):
         return writer.start(checkpointLocation=f"{output.folder}/_checkpoints/{name}")
 
 
@@ -75,16 +76,3 @@ def accumulate(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) ->
     measures = [name for name in additions.columns if name not in keys]
     rows = stored.select(*additions.columns).unionByName(additions)
     return rows.groupBy(*keys).agg(*sums(*measures))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query takes its own copy of them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
