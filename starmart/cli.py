@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules
@@ -26,8 +27,15 @@ from starmart.streaming import ingest, runner
 
 JDBC_URL_VARIABLE = "STARMART_JDBC_URL"
 
-_REFUSALS = (ConcurrentWriteError, ExportsRefusedError, LoadRefusedError, MissingTableError)
-_ROWS_SHOWN = 50
+# Faults of the input rather than of the program: a message serves better than a traceback.
+_REFUSALS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    ExportsRefusedError,
+    LoadRefusedError,
+    MissingTableError,
+)
+_SHOWN = {"n": 50, "truncate": 60}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -65,7 +73,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     files = csv_exports.list_files(spark, options.exports)
     lines = csv_exports.read_lines(spark, options.exports)
     refused = materialise(validate_files(files, lines, _rules(options)).where("NOT accepted"))
-    refused.orderBy("file_name").show(_ROWS_SHOWN, truncate=False)
+    refused.orderBy("file_name").show(**_SHOWN)
     return 0 if refused.isEmpty() else 1
 
 
@@ -80,7 +88,7 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet batch of staged orders into a store, and show the months that it changes."""
     staged = spark.read.parquet(options.batch)
     months = incremental.restate_months(staged, StarStore(spark, options.store))
-    months.where("changed").orderBy("month").show(_ROWS_SHOWN)
+    months.where("changed").orderBy("month").show(**_SHOWN)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,7 +125,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     reports = publish.publish_reports(spark, options.store, options.output, options.limit)
     for name, report in reports.items():
         print(name)
-        report.show(_ROWS_SHOWN)
+        report.show(**_SHOWN)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +148,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(_ROWS_SHOWN)
+        result.show(**_SHOWN)
 
 
 def _rules(options: argparse.Namespace) -> CleaningRules:

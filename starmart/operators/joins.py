@@ -1,5 +1,6 @@
 """Many-to-one joins that no hot key can stall."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sizing import fits_broadcast, shuffle_tasks
 
-# A key with this many rows is spread over several tasks. At most MAX_HOT_KEYS are, so any other
-# key holds less than a thousandth of the rows.
-HOT_KEY_ROWS = 200_000
+# A key is hot if it would fill a quarter of an average task, and has enough rows to matter. Only
+# the hottest are salted; any other then holds less than a thousandth of all rows.
+MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
+_PIECES_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -22,7 +24,7 @@ def lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``rows``, in which keys repeat freely, to a ``table`` with few rows per key.
 
@@ -35,11 +37,13 @@ def lookup(
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match=nulls_match)
-    hot = [] if fits_broadcast(rows) else _hot_key_hashes(rows, keys, hot_key_rows)
+    hot = {} if fits_broadcast(rows) else _salts_by_key_hash(rows, keys, min_hot_rows)
     if not hot:
         return join_on(rows, table, keys, how, nulls_match=nulls_match)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(rows)).otherwise(1)
+    key_hash = F.xxhash64(*keys)
+    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(*hot), salts_of[key_hash]).otherwise(1)
     # The task number spreads even identical rows, and a retried task salts them the same way.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -68,9 +72,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(MAX_HOT_KEYS)]
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str], min_hot_rows: int) -> dict[int, int]:
+    """Into how many pieces each hot key should be cut, hottest first."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_hot_rows)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    frequent = sample.rollup("key_hash").count().where(F.col("count") >= min_hot_rows * fraction)
+    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    piece = counts.pop(None, 0) / (_PIECES_PER_TASK * shuffle_tasks(rows))
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}

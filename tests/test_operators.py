@@ -54,12 +54,12 @@ class TestLookup:
     @pytest.mark.parametrize("nulls_match", [False, True])
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_salting_changes_no_result(self, skewed, teams, how, nulls_match):
-        salted = lookup(skewed, teams, ["team"], how, nulls_match=nulls_match, hot_key_rows=20)
+        salted = lookup(skewed, teams, ["team"], how, nulls_match=nulls_match, min_hot_rows=20)
         plain = join_on(skewed, teams, ["team"], how, nulls_match=nulls_match)
         assert_same_rows(salted.collect(), plain.collect())
 
     def test_a_hot_key_is_shared_among_tasks(self, skewed, teams):
-        joined = lookup(skewed, teams, ["team"], hot_key_rows=100)
+        joined = lookup(skewed, teams, ["team"], min_hot_rows=100)
         places = joined.select("team", F.spark_partition_id()).collect()
         tasks = Counter(team for team, _ in set(places))
         assert tasks["hot"] > 1 and tasks["a"] == 1
