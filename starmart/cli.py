@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules
 from starmart.named_queries import named_queries
 from starmart.plans import incremental, publish, refresh
-from starmart.quality.exports import ExportsRefusedError, validate_files
+from starmart.quality.exports import ExportsRefusedError, infer_schema, validate_files
 from starmart.reports.headline import DEFAULT_LIMIT
 from starmart.schemas import PRIMARY_KEYS, RAW_SALES
 from starmart.session import build_session
@@ -77,6 +77,12 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if refused.isEmpty() else 1
 
 
+def _infer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the column types and date format of each CSV export, inferred from its values."""
+    columns = infer_schema(csv_exports.read_lines(spark, options.exports))
+    columns.orderBy("file_name", "position").show(**_SHOWN)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the unseen orders of CSV exports to a store."""
     rules = _rules(options)
@@ -183,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_validate, "exports", cleans=True)
+    command(_infer, "exports")
     command(_preview, "exports", cleans=True)
     command(_refresh, "exports", "store", cleans=True).add_argument(
         "--strict", action="store_true", help="refuse the load if any file fails validation"

@@ -66,19 +66,30 @@ def _listed_pairs(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
 
 
 def _tiled_pairs(words: DataFrame) -> DataFrame:
-    tile = F.call_function("div", F.col("item"), F.lit(_TILE_ITEMS))
-    tiles = words.groupBy("word", tile).agg(F.collect_list(F.struct("item", "bits")))
-    left, right = (tiles.toDF("word", f"tile_{side}", f"items_{side}") for side in ("a", "b"))
-    plan = left.drop("items_a").join(right.drop("items_b"), "word").where("tile_a <= tile_b")
+    """Deal each word's items into tiles, and set each tile against itself and the earlier ones."""
+    widths = words.groupBy("word").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias("tiles"))
+    # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
+    tasks = shuffle_tasks(words)
+    tiles = (
+        lookup(words, widths, ["word"])
+        .withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
+        .repartition(tasks, "word", "tile")
+        .groupBy("word", "tile")
+        .agg(F.collect_list(F.struct("item", "bits")).alias("items"))
+    )
+    visitors = (
+        tiles.toDF("word", "home", "visiting_items")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), "home")))
+        .repartition(tasks, "word", "tile")
+    )
+    is_new_pair = (F.col("tile") != F.col("home")) | (F.col("a") < F.col("b"))
     return (
-        plan.join(left, ["word", "tile_a"])
-        .join(right, ["word", "tile_b"])
-        # The work lies in what a row expands to, so adaptive execution must not merge these tasks.
-        .repartition(shuffle_tasks(words), "tile_a", "tile_b", "word")
-        .select(F.inline("items_a").alias("a", "bits_a"), "items_b")
-        .select("a", "bits_a", F.inline("items_b").alias("b", "bits_b"))
-        .select("a", "b", _shared("bits_a", "bits_b").alias("baskets"))
-        .where((F.col("a") < F.col("b")) & (F.col("baskets") > 0))
+        visitors.join(tiles.hint("shuffle_hash"), ["word", "tile"])
+        .select("*", F.inline("items").alias("a", "bits_a"))
+        .select("*", F.inline("visiting_items").alias("b", "bits_b"))
+        .withColumn("baskets", _shared("bits_a", "bits_b"))
+        .where((F.col("baskets") > 0) & is_new_pair)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "baskets")
     )
 
 

@@ -24,12 +24,11 @@ def product_pairs(orders: DataFrame, products: DataFrame, min_baskets: int = 3)
     catalogue = Catalogue(products)
     contents = _distinct_purchases(orders, catalogue, *_BASKET)
     basket_count = contents.select(*_BASKET).distinct().count()
-    items = materialise(
-        catalogue.with_name(contents.groupBy("item").count()).select(
-            "item", F.struct("product_name", "count").alias("product")
-        )
-    )
-    pairs = frequent_pairs(contents, _BASKET, min_baskets)
+    counts = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    product = F.struct("product_name", "count").alias("product")
+    items = materialise(catalogue.with_name(counts).select("item", product))
+    common = materialise(lookup(contents, items.select("item"), ["item"], "left_semi"))
+    pairs = frequent_pairs(common, _BASKET, min_baskets)
     for side in ("a", "b"):
         pairs = lookup(pairs, items.toDF(side, f"item_{side}"), [side])
     first, second = F.least("item_a", "item_b"), F.greatest("item_a", "item_b")

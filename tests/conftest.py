@@ -47,9 +47,10 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the paths of large ones: no broadcasts, and no merging of tasks."""
+    """Treat small inputs like large ones: many splits, no broadcasts, no merged tasks."""
     configure(
         {
+            "spark.sql.files.maxPartitionBytes": "4k",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

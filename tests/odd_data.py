@@ -93,5 +93,6 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every table to ``folder``; those that ``rows`` lacks are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+        table = arrow_table(rows.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=200)
     return str(folder)

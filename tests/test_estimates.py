@@ -19,9 +19,16 @@ SALES = "fact_orders JOIN dim_products USING (product_id)"
 
 @pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
 def folder(request) -> str:
+    if request.param == "odd_tables":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def many_partial_sketches(monkeypatch):
+    monkeypatch.setattr("starmart.operators.sketches._TASKS_PER_MERGE", 2)
+
+
 def exact(folder, sql):
     return run_sql(folder, sql)[1]
 

@@ -151,7 +151,8 @@ class TestRecommendations:
         assert len(rows) == len(offered) == len(popular)
         assert len(offered & later) >= 1.3 * len(popular & later)
 
-    def test_the_shortlists_miss_nothing(self, spark, odd_tables):
+    def test_the_shortlists_miss_nothing(self, spark, odd_tables, monkeypatch):
+        monkeypatch.setattr("starmart.models.recommendations._PLACES_PER_RUN", 3)
         _, products, orders = Tables(spark, odd_tables).star
         owned, _ = self.purchases(odd_tables)
         catalogue = set().union(*owned.values())

@@ -214,6 +214,13 @@ class TestBaskets:
         assert expected
         assert_same_rows(pairs.collect(), expected)
 
+    def test_pairs_across_several_tiles(self, spark):
+        baskets = [range(900), range(0, 800, 2), range(0, 800, 3), range(0, 800, 7)]
+        counts = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
+        expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
+        pairs = frequent_pairs(self.contents(spark, baskets), ["basket"], min_baskets=3)
+        assert_same_rows(pairs.collect(), expected)
+
     def test_sets_of_every_size(self, spark):
         rng = random.Random(7)
         baskets = [sorted(rng.sample(range(9), rng.randint(1, 7))) for _ in range(60)]

@@ -5,7 +5,10 @@ from importlib.util import find_spec
 
 import pytest
 
+from starmart.customers.duckdb_sql import SIMILAR_CUSTOMER_NAMES
+from starmart.customers.identity import similar_names
 from starmart.named_queries import named_queries
+from starmart.sources.tables import Tables
 from tests.comparison import assert_matches_sql
 
 ORDERED = {
@@ -42,3 +45,8 @@ def test_on_odd_rows(spark, odd_tables, query, sql):
 @each_query
 def test_on_empty_tables(spark, empty_tables, query, sql):
     assert_matches_sql(query(spark, empty_tables), empty_tables, sql)
+
+
+def test_copies_of_a_name_pair_up_across_tiles(spark, odd_tables):
+    pairs = similar_names(Tables(spark, odd_tables).customers, rows_per_tile=1)
+    assert_matches_sql(pairs, odd_tables, SIMILAR_CUSTOMER_NAMES)

@@ -2,12 +2,13 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from starmart.plans import incremental, refresh
 from starmart.schemas import ORDERS, STAGED_ORDERS, STAR_SCHEMAS
-from starmart.sources.scratch import materialise, scratch_scope
+from starmart.sources.scratch import materialise, scratch_scope, shared_folder
 from starmart.sources.store import LoadRefusedError, StarStore
 from starmart.sources.table_set import Changes, ConcurrentWriteError
 from starmart.sources.tables import Tables
@@ -125,6 +126,11 @@ class TestCommits:
         assert passing.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert not passing.exists() and lasting.count() == 3
 
+    def test_a_cluster_never_falls_back_to_a_local_folder(self):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
 
 class TestIncrementalChanges:
     MOVED = (1, None, 1, 5, 50, "2024-03-01")

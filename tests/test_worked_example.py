@@ -177,3 +177,17 @@ def test_the_command_line(spark, exports, tmp_path, capsys):
     assert main(["export", store, str(tmp_path / "flat")]) == 0
     june = spark.read.parquet(f"{capsys.readouterr().out.strip()}/month=2024-06")
     assert plain_rows(june) == [(9, "2024-06-01", "Dee", "East", "Pen", "Office", 10, 3, 30)]
+
+
+def test_commands_on_parquet_input(spark, odd_tables, tmp_path, capsys):
+    store, feed, result = (str(tmp_path / name) for name in ("store", "feed", "result"))
+    spark.read.parquet(f"{odd_tables}/raw_sales.parquet").write.parquet(feed)
+    assert main(["follow", feed, store]) == 0
+    assert main(["upsert", f"{odd_tables}/staged_orders.parquet", store]) == 0
+    orders = StarStore(spark, store).order_rows()
+    assert main(["compact", store]) == 0 and StarStore(spark, store).order_rows() == orders
+    assert main(["unused", store]) == 0 and f"{store}/orders/" in capsys.readouterr().out
+
+    arguments = ["query", "overview_metrics", odd_tables, "--output", result]
+    assert main(arguments) == 0 and spark.read.parquet(result).first().total_orders == 700
+    assert main(arguments) == 1 and "PATH_ALREADY_EXISTS" in capsys.readouterr().err
