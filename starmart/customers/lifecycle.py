@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
 from starmart.functions.money import sum_or_zero
+from starmart.functions.nulls import not_null
 from starmart.operators.ordered import scan_in_order
 from starmart.operators.series import fill_gaps
 from starmart.schemas import MONEY_TOTAL
@@ -12,7 +13,7 @@ from starmart.schemas import MONEY_TOTAL
 
 def order_history(orders: DataFrame) -> DataFrame:
     """Each order's number in its customer's history, the days since the last, and spend so far."""
-    dated = orders.dropna(subset=["customer_id", "order_date"])
+    dated = orders.where(not_null("customer_id", "order_date"))
     history = scan_in_order(
         dated.select("order_id", "customer_id", "order_date", "revenue"),
         ["order_date", "order_id"],
@@ -79,7 +80,7 @@ def growth_accounting(orders: DataFrame) -> DataFrame:
 def _active_months(orders: DataFrame) -> DataFrame:
     """One row per customer and month, so even the busiest customer makes a small window."""
     return (
-        orders.dropna(subset=["customer_id", "order_date"])
+        orders.where(not_null("customer_id", "order_date"))
         .groupBy("customer_id", month_index("order_date").alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
     )

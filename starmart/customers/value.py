@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import as_doubles
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import scan_in_order, value_ranks, with_rank
 from starmart.reports import totals
@@ -34,7 +35,7 @@ def rank_all_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def pareto(orders: DataFrame) -> DataFrame:
     """The customers with a spend above 0, highest first, with cumulative share and ABC class."""
     spend = materialise(
-        totals.by_customer(orders.dropna(subset="customer_id"))
+        totals.by_customer(orders.where(not_null("customer_id")))
         .select("customer_id", F.col("revenue").alias("total_spend"))
         .where(F.col("total_spend") > 0)
     )
@@ -62,7 +63,7 @@ def pareto(orders: DataFrame) -> DataFrame:
 def rfm_measures(orders: DataFrame) -> DataFrame:
     """Per customer: days from their last order to the last of anyone, orders, and exact spend."""
     history = materialise(
-        orders.dropna(subset=["customer_id", "order_date", "revenue"])
+        orders.where(not_null("customer_id", "order_date", "revenue"))
         .groupBy("customer_id")
         .agg(F.unix_date(F.max("order_date")).alias("last_day"), *totals.orders_and_revenue())
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import ISO_DATE, try_date
+from starmart.functions.nulls import not_null
 from starmart.functions.numbers import try_decimal, try_truncated_number, try_whole_number
 from starmart.functions.text import MISSING_TOKENS, null_if_missing, standard_spelling
 from starmart.operators.dedup import keep_first
@@ -94,7 +95,7 @@ def first_valid_records(
         .withColumn("source_seq", F.when(is_valid(), F.col("source_seq")))
         .select(*dict.fromkeys(("order_id", *columns, "source_seq")))
     )
-    return keep_first(records, "order_id", "source_seq").dropna(subset="source_seq")
+    return keep_first(records, "order_id", "source_seq").where(not_null("source_seq"))
 
 
 def valid_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -114,8 +115,7 @@ def present_texts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 def is_valid() -> Column:
     """Whether a parsed record has the id, price and date without which it is not an order."""
-    order_id, unit_price, order_date = map(F.isnotnull, REQUIRED_COLUMNS)
-    return order_id & unit_price & order_date
+    return not_null(*REQUIRED_COLUMNS)
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, parse_sales
 from starmart.functions.dates import KNOWN_DATE_FORMATS, month_of, try_date
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import spread
 from starmart.sources.scratch import materialise
@@ -33,7 +34,7 @@ def fill_prices_as_of(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     one per product and day, so the as-of search runs over days, however much a product sells.
     """
     price, sequence = F.col("unit_price"), F.col("source_seq")
-    is_considered = F.isnotnull("order_id") & F.isnotnull("order_date")
+    is_considered = not_null("order_id", "order_date")
     donor_seq = F.when(is_considered & (price > 0), sequence)
     unpriced = F.when(is_considered & price.isNull(), F.struct(sequence, "order_id"))
     # One pass yields both the unpriced records and, in the null group, each day's last donor.
@@ -49,5 +50,5 @@ def fill_prices_as_of(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
         .agg(F.max_by(donor, "donor_seq").alias("donor"))
         .withColumn("donor", F.last("donor", ignorenulls=True).over(so_far))
     )
-    records = days.dropna(subset="unpriced").select(*_PRODUCT_DAY, "unpriced")
+    records = days.where(not_null("unpriced")).select(*_PRODUCT_DAY, "unpriced")
     return lookup(records, donors, _PRODUCT_DAY, "left").select("unpriced.*", "donor.*")

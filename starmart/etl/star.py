@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, first_valid_records
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows
 from starmart.schemas import ORDERS, Star
@@ -42,7 +43,7 @@ class Dimension:
         )
         last_key = stored.agg(F.max(self.key)).first()[0] or 0
         new = self._numbered(matched.where(F.isnull(self.key)).drop(self.key), last_key + 1)
-        known = matched.dropna(subset=self.key).select(*new.columns)
+        known = matched.where(not_null(self.key)).select(*new.columns)
         return known.unionByName(new).withColumn("is_new", F.col(self.key) > last_key)
 
     def without_repeats(self, members: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, present_texts
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialise
 
@@ -26,7 +27,7 @@ def predict_categories(
     """
     names = materialise(
         present_texts(raw, rules)
-        .dropna(subset="product_name")
+        .where(not_null("product_name"))
         .groupBy("product_name", F.col("category").alias("known_category"))
         .count()
         .groupBy("product_name")

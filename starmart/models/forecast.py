@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import sum_or_zero
+from starmart.functions.nulls import not_null
 from starmart.reports.attributes import with_product
 from starmart.sources.scratch import materialise
 
@@ -31,7 +32,7 @@ def revenue_forecast(
     end = start + timedelta(days - 1)
     daily = materialise(
         with_product(orders.where(day.between(history_start, end)), products, "category")
-        .dropna(subset=["category", "revenue"])
+        .where(not_null("category", "revenue"))
         .groupBy("category", day)
         .agg(F.sum("revenue").alias("revenue"))
     )

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows, scan_in_order
 from starmart.operators.sizing import shuffle_tasks
@@ -25,7 +26,7 @@ def product_recommendations(
 ) -> DataFrame:
     """The ``limit`` best products that each customer has not bought, from the orders ``before``."""
     catalogue = Catalogue(products)
-    earlier = orders.where(F.col("order_date") < before).dropna(subset="customer_id")
+    earlier = orders.where(F.col("order_date") < before).where(not_null("customer_id"))
     purchases = catalogue.with_item(earlier, "category")
     owned = materialise(purchases.select("customer_id", "item").distinct())
     items = _ranked_items(purchases, owned)

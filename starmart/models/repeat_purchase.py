@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.sources.scratch import materialise
 
 _LOOK_BACK_DAYS = (30, 90, 180, 365)
@@ -18,7 +19,8 @@ def repeat_purchase_scores(orders: DataFrame, start: date, days: int) -> DataFra
     A logistic regression learns the same question one period earlier, where the answer is known by
     ``start``. ``ordered_again`` is what then happened, and plays no part in the model.
     """
-    order_days = materialise(orders.select("customer_id", "order_date").dropna().distinct())
+    dated = orders.where(not_null("customer_id", "order_date"))
+    order_days = materialise(dated.select("customer_id", "order_date").distinct())
     training = materialise(_customers_as_of(order_days, start - timedelta(days), days))
     current = _customers_as_of(order_days, start, days)
     examples, repeaters = training.agg(F.count("*"), F.count_if("ordered_again")).first()

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import join_on
 from starmart.operators.sizing import fits_broadcast
 
@@ -40,7 +41,7 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(stored):
         return stored
-    wanted = batch.select(key).dropna()
+    wanted = batch.select(key).where(not_null(key))
     nearby = stored.where(_in_ranges_of(wanted, key))
     if fits_broadcast(wanted):
         return join_on(nearby, F.broadcast(wanted), [key], "left_semi")

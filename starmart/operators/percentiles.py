@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import scan_in_order
 from starmart.sources.scratch import materialise
@@ -19,7 +20,7 @@ def exact_percentiles(
     linearly between its two neighbours.
     """
     counts = materialise(
-        rows.dropna(subset=value).groupBy(*group, value).agg(F.count("*").alias("ties"))
+        rows.where(not_null(value)).groupBy(*group, value).agg(F.count("*").alias("ties"))
     )
     sizes = counts.groupBy(*group).agg(F.sum("ties").alias("values"))
     runs = scan_in_order(counts, [value], group=group, totals={"end": F.col("ties")})

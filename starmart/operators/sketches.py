@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.sources.scratch import materialise
 
 # A count is off by at most 3.5 / TRACKED_VALUES of all rows, which is less than a thousandth.
@@ -30,7 +31,7 @@ def heavy_hitters(
     The sketch names only values that stand out from its error. Where too few do, the values are
     counted exactly instead.
     """
-    values, size = rows.select(column).dropna(), F.lit(tracked_values)
+    values, size = rows.select(column).where(not_null(column)), F.lit(tracked_values)
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), size).alias("sketch")
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     top = F.call_function("approx_top_k_estimate", merged, F.lit(limit))

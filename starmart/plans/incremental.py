@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
 from starmart.etl.star import keyed_members, new_members, order_fact
 from starmart.functions.money import sum_or_zero
+from starmart.functions.nulls import not_null
 from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import join_on, union_all
 from starmart.operators.keys import narrowed_to, not_yet_stored
@@ -72,7 +73,7 @@ def incremental_load(
 def append_new_orders(staged: DataFrame, store: StarStore) -> Revision:
     """Append the first staged version of each order that has an id and is not stored yet."""
     base = store.snapshot()
-    firsts = keep_first(staged.dropna(subset="order_id"), "order_id", "stage_seq")
+    firsts = keep_first(staged.where(not_null("order_id")), "order_id", "stage_seq")
     added = not_yet_stored(firsts, base.read("orders"), "order_id")
     return Revision(base, store.save(Changes(append={"orders": added}), base))
 
@@ -89,7 +90,7 @@ def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
     with scratch_scope(store.spark):
         compared = materialise(_compare_with_stored(staged, base.tables["orders"]))
         changed = compared.where(F.col("action") != "unchanged")
-        uris = changed.select("file_uri").dropna().distinct().collect()
+        uris = changed.select("file_uri").where(not_null("file_uri")).distinct().collect()
         touched = Table(ORDERS, tuple(path_of_uri(row.file_uri) for row in uris))
         survivors = join_on(touched.read(store.spark), changed, ["order_id"], "left_anti")
         frames = {
@@ -137,7 +138,7 @@ def restate_months(staged: DataFrame, store: StarStore) -> DataFrame:
 
 def _compare_with_stored(staged: DataFrame, orders: Table) -> DataFrame:
     """The newest version of each staged order, with the ``stored`` values and their file."""
-    newest = keep_last(staged.dropna(subset="order_id"), "order_id", "stage_seq")
+    newest = keep_last(staged.where(not_null("order_id")), "order_id", "stage_seq")
     file_uri = F.col("_metadata.file_path") if orders.paths else F.lit(None).cast("string")
     stored = orders.read(staged.sparkSession).select(
         "order_id", F.struct(*_ORDER_VALUES).alias("stored"), file_uri.alias("file_uri")

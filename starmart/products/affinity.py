@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.itemsets import frequent_sets
 from starmart.operators.joins import lookup
@@ -70,7 +71,8 @@ def frequent_product_sets(
 def journey_rank(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's PageRank in the graph of what customers order next."""
     catalogue = Catalogue(products)
-    purchases = catalogue.with_item(orders).select(*_BASKET, "order_id", "item").dropna()
+    dated = orders.where(not_null(*_BASKET))
+    purchases = catalogue.with_item(dated).select(*_BASKET, "order_id", "item")
     journeys = scan_in_order(
         purchases, ["order_date", "order_id"], group=["customer_id"], previous={"source": "item"}
     )
@@ -82,5 +84,5 @@ def journey_rank(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _distinct_purchases(orders: DataFrame, catalogue: Catalogue, *buyer: str) -> DataFrame:
-    bought = catalogue.with_item(orders.where(F.col("quantity") > 0))
-    return materialise(bought.select(*buyer, "item").dropna().distinct())
+    bought = catalogue.with_item(orders.where((F.col("quantity") > 0) & not_null(*buyer)))
+    return materialise(bought.select(*buyer, "item").distinct())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
+from starmart.functions.nulls import not_null
 from starmart.reports.attributes import with_product
 
 _PRODUCT = ("product_name", "category")
@@ -18,7 +19,7 @@ def price_history(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     days = (
         with_product(orders, products, *_PRODUCT, "unit_price")
-        .dropna(subset=["order_date", "product_name", "unit_price"])
+        .where(not_null("order_date", "product_name", "unit_price"))
         .groupBy(*_PRODUCT, F.col("order_date").alias("valid_from"))
         .agg(F.max_by("unit_price", "order_id").alias("unit_price"))
     )
@@ -89,7 +90,7 @@ def _dated_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The orders of named products other than returns, with their ``month`` and ``units``."""
     return (
         with_product(orders.where(F.col("quantity") > 0), products, *_PRODUCT, "unit_price")
-        .dropna(subset=["order_date", "product_name"])
+        .where(not_null("order_date", "product_name"))
         .withColumn("month", month_index("order_date"))
         .withColumn("units", F.col("quantity").cast("double"))
     )

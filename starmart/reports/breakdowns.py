@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
 from starmart.functions.money import as_doubles
+from starmart.functions.nulls import not_null
 from starmart.operators.percentiles import exact_percentiles
 from starmart.reports.attributes import with_product, with_region
 from starmart.reports.totals import orders_and_revenue, sums
@@ -55,7 +56,7 @@ def sales_cube(star: Star) -> DataFrame:
 
 def top_products_by_region_month(star: Star, places: int = 3) -> DataFrame:
     """The products in the first ``places`` by revenue in each region and month, ties included."""
-    sold = star.orders.dropna(subset=["order_date", "revenue"])
+    sold = star.orders.where(not_null("order_date", "revenue"))
     sales = (
         with_product(with_region(sold, star.customers), star.products, "product_name", "category")
         .groupBy("region", month_index("order_date").alias("month"), "product_name", "category")

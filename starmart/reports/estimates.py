@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import number_rows, scan_in_order
 from starmart.operators.sampling import stratified_sample
@@ -21,7 +22,7 @@ ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def customer_sketches(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and month, the number of orders and a mergeable sketch of the customers."""
-    sales = with_product(orders.dropna(subset=["customer_id", "order_date"]), products, "category")
+    sales = with_product(orders.where(not_null("customer_id", "order_date")), products, "category")
     months = sales.withColumn("month", month_index("order_date"))
     sketches = _sketch_customers(months, "category", "month")
     return sketches.withColumn("month", month_label(F.col("month")))
@@ -51,7 +52,7 @@ def category_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Customers are never paired up: each category is one sketch, merged with those that follow it.
     """
-    bought = with_product(orders, products, "category").dropna(subset=["customer_id", "category"])
+    bought = with_product(orders, products, "category").where(not_null("customer_id", "category"))
     sketches = _sketch_customers(bought, "category").drop("orders")
     numbered = number_rows(sketches, ["category"], "place")
     earlier = numbered.toDF("category_a", "sketch_a", "place_a")
@@ -73,7 +74,8 @@ def category_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median and upper quantiles of order value, for each month and for ``all``."""
-    values = orders.select(month_index("order_date").alias("month"), "revenue").dropna()
+    valued = orders.where(not_null("order_date", "revenue"))
+    values = valued.withColumn("month", month_index("order_date"))
     sketch = F.kll_sketch_agg_double(F.col("revenue").cast("double"), QUANTILE_SKETCH_WIDTH)
     periods = (
         partial_sketches(values, ["month"], sketch.alias("sketch"))

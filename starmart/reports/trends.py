@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index, month_label
 from starmart.functions.money import as_doubles, growth_pct, sum_or_zero
+from starmart.functions.nulls import not_null
 from starmart.operators.series import fill_gaps
 from starmart.reports.attributes import with_product, with_region
 
@@ -16,7 +17,7 @@ _ACTIVE_DAYS = 28
 def region_monthly_growth(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per region and month with orders: revenue, its running total and its growth."""
     months = (
-        with_region(orders.dropna(subset="order_date"), customers)
+        with_region(orders.where(not_null("order_date")), customers)
         .groupBy("region", month_index("order_date").alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -37,7 +38,7 @@ def category_quarter_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
         for name, number in _QUARTERS.items()
     )
     years = (
-        with_product(orders.dropna(subset="order_date"), products, "category")
+        with_product(orders.where(not_null("order_date")), products, "category")
         .groupBy(
             "category",
             F.year("order_date").cast("long").alias("order_year"),
@@ -57,7 +58,7 @@ def category_quarter_pivot(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def daily_sales_trend(orders: DataFrame) -> DataFrame:
     """Every day from the first order to the last, with a 7-day average and 28-day customers."""
-    dated = orders.dropna(subset="order_date")
+    dated = orders.where(not_null("order_date"))
     sales = dated.groupBy("order_date").agg(
         F.count("*").alias("orders"), sum_or_zero("revenue").alias("revenue")
     )
@@ -81,7 +82,7 @@ def daily_revenue_anomalies(
     The baseline is the mean of the ``baseline_days`` just before, a day without orders being 0.
     """
     sales = (
-        with_region(orders.dropna(subset=["order_date", "revenue"]), customers)
+        with_region(orders.where(not_null("order_date", "revenue")), customers)
         .groupBy("region", "order_date")
         .agg(F.sum("revenue").alias("revenue"))
     )
@@ -111,7 +112,7 @@ def _activity_changes(orders: DataFrame) -> DataFrame:
     next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
     spells = (
         orders.select("customer_id", day)
-        .dropna()
+        .where(not_null("customer_id"))
         .distinct()
         .withColumn("end", F.least(F.date_add(day, _ACTIVE_DAYS), next_day))
     )

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, valid_sales
 from starmart.etl.star import keyed_members, new_members, order_fact
+from starmart.functions.nulls import not_null
 from starmart.operators.keys import not_yet_stored
 from starmart.quality.raw_feed import invalid_reason
 from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS
@@ -69,10 +70,8 @@ def start_csv_ingest(
     """
 
     def sort_records(records: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "landed": valid_sales(records, rules),
-            "rejected": records.withColumn("reason", invalid_reason(rules)).dropna(subset="reason"),
-        }
+        judged = records.withColumn("reason", invalid_reason(rules))
+        return {"landed": valid_sales(records, rules), "rejected": judged.where(not_null("reason"))}
 
     def additions(lines: DataFrame, _: Snapshot) -> Changes:
         records = csv_exports.sales_records(csv_exports.numbered_lines(lines), rules.missing_tokens)

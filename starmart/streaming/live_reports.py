@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, is_valid, parse_sales, valid_sales
+from starmart.functions.nulls import not_null
 from starmart.operators.dedup import keep_last
 from starmart.operators.joins import join_on
 from starmart.operators.keys import narrowed_to
@@ -70,7 +71,7 @@ def start_top_customers(
         )
         return Changes(replace={name: board})
 
-    spend = orders.dropna(subset="revenue").groupBy("customer_id").agg(*totals.sums("revenue"))
+    spend = orders.where(not_null("revenue")).groupBy("customer_id").agg(*totals.sums("revenue"))
     schemas = {name: StructType.fromDDL(_LEADERBOARD)}
     return runner.start(
         name, spend, output, schemas, update, output_mode="complete", interval=interval
@@ -95,7 +96,7 @@ def start_corrected_region_revenue(
         known = orders.unionByName(snapshot.read("versions"), allowMissingColumns=True)
         effective = materialise(_effective_changes(materialise(batch), known))
         entries = effective.select("stage_seq", "customer_id", "revenue", F.lit(1).alias("sign"))
-        withdrawals = effective.dropna(subset="old").select("old.*", F.lit(-1).alias("sign"))
+        withdrawals = effective.where(not_null("old")).select("old.*", F.lit(-1).alias("sign"))
         moves = _region_totals(entries.unionByName(withdrawals), customers)
         report = (
             runner.accumulate(snapshot.read(name), moves, ["region"])
@@ -127,7 +128,7 @@ def start_sliding_category_revenue(
     def update(batch: DataFrame, snapshot: Snapshot) -> Changes:
         starts = F.sequence(F.date_sub("order_date", days - 1), "order_date")
         spans = (
-            with_product(batch.dropna(subset="order_date"), products, "category")
+            with_product(batch.where(not_null("order_date")), products, "category")
             .groupBy("category", "order_date")
             .agg(*totals.orders_and_revenue())
             .select("category", F.explode(starts).alias("window_start"), "orders", "revenue")
@@ -203,7 +204,7 @@ def _effective_changes(batch: DataFrame, known: DataFrame) -> DataFrame:
 
     A stored order has no ``stage_seq`` and yields to any staged version.
     """
-    newest = keep_last(batch.dropna(subset="order_id"), "order_id", "stage_seq")
+    newest = keep_last(batch.where(not_null("order_id")), "order_id", "stage_seq")
     old = F.max(F.struct("stage_seq", "customer_id", "revenue")).alias("old")
     current = narrowed_to(known, batch, "order_id").groupBy("order_id").agg(old)
     old_seq = F.col("old.stage_seq")

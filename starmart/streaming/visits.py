@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, valid_sales
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialise
 from starmart.sources.table_set import Changes, Snapshot, TableSet
@@ -22,7 +23,7 @@ from starmart.streaming import runner
 _CUSTOMER = ("customer_name", "region")
 _VISIT_LOG = (
     "customer_name string, region string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-    "records bigint, orders bigint, sign int"
+    "records bigint, orders bigint, first_slot bigint, last_slot bigint, sign int"
 )
 
 
@@ -41,20 +42,15 @@ def start_customer_visits(
 
     def update(batch: DataFrame, snapshot: Snapshot) -> Changes:
         new = materialise(_sightings(batch, seconds))
-        earliest = new.groupBy(*_CUSTOMER).agg(F.min("first_at").alias("since"))
-        in_reach = lookup(snapshot.read("visit_log"), earliest, _CUSTOMER, nulls_match=True).where(
-            F.col("visit_end") >= F.col("since") - F.make_dt_interval(secs=F.lit(seconds))
-        )
-        stale = materialise(current_visits(in_reach.drop("since")))
-        starts = earliest.union(stale.select(*_CUSTOMER, "visit_start"))
-        since = starts.groupBy(*_CUSTOMER).agg(F.min("since").alias("since"))
-        old = lookup(snapshot.read("sightings"), since, _CUSTOMER, nulls_match=True)
-        affected = new.unionByName(old.where(F.col("first_at") >= F.col("since")).drop("since"))
-        entries = _visits(materialise(affected), seconds).withColumn("sign", F.lit(1))
+        reach = new.select(*_CUSTOMER, (F.col("slot") - 1).alias("since"))
+        stale = materialise(_standing(_rows_since(snapshot.read("visit_log"), "last_slot", reach)))
+        starts = stale.select(*_CUSTOMER, F.col("first_slot").alias("since"))
+        old = materialise(_rows_since(snapshot.read("sightings"), "slot", starts))
+        entries = _visits(new.unionByName(old), seconds).withColumn("sign", F.lit(1))
         log = entries.unionByName(stale.withColumn("sign", F.lit(-1)))
         return Changes(append={"sightings": new, "visit_log": log})
 
-    sales = valid_sales(feed, rules).dropna(subset="customer_name")
+    sales = valid_sales(feed, rules).where(not_null("customer_name"))
     records = sales.select(*_CUSTOMER, "order_id", "received_at")
     schemas = {
         "sightings": _sightings(records, seconds).schema,
@@ -65,10 +61,23 @@ def start_customer_visits(
 
 def current_visits(visit_log: DataFrame) -> DataFrame:
     """The visits of a ``visit_log`` that have not been withdrawn."""
+    return _standing(visit_log).drop("first_slot", "last_slot")
+
+
+def _standing(visit_log: DataFrame) -> DataFrame:
     visit = [name for name in visit_log.columns if name != "sign"]
     return visit_log.groupBy(*visit).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
 
 
+def _rows_since(rows: DataFrame, slot: str, starts: DataFrame) -> DataFrame:
+    """The rows of the customers in ``starts``, each from their earliest ``since`` on."""
+    earliest = starts.groupBy(*_CUSTOMER).agg(F.min("since").alias("since"))
+    # The bound for all customers together lets the scan skip the files of old batches.
+    recent = rows.where(F.col(slot) >= F.lit(starts.agg(F.min("since")).first()[0]))
+    matched = lookup(recent, earliest, _CUSTOMER, nulls_match=True)
+    return matched.where(F.col(slot) >= F.col("since")).drop("since")
+
+
 def _sightings(records: DataFrame, pause_seconds: int) -> DataFrame:
     """Records per customer, order and time ``slot``. A slot is too short to hold two visits."""
     elapsed = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
@@ -98,6 +107,8 @@ def _visits(sightings: DataFrame, pause_seconds: int) -> DataFrame:
             F.max("last_at").alias("visit_end"),
             F.sum("records").alias("records"),
             F.count_distinct("order_id").alias("orders"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
         )
         .drop("visit_no")
     )

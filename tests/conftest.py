@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session
 from tests import odd_data
+from tests.settings import AS_IF_LARGE, UNUSUAL, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,43 +32,18 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Treat small inputs like large ones: many splits, no broadcasts, no merged tasks."""
-    configure(
-        {
-            "spark.sql.files.maxPartitionBytes": "4k",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture
 def unusual_session(configure) -> None:
-    """Settings on which no result may depend."""
-    configure(
-        {
-            "spark.sql.ansi.enabled": "false",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.legacy.timeParserPolicy": "LEGACY",
-        }
-    )
+    configure(UNUSUAL)
 
 
 @pytest.fixture(scope="session")

@@ -37,6 +37,11 @@ def test_reports_read_only_the_columns_they_need(plan_of, query, columns):
     assert scanned_columns(plan_of(query)) == columns
 
 
+def test_null_filters_reach_the_scan(plan_of):
+    pushed = "PushedFilters: [IsNotNull(customer_id), IsNotNull(order_date)]"
+    assert pushed in plan_of(customers.cohort_retention)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", [reports.top_customers, reports.top_products, reports.sales_cube])
 def test_large_dimensions_meet_totals_and_are_not_broadcast(plan_of, query):

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,7 +11,9 @@ from starmart.customers.identity import similar_names
 from starmart.named_queries import named_queries
 from starmart.sources.tables import Tables
 from tests.comparison import assert_matches_sql
+from tests.settings import AS_IF_LARGE, UNUSUAL, session_settings
 
+SETTINGS_BY_INPUT = {"sample_tables": {}, "odd_tables": AS_IF_LARGE | UNUSUAL, "empty_tables": {}}
 ORDERED = {
     "monthly_revenue",
     "revenue_growth",
@@ -25,26 +28,30 @@ def queries_with_sql():
     for name, query in named_queries().items():
         module = query.__module__.rpartition(".")[0] + ".duckdb_sql"
         if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+            yield name, (query, sql)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+QUERIES = dict(queries_with_sql())
 
 
-@each_query
-def test_on_sample_tables(spark, sample_tables, query, sql):
-    assert_matches_sql(query(spark, sample_tables), sample_tables, sql, query.__name__ in ORDERED)
+@pytest.fixture(scope="module", params=SETTINGS_BY_INPUT)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected comparisons on one input, run side by side since small jobs mostly wait."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(name):
+        query, sql = QUERIES[name]
+        assert_matches_sql(query(spark, folder), folder, sql, ordered=name in ORDERED)
 
-@each_query
-@pytest.mark.usefixtures("as_if_large", "unusual_session")
-def test_on_odd_rows(spark, odd_tables, query, sql):
-    assert_matches_sql(query(spark, odd_tables), odd_tables, sql, query.__name__ in ORDERED)
+    with session_settings(spark, SETTINGS_BY_INPUT[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, sql)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_copies_of_a_name_pair_up_across_tiles(spark, odd_tables):
