@@ -50,7 +50,9 @@ def scan_in_order(
     sliced = _slice(rows, [*group, *order])
     piece = Window.partitionBy("_slice", *group).orderBy("_place")
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.select(
+    # One task per slice. Hashing the slice numbers would give some tasks several and others none.
+    tasks = len(sliced.inputFiles()) + 1
+    local = sliced.repartitionById(tasks, "_slice").select(
         "*",
         (F.row_number().over(piece) == 1).alias("_opens_piece"),
         *(F.sum(amount).over(so_far).alias(name) for name, amount in totals.items()),

@@ -62,7 +62,8 @@ class StarStore(TableSet):
     def adopt(self, paths: Mapping[str, str]) -> Snapshot:
         """Start from existing Parquet tables, given by table name, without copying or checking.
 
-        The store only ever reads these files. A table that is not given starts empty.
+        The store only ever reads these files. A table that is not given starts empty. Orders in
+        partition folders must be compacted before they can be upserted.
         """
         tables = {
             name: Table(schema, (files.qualify(self.spark, paths[name]),) if name in paths else ())

@@ -58,8 +58,10 @@ class Table:
         dropped = set(part.paths)
         opened = {path.rpartition("/")[0] for path in dropped}.intersection(self.paths)
         uris = Table(self.schema, tuple(opened)).read(spark).inputFiles()
-        paths = {*self.paths, *map(files.path_of_uri, uris)} - opened - dropped
-        return Table(self.schema, tuple(sorted(paths)))
+        paths = {*self.paths, *map(files.path_of_uri, uris)} - opened
+        if strays := dropped - paths:
+            raise ValueError(f"{min(strays)} is not in the table, or lies in a partition folder")
+        return Table(self.schema, tuple(sorted(paths - dropped)))
 
 
 @dataclass(frozen=True)

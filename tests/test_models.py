@@ -165,6 +165,12 @@ class TestRecommendations:
         best = product_recommendations(orders, products, LAST_HALF_YEAR, limit=1)
         assert_same_rows(best.collect(), [row for row in everything if row.position == 1])
 
+    def test_later_orders_have_no_effect(self, spark, odd_tables):
+        _, products, orders = Tables(spark, odd_tables).star
+        inputs = (orders, orders.where(F.col("order_date") < LAST_HALF_YEAR))
+        offers = (product_recommendations(rows, products, LAST_HALF_YEAR) for rows in inputs)
+        assert_same_rows(*(rows.collect() for rows in offers))
+
 
 class TestCategories:
     def test_held_out_names_are_mostly_right(self, spark, sample_tables):

@@ -165,6 +165,16 @@ class TestIncrementalChanges:
         incremental.upsert_orders(staged, store)
         assert_same_rows(plain_rows(store.read("orders")), [self.MOVED, FEBRUARY, self.NEW])
 
+    def test_adopted_partition_folders_need_compacting_first(self, spark, store, staged, tmp_path):
+        folder = str(tmp_path / "by day")
+        frame(spark, [JANUARY, FEBRUARY], ORDERS).write.parquet(folder, partitionBy="order_date")
+        store.adopt({"orders": folder})
+        with pytest.raises(ValueError, match="partition folder"):
+            incremental.upsert_orders(staged, store)
+        store.compact("orders", "order_id")
+        incremental.upsert_orders(staged, store)
+        assert_same_rows(plain_rows(store.read("orders")), [self.MOVED, FEBRUARY, self.NEW])
+
     def test_a_stopped_upsert_changes_nothing(self, store, staged, monkeypatch):
         monkeypatch.setattr(store, "commit", stop)
         with pytest.raises(StoppedError):
