@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while not levels or not edges.isEmpty():
-        levels.append(_leaders(edges, seed=len(levels)))
-        edges = materialise(_contract(edges, levels[-1]))
+        levels.append(choose_leaders(edges, seed=len(levels)))
+        edges = materialise(contract(edges, levels[-1]))
 
     labels = levels.pop().toDF("node", "component")
     for leaders in reversed(levels):
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of it and its neighbours has the lowest hash."""
     a_leads = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     offers = edges.select(
@@ -38,7 +38,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(lowest.alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
