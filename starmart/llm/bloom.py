@@ -1,0 +1,56 @@
+"""A split-block Bloom filter that keeps most rows of a large table out of a shuffle.
+
+Each key sets one bit in each word of one block (Putze, Sanders and Singler, 2007). The filter is a
+table of blocks, built by an aggregate and probed by a broadcast join, so no Python is involved.
+"""
+
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_FILTER_BYTES = 64 << 20
+_WORDS = ("word_0", "word_1", "word_2", "word_3")
+_BLOCK_BYTES = 8 * len(_WORDS)
+# Sixteen bits a key let about one absent key in 300 through.
+_KEYS_PER_BLOCK = 16
+
+
+class Sieved(NamedTuple):
+    """Rows whose key is surely ``absent`` from a set, and rows for which it is ``possible``."""
+
+    absent: DataFrame
+    possible: DataFrame
+
+
+def sieve(
+    rows: DataFrame, key: Column, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES
+) -> Sieved:
+    """Split ``rows`` by whether ``key`` may be among ``keys``, without moving them.
+
+    ``keys`` has one column, of the type of ``key``, and is read twice. Null is a key like any other.
+    The filter grows with the keys up to ``max_bytes`` and no further. Beyond that, more and more
+    rows are ``possible``; a row whose key is in the set always is.
+    """
+    wanted = 1 << (keys.count() // _KEYS_PER_BLOCK).bit_length()
+    allowed = 1 << max(max_bytes // _BLOCK_BYTES, 1).bit_length() - 1
+    key_hash = F.col("key_hash")
+    block = key_hash.bitwiseAND(min(wanted, allowed) - 1)
+    # A shift uses the lowest six bits of its distance, so each word gets six bits of the hash.
+    distances = (F.shiftright(key_hash, 58 - 6 * i).bitwiseAND(63) for i in range(len(_WORDS)))
+    bits = {
+        word: F.call_function("shiftleft", F.lit(1).cast("long"), distance.cast("int"))
+        for word, distance in zip(_WORDS, distances)
+    }
+    blocks = (
+        keys.select(F.xxhash64(keys[0]).alias("key_hash"))
+        .groupBy(block.alias("block"))
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    )
+    hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key_hash"))
+    probed = hashed.join(F.broadcast(blocks), block == F.col("block"), "left")
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    possible = F.coalesce(all_set, F.lit(False))
+    return Sieved(probed.where(~possible).select("row.*"), probed.where(possible).select("row.*"))
