@@ -30,9 +30,9 @@ def sieve(
 ) -> Sieved:
     """Split ``rows`` by whether ``key`` may be among ``keys``, without moving them.
 
-    ``keys`` has one column, of the type of ``key``, and is read twice. Null is a key like any other.
-    The filter grows with the keys up to ``max_bytes`` and no further. Beyond that, more and more
-    rows are ``possible``; a row whose key is in the set always is.
+    ``keys`` has one column, of the type of ``key``, and is read twice. Null is a key like any
+    other. The filter grows with the keys up to ``max_bytes`` and no further. Beyond that, more and
+    more rows are ``possible``; a row whose key is in the set always is.
     """
     wanted = 1 << (keys.count() // _KEYS_PER_BLOCK).bit_length()
     allowed = 1 << max(max_bytes // _BLOCK_BYTES, 1).bit_length() - 1

@@ -1,7 +1,8 @@
 """Encode texts to byte-level BPE ids and decode them again, as the tiktoken library would.
 
 The pieces of a whole batch are located at once by :mod:`starmart.llm.splitter`. Only distinct
-pieces are merged, behind a bounded cache that a worker keeps from task to task. Nothing is shuffled.
+pieces are merged, behind a bounded cache that a worker keeps from task to task. Nothing is
+shuffled.
 
 Every function returns one row per input row, with its ``doc_id`` as it is; other columns are
 ignored. A null text has no tokens, and the strings of special tokens are ordinary text.

@@ -32,12 +32,12 @@ def rotate_perspectives(
     """One example per dialogue and participant, from rows of ``conv_id``, ``turn`` and ``text``.
 
     The columns are ``conv_id``, ``part``, the participant as ``assistant``, the rendered ``text``,
-    its ``n_turns``, and the ``loss_spans``: for each of the assistant's turns the characters, from 0
-    and end excluded, of its content and closing marker.
+    its ``n_turns``, and the ``loss_spans``: for each of the assistant's turns the characters, from
+    0 and end excluded, of its content and closing marker.
 
-    A dialogue of more than ``max_turns`` goes on in further parts, each rendered for those who speak
-    in it, so that no task holds an endless one. ``system`` is no participant, and a part in which
-    nobody else speaks is rendered once, with a null assistant and no spans.
+    A dialogue of more than ``max_turns`` goes on in further parts, each rendered for those who
+    speak in it, so that no task holds an endless one. ``system`` is no participant, and a part in
+    which nobody else speaks is rendered once, with a null assistant and no spans.
 
     A null speaker is ``unknown``, a null text is empty, and rows without a ``conv_id`` are one
     dialogue. Turns without a number come last, ties go by speaker and then text, and repeated rows

@@ -1,10 +1,10 @@
 """Candidate search by the chosen-path join (Christiani, Pagh and Sivertsen, 2018).
 
-A set is embedded as ``TOKENS`` MinHash values; two sets share each with a probability equal to their
-Jaccard similarity. A run splits all sets by one token. A bucket that is still large samples another
-token, by a hash of its path, and is split again, so similar sets tend to stay together. Small
-buckets are compared by brute force, on one byte of each token. Enough runs are made for the target
-recall, and they share their Spark jobs.
+A set is embedded as ``TOKENS`` MinHash values; two sets share each with a probability equal to
+their Jaccard similarity. A run splits all sets by one token. A bucket that is still large samples
+another token, by a hash of its path, and is split again, so similar sets tend to stay together.
+Small buckets are compared by brute force, on one byte of each token. Enough runs are made for the
+target recall, and they share their Spark jobs.
 
 Spark makes the splits until a bucket fits a task, and the task makes the rest. The result is a
 forest that connects the candidates, so its size is linear even where all sets are alike.
@@ -70,7 +70,7 @@ class ChosenPath:
         raise ValueError("This recall is out of reach at this threshold; lower the depth")
 
     def candidate_forest(self, sets: DataFrame) -> DataFrame:
-        """Edges ``(a, b)`` that connect the candidates among stored ``node`` and ``SKETCH`` rows."""
+        """Edges ``(a, b)`` that connect the candidates among rows of ``node`` and ``SKETCH``."""
         rows = sets.select(F.explode("roots").alias("bucket"), "node", "sketch")
         settled = []
         for depth in count(1):
@@ -152,7 +152,7 @@ def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _pairs_within(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of the pairs in small buckets: first all neighbours, then all that are two apart."""
+    """The places of the pairs in small buckets: first neighbours, then those two apart."""
     places = ranges(starts, sizes)
     ends = np.repeat(starts + sizes, sizes)
     for gap in range(1, sizes.max(initial=0)):

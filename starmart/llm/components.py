@@ -14,18 +14,21 @@ from starmart.sources.scratch import materialise
 EDGES_PER_TASK = 250_000
 
 
-def label_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
+def label_components(
+    edges: DataFrame, task_edges: int = EDGES_PER_TASK, seed: int = 0
+) -> DataFrame:
     """Label each ``node`` of the stored edges ``(a, b)`` with a node of its ``component``.
 
-    The cluster contracts the graph, by a constant factor a round, until what is left has been
-    counted to fit one task. That saves the long tail of nearly empty rounds.
+    The cluster contracts the graph, by a constant factor a pass, until what is left has been
+    counted to fit one task. That saves the long tail of nearly empty passes.
     """
     if edges.count() <= task_edges:
         return materialise(map_batches(edges.coalesce(1), _label, "node long, component long"))
-    leaders = materialise(choose_leaders(edges, seed=level))
-    coarse = label_components(materialise(contract(edges, leaders)), task_edges, level + 1)
+    leaders = materialise(choose_leaders(edges, seed))
+    coarse = label_components(materialise(contract(edges, leaders)), task_edges, seed + 1)
     followed = lookup(leaders, coarse.toDF("leader", "component"), ["leader"], "left")
-    return materialise(followed.select("node", F.coalesce("component", "leader").alias("component")))
+    component = F.coalesce("component", "leader").alias("component")
+    return materialise(followed.select("node", component))
 
 
 def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

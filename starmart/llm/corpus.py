@@ -44,11 +44,11 @@ def id_order() -> Column:
 
 
 def first_of_each(docs: DataFrame, key: Column) -> DataFrame:
-    """One whole row per ``key``, the first in :func:`id_order`. Copies collapse before the shuffle."""
+    """One whole row per ``key``, the first in :func:`id_order`. Copies collapse in each task."""
     rows = docs.select(key.alias("key"), id_order().alias("order"), F.struct("*").alias("row"))
     return rows.groupBy("key").agg(F.min_by("row", "order").alias("row")).select("row.*")
 
 
 def fold_of(folds: int) -> Column:
-    """A stable split for held-out evaluation: the CRC-32 of ``doc_id`` as text, modulo ``folds``."""
+    """A stable split for held-out tests: the CRC-32 of ``doc_id`` as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

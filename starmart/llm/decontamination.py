@@ -148,7 +148,7 @@ def _shingle_at(place: str, width: int = _SHINGLE_WORDS) -> Column:
 def _in_blocks(
     table: DataFrame, key: str, block_bytes: int, scan: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Measure ``table``, cut it by its unique ``key``, and ``scan`` with one broadcast at a time."""
+    """Measure ``table``, cut it by its unique ``key``, and ``scan`` with each part in turn."""
     row_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW
     blocks = math.ceil((table.agg(F.sum(row_bytes)).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64(key), F.lit(blocks))

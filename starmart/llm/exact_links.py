@@ -2,15 +2,15 @@
 
 A small group is compared in one task, by a product of its set-membership matrix with itself.
 
-A large group first gets a centre: the shingles that most of a sample of it have. Jaccard distance is
-a metric, so any two texts within half the allowed distance of the centre are similar. That core is
-settled by counting, and a group of a million near copies costs linear time. Only the fringe is
+A large group first gets a centre: the shingles that most of a sample of it have. Jaccard distance
+is a metric, so any two texts within half the allowed distance of the centre are similar. That core
+is settled by counting, and a group of a million near copies costs linear time. Only the fringe is
 compared, with itself and with the core, in tiles of bounded size. A text travels to its tiles as
 its difference from the centre, which is small and gives the same distances. The centre decides how
 much work there is and never what is found.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,7 +69,8 @@ class ExactLinks:
         deltas = materialise(map_batches(with_centre, self._differences, schema))
 
         def blocks(is_wanted: Column) -> Column:
-            return self.blocks_needed(F.count_if(is_wanted), F.sum(F.when(is_wanted, F.size("delta"))))
+            shingles = F.sum(F.when(is_wanted, F.size("delta")))
+            return self.blocks_needed(F.count_if(is_wanted), shingles)
 
         is_core = F.col("is_core")
         layouts = deltas.groupBy("group").agg(
@@ -96,7 +97,8 @@ class ExactLinks:
             sets = shingle_sets(batch["text"][start:end], self.width)
             shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
             centres.append(shingles[2 * holders > len(sets)])
-        return pa.record_batch({"group": batch["group"].take(bounds[:-1]), "centre": _lists(centres)})
+        groups = batch["group"].take(bounds[:-1])
+        return pa.record_batch({"group": groups, "centre": _lists(centres)})
 
     def _differences(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -138,7 +140,8 @@ def _dealt_to_tiles(placed: DataFrame) -> DataFrame:
     lot = F.xxhash64("node", "group")
     block = F.when(is_core, fringe + F.pmod(lot, core)).otherwise(F.pmod(lot, fringe))
     others = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
-    dealt = placed.where(fringe > 0).withColumn("block", block).withColumn("other", F.explode(others))
+    in_blocks = placed.where(fringe > 0).withColumn("block", block)
+    dealt = in_blocks.withColumn("other", F.explode(others))
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     return dealt.select(tile.alias("tile"), "block", "other", "node", "copies", "size", "delta")
 
@@ -162,7 +165,9 @@ def _overlaps(sets: Sequence[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     return overlaps
 
 
-def _findings(batch: pa.RecordBatch, key: str, compare) -> pa.RecordBatch:
+def _findings(
+    batch: pa.RecordBatch, key: str, compare: Callable[[slice], np.ndarray]
+) -> pa.RecordBatch:
     """Reduce the matrix that ``compare`` gives for each run of ``key`` to a row per linked text."""
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     peers, links = nodes.copy(), np.zeros_like(copies)

@@ -71,7 +71,8 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, exact: ExactLinks) -> Dat
     texts = materialise(_distinct_texts(docs, exact.width, search.runs))
     groups = label_components(materialise(search.candidate_forest(texts))).toDF("node", "group")
     findings = materialise(exact.find(materialise(_members(docs, texts, groups, exact))))
-    components = label_components(findings.where("node != peer").select("node", "peer").toDF("a", "b"))
+    spanning = findings.where("node != peer").select("node", "peer").toDF("a", "b")
+    components = label_components(spanning)
 
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = materialise(
@@ -93,9 +94,8 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, exact: ExactLinks) -> Dat
 
 def _distinct_texts(docs: DataFrame, width: int, runs: int) -> DataFrame:
     """A numbered ``node`` per text, with its first ``doc_id``, its ``copies`` and its sketch."""
-    hashed = spread(docs.select("doc_id", "text")).select(
-        F.col("doc_id").cast("long"), digest_of("text").alias("digest"), valid_text("text").alias("text")
-    )
+    columns = (F.col("doc_id").cast("long"), digest_of("text"), valid_text("text"))
+    hashed = spread(docs.select("doc_id", "text")).select(*columns).toDF("doc_id", "digest", "text")
     schema = f"doc_id long, digest binary, shingles long, {SKETCH}"
     sketched = map_batches(hashed, partial(_sketch_texts, width, runs), schema)
     texts = sketched.groupBy("digest").agg(

@@ -29,7 +29,7 @@ SEGMENT_BYTES = 48
 
 _BUCKET_BITS = 17
 _SMOOTHING = 0.1
-_EM_ROUNDS = 8
+_EM_STEPS = 8
 # The cost of one more language in log likelihood, on top of the Bayesian information criterion's.
 _LANGUAGE_COST = 6.0
 # No single segment can rule a language out by more than this much log likelihood.
@@ -53,7 +53,8 @@ class LanguageModel:
     def train(cls, docs: DataFrame) -> "LanguageModel":
         """Count the n-grams of every ``text`` that has a ``lang``. Repeated rows count again."""
         labelled = docs.where(F.isnotnull("lang")).select("lang", valid_text("text").alias("text"))
-        named = sorted(lang for (lang,) in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        values = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+        named = sorted(lang for (lang,) in values)
         if len(named) > MAX_LANGUAGES:
             raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values")
         shape = (len(named), 1 << _BUCKET_BITS)
@@ -111,7 +112,11 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of :meth:`LanguageModel.identify` for every row, and nothing else."""
+    """``doc_id`` and the fields of :meth:`LanguageModel.identify` for every row.
+
+    Repeated rows get equal results, a tie goes to the first language by name, and other columns are
+    ignored.
+    """
     texts = spread(docs.select("doc_id", "text"))
     return texts.select("doc_id", model.identify("text").alias("found")).select("doc_id", "found.*")
 
@@ -122,7 +127,7 @@ def _select_languages(segments: Ragged) -> np.ndarray:
     unrestricted, _ = _maximise(segments, np.ones((languages, texts), bool))
     rank = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     cost = _LANGUAGE_COST + np.log(segments.lengths) / 2
-    shares, best = _maximise(segments, rank < 1, rounds=0)
+    shares, best = _maximise(segments, rank < 1, steps=0)
 
     growing = np.arange(texts)
     for size in range(2, languages + 1):
@@ -139,12 +144,12 @@ def _select_languages(segments: Ragged) -> np.ndarray:
 
 
 def _maximise(
-    segments: Ragged, allowed: np.ndarray, rounds: int = _EM_ROUNDS
+    segments: Ragged, allowed: np.ndarray, steps: int = _EM_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation for all texts at once: their proportions and log likelihoods."""
     lengths = segments.lengths
     shares = allowed / allowed.sum(axis=0)
-    for _ in range(rounds):
+    for _ in range(steps):
         joint = np.repeat(shares, lengths, axis=1) * segments.values
         shares = _sum_by_text(segments, joint / joint.sum(axis=0)) / lengths
     mixed = (np.repeat(shares, lengths, axis=1) * segments.values).sum(axis=0)

@@ -1,8 +1,8 @@
 """Score texts for quality: pooled random-indexing vectors, then a small calibrated network.
 
-The word vectors are learned from every text, without labels. Only the network is fitted on a sample,
-of at most ``max_examples`` labelled documents. A score depends on the text alone, and no text is
-ever shuffled. A null text is scored like an empty one, and repeated rows get equal scores.
+The word vectors are learned from every text, without labels. Only the network is fitted on a
+sample, of at most ``max_examples`` labelled documents. A score depends on the text alone, and no
+text is ever shuffled. A null text is scored like an empty one, and repeated rows get equal scores.
 """
 
 from dataclasses import dataclass
@@ -68,10 +68,13 @@ class QualityModel:
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The ``doc_id`` and ``score`` of every row. Other columns are ignored."""
-    return spread(docs.select("doc_id", "text")).select("doc_id", model.score("text").alias("score"))
+    texts = spread(docs.select("doc_id", "text"))
+    return texts.select("doc_id", model.score("text").alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows that score at least ``min_score``, with all of their columns unchanged."""
     return docs.where(model.score("text") >= min_score)
 

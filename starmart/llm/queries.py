@@ -1,7 +1,8 @@
 """The corpus operators as queries over a folder of tables.
 
-The folder holds, each as ``NAME.parquet``: ``documents``, their ``labels``, the ``benchmark`` items,
-web ``pages`` and ``conversations``. Vocabularies are read from the folder in ``TOKENIZER_DIR``.
+The folder holds, each as ``NAME.parquet``: ``documents``, their ``labels``, the ``benchmark``
+items, web ``pages`` and ``conversations``. Vocabularies are read from the folder in
+``TOKENIZER_DIR``.
 """
 
 import os
@@ -91,7 +92,8 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
         (F.length(content).cast("long") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    sharded = assign_shards(materialise(measured), SHARD_DIMENSIONS, SHARDS, ("text_crc32", "doc_id"))
+    copies_together = ("text_crc32", "doc_id")
+    sharded = assign_shards(materialise(measured), SHARD_DIMENSIONS, SHARDS, copies_together)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select(
         "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "curve_index"

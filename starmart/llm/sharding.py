@@ -1,11 +1,11 @@
 """Cut a corpus into shards along a Hilbert curve through its metadata, in Spark SQL alone.
 
-Sorting by one column lets readers skip files by that column only. The curve visits a grid of several
-columns so that every run of it stays in a small box, and a filter on any of them skips most shards.
+Sorting by one column lets readers skip files by that column only. The curve visits a grid of
+several columns so that every run of it stays in a small box, and a filter on any of them skips most
+shards.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,11 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` and its ``slot`` there, both counted from 0.
 
-    Each dimension, of any sortable type, is quantised to ``2 ** bits`` cells by its exact quantiles,
-    null lowest. Rows are sorted by curve index, then by ``ties``, and cut into runs whose lengths
-    are at most one apart. A cut may fall inside a cell, so a hot value spreads over as many shards
-    and tasks as it needs. Repeated rows get a slot each, fewer rows than shards leave some empty,
-    and input columns with one of the three new names are replaced.
+    Each dimension, of any sortable type, is quantised to ``2 ** bits`` cells by its exact
+    quantiles, null lowest. Rows are sorted by curve index, then by ``ties``, and cut into runs
+    whose lengths are at most one apart. A cut may fall inside a cell, so a hot value spreads over
+    as many shards and tasks as it needs. Repeated rows get a slot each, fewer rows than shards
+    leave some empty, and input columns with one of the three new names are replaced.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs at least one shard, and a curve index of 1 to 63 bits")

@@ -27,14 +27,17 @@ CUT_HERE, CUT_PREVIOUS = 1, 2
 # Unicode's White_Space characters other than the space, and the letters of the contractions.
 _MEMBERS = {
     Symbol.SPACE: " ",
-    Symbol.BLANK: "\t\n\v\f\r\x85\xa0          "
-    "      　",
+    Symbol.BLANK: (
+        "\t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+        "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+    ),
     Symbol.APOSTROPHE: "'",
     Symbol.STMD: "stmd",
     Symbol.RV: "rv",
     Symbol.E: "e",
     Symbol.L: "l",
 }
+_RUNS = {Symbol.APOSTROPHE: State.OTHERS, Symbol.OTHER: State.OTHERS, Symbol.NUMBER: State.NUMBERS}
 _CONTRACTION_STEPS = {
     (State.APOSTROPHE, Symbol.STMD): State.CLOSED,
     (State.APOSTROPHE, Symbol.RV): State.WANTS_E,
@@ -57,8 +60,7 @@ def _transition(state: State, symbol: Symbol) -> tuple[State, int]:
     if symbol in (Symbol.SPACE, Symbol.BLANK):
         return State[symbol.name], 0 if state in (State.SPACE, State.BLANK) else CUT_HERE
 
-    runs = {Symbol.APOSTROPHE: State.OTHERS, Symbol.OTHER: State.OTHERS, Symbol.NUMBER: State.NUMBERS}
-    run = runs.get(symbol, State.LETTERS)
+    run = _RUNS.get(symbol, State.LETTERS)
     if state == State.SPACE:
         return run, CUT_PREVIOUS
     if run == (State.OTHERS if state == State.APOSTROPHE else state):
@@ -67,10 +69,9 @@ def _transition(state: State, symbol: Symbol) -> tuple[State, int]:
     return opened, CUT_HERE | (CUT_PREVIOUS if state == State.BLANK else 0)
 
 
+_TRANSITIONS = np.array([[_transition(state, symbol) for state in State] for symbol in Symbol])
 # Both tables are indexed by symbol and then by state.
-NEXT_STATE, CUTS = np.array(
-    [[_transition(state, symbol) for state in State] for symbol in Symbol], np.uint8
-).transpose(2, 0, 1).copy()
+NEXT_STATE, CUTS = (_TRANSITIONS[:, :, part].astype(np.uint8) for part in range(2))
 
 
 class Symbols(NamedTuple):
@@ -100,7 +101,7 @@ def classify(texts: Ragged) -> Symbols:
 def scan_states(classes: np.ndarray) -> np.ndarray:
     """The state before each symbol, found for all symbols at once.
 
-    A symbol is a function from states to states, and composing functions is associative. Each round
+    A symbol is a function from states to states, and composing functions is associative. Each pass
     doubles the stretch of text that a position's function covers (Hillis and Steele, 1986). A
     constant function cannot change any more, so the scan ends once all are constant.
     """

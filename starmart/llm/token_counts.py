@@ -56,8 +56,9 @@ class TokenCounter:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         hidden = (value for value in range(256) if value not in _VISIBLE_BYTES)
         to_bytes = dict(enumerate(hidden, start=256))
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"])
-        merges = [tuple(side.translate(to_bytes).encode("latin-1") for side in pair) for pair in pairs]
+        written = config["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in written)
+        merges = [tuple(half.translate(to_bytes).encode("latin-1") for half in p) for p in pairs]
         return cls(merges, [token["content"] for token in config["added_tokens"]])
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -139,7 +140,10 @@ def token_count(text: Column | str, counter: TokenCounter) -> Column:
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, repeated or not. Nothing is shuffled."""
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, repeated or not.
+
+    A null text has no bytes and no tokens. Other columns are ignored, and nothing is shuffled.
+    """
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     n_tokens = token_count("text", counter)
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))

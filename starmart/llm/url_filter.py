@@ -57,9 +57,9 @@ class Policy:
 def judge_urls(pages: DataFrame, is_bad: Column, policy: Policy = Policy()) -> DataFrame:
     """One verdict per row of ``pages``, which have a ``page_id`` and a ``url``.
 
-    ``is_bad`` labels a page, or is null. The result has ``page_id``, ``host``, ``path``, the longest
-    ``rule`` that fits (the first given of equally long ones), the ``verdict`` of that rule or else
-    of the reputation, and the host's ``domain``, ``bad_rate`` and ``bad_rate_bound``.
+    ``is_bad`` labels a page, or is null. The result has ``page_id``, ``host``, ``path``, the
+    longest ``rule`` that fits (the first given of equally long ones), the ``verdict`` of that rule
+    or else of the reputation, and the host's ``domain``, ``bad_rate`` and ``bad_rate_bound``.
 
     A URL that is null or lacks ``://`` has an empty host and path; such pages share one reputation.
     A host without labels inherits its prior, and without any labels nothing is blocked by

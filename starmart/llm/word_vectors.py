@@ -44,7 +44,7 @@ class WordVectors:
 
     @classmethod
     def learn(cls, docs: DataFrame) -> "WordVectors":
-        """Sum the contexts over all texts. The sums are integers, so partitioning changes nothing."""
+        """Sum the contexts over all texts. They are integers, so partitioning changes nothing."""
         texts = docs.select(valid_text("text").alias("text"))
         sums = sum_over_tasks(texts, _context_sums, (ROWS, DIMENSIONS)).astype(np.float64)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from io import BytesIO
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
@@ -71,17 +71,15 @@ def sum_over_tasks(
                 yield _block_row(team * blocks + block, part.astype(np.int64))
 
     def add(batches: Batches) -> Batches:
-        pairs = (zip(batch["key"].to_pylist(), lists_of(batch["cells"]).rows()) for batch in batches)
-        for key, parts in groupby(chain.from_iterable(pairs), itemgetter(0)):
+        for key, parts in groupby(_blocks(batches), itemgetter(0)):
             yield _block_row(key % blocks, sum(part for _, part in parts))
 
     sums = map_batches(rows, partial, schema)
     for _ in range(2):
         sums = map_batches(sums.repartition("key").sortWithinPartitions("key"), add, schema)
     total = np.zeros(cells, np.int64)
-    for batch in sums.toArrow().to_batches():
-        for block, part in zip(batch["key"].to_pylist(), lists_of(batch["cells"]).rows()):
-            total[block * _CELLS_PER_BLOCK :][: len(part)] = part
+    for block, part in _blocks(sums.toArrow().to_batches()):
+        total[block * _CELLS_PER_BLOCK :][: len(part)] = part
     return total.reshape(shape)
 
 
@@ -145,7 +143,13 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _block_row(key: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": [key], "cells": Ragged(cells, bounds_of([len(cells)])).as_lists()})
+    row = Ragged(cells, bounds_of([len(cells)]))
+    return pa.record_batch({"key": [key], "cells": row.as_lists()})
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        yield from zip(batch["key"].to_pylist(), lists_of(batch["cells"]).rows())
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:

@@ -1,4 +1,4 @@
-"""Tables of odd rows, and of no rows, for the corpus queries. All content is made up for the tests."""
+"""Tables of odd rows, and of no rows, for the corpus queries. All is made up for the tests."""
 
 from pathlib import Path
 

@@ -19,14 +19,15 @@ def examples(spark, turns, **options):
 def rendered(turns, assistant):
     roles = {"system": "system", assistant: "assistant"}
     text = "".join(
-        f"<|im_start|>{roles.get(who, f'user name={who}')}\n{said}<|im_end|>\n" for who, said in turns
+        f"<|im_start|>{roles.get(who, f'user name={who}')}\n{said}<|im_end|>\n"
+        for who, said in turns
     )
     return text, [f"{said}<|im_end|>" for who, said in turns if who == assistant]
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "😀"), (1, 0, "system", "Be kind."), (1, 1, "al", "Hi"), (1, 2, "bo", "Yo")]
-    found = examples(spark, turns)
+    turns = [(1, 3, "cy", "😀"), (1, 0, "system", "Be kind."), (1, 1, "al", "Hi")]
+    found = examples(spark, [*turns, (1, 2, "bo", "Yo")])
     assert sorted(found) == [(1, 0, "al"), (1, 0, "bo"), (1, 0, "cy")]
     assert found[1, 0, "bo"] == (
         "<|im_start|>system\nBe kind.<|im_end|>\n"

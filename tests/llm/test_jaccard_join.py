@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -58,7 +57,7 @@ def crowded_corpus():
 
 def test_hashed_shingles_overlap_exactly_as_real_ones_do():
     texts = [*tricky_texts(150), "a" * 8, "a" * 9, "a" * 16, "abcdefgh12345678", "12345678abcdefgh"]
-    hashed, real = [set(row) for row in shingle_sets(pa.array(texts), 5)], list(map(shingles, texts))
+    hashed, real = list(map(set, shingle_sets(pa.array(texts), 5))), list(map(shingles, texts))
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
@@ -85,7 +84,8 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     for n in range(1_000):
         parts = prose(n, 104).split()
         rows += [(2 * n, " ".join(parts)), (2 * n + 1, " ".join(parts[: 84 - n % 2]))]
-    linked = {row.doc_id // 2 for row in jaccard_classes(corpus(spark, rows)).collect() if row.n_links}
+    found = jaccard_classes(corpus(spark, rows)).collect()
+    linked = {row.doc_id // 2 for row in found if row.n_links}
     assert len(linked) >= 499
     assert all(n % 2 == 0 for n in linked)
 

@@ -40,7 +40,8 @@ def test_a_text_in_one_language_gets_only_that(spark, model):
 
 
 def test_proportions_are_recovered_and_a_stray_word_is_no_language(spark, model):
-    parts = {"south": speech("south", 600), "north": speech("north", 300), "east": speech("east", 50)}
+    lengths = {"south": 600, "north": 300, "east": 50}
+    parts = {lang: speech(lang, length) for lang, length in lengths.items()}
     stray = f"{speech('north', 200)} lamita {speech('north', 200)}"
     mixed, pure = identified(spark, model, [" ".join(parts.values()), stray])
 
@@ -69,5 +70,6 @@ def test_without_training_data_everything_is_undetermined(spark):
 
 
 def test_a_column_that_is_no_list_of_languages_is_refused(spark):
+    rows = [(str(number), "x") for number in range(MAX_LANGUAGES + 1)]
     with pytest.raises(ValueError, match="more than"):
-        LanguageModel.train(frame(spark, [(str(n), "x") for n in range(MAX_LANGUAGES + 1)], LABELLED))
+        LanguageModel.train(frame(spark, rows, LABELLED))

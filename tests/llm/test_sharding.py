@@ -25,7 +25,8 @@ def test_counts_are_level_and_slots_gapless_despite_hot_null_and_repeated_rows(
     spark, as_if_large, count
 ):
     rows = [(n, f"s{n % 7}", n * n, 9) if n % 3 else (None, None, None, 9) for n in range(count)]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id long, source string, n long, shard int"))
+    schema = "doc_id long, source string, n long, shard int"
+    docs = with_clashing_columns(frame(spark, rows, schema))
     sharded = assign_shards(docs, ["source", "n"], 8).orderBy("shard", "slot").collect()
 
     sizes = Counter(row.shard for row in sharded)

@@ -3,7 +3,7 @@
 import os
 import random
 from base64 import b64decode
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +45,7 @@ def test_every_short_text_is_split_as_by_the_pattern(scan):
     symbols = splitter.classify(data)
     bounds, content = symbols.piece_bounds(scan(symbols.classes)), data.values.tobytes()
     pieces = [content[start:end].decode() for start, end in pairwise(bounds)]
-    assert pieces == [piece for found in map(regex.compile(PATTERN).findall, texts) for piece in found]
+    assert pieces == list(chain.from_iterable(map(regex.compile(PATTERN).findall, texts)))
 
 
 @pytest.mark.parametrize(
@@ -54,8 +54,8 @@ def test_every_short_text_is_split_as_by_the_pattern(scan):
 )
 def test_every_code_point_has_the_class_that_tiktoken_gives_it(pattern, names):
     text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    single_bytes = {bytes([value]): value for value in range(256)}
-    matcher = tiktoken.Encoding("x", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    ranks = {bytes([value]): value for value in range(256)}
+    matcher = tiktoken.Encoding("x", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     classes = splitter.classify(bytes_of(pa.array([text]))).classes
     ours = np.flatnonzero(np.isin(classes, [splitter.Symbol[name] for name in names.split()]))
     assert "".join(text[place] for place in ours) == bytes(matcher.encode_ordinary(text)).decode()

@@ -18,7 +18,7 @@ def judged(spark, outcomes, policy=Policy()):
 
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
-        "https://A.Example.ORG/es/1?x=/en/#y": ("a.example.org", "/es/1", "example.org/es/", "block"),
+        "https://A.Example.ORG/es/?/en/#y": ("a.example.org", "/es/", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -67,7 +67,7 @@ def test_shrinking_beats_raw_rates_and_the_bound_holds_as_often_as_promised(spar
 
 def test_weak_labels_look_at_the_visible_text_only(spark):
     pages = {
-        "<script>casino($$$###)</script><p class='poker'>A plain sentence &amp; another.</p>": False,
+        "<script>casino($$$###)</script><p class='poker'>Plain sentences &amp; others.</p>": False,
         "<p>Visit the CASINO tonight</p>": True,
         "<p>a$$$ b### c%%%</p>": True,
         "<p> </p>": None,

@@ -18,8 +18,9 @@ CLASHING_NAMES = (
 # What tokenizers trip over: contractions, kinds of space, scripts, marks and special strings.
 TRICKY_PARTS = (
     " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\x1c", "\x00", "'", "'", "s", "t", "m",
-    "d", "r", "v", "e", "l", "ll", "S", "the", "ing", "7", "2024", "½", "٣", "!", "...", "é", "e\u0301",
-    "日本語", "привет", "😀", "\U00010d4a", "\ufeff", "<|endoftext|>", "<|endof", "aaaa",
+    "d", "r", "v", "e", "l", "ll", "S", "the", "ing", "7", "2024", "½", "٣", "!", "...",
+    "é", "e\u0301", "日本語", "привет", "😀", "\U00010d4a", "\ufeff", "<|endoftext|>",
+    "<|endof", "aaaa",
 )
 
 
