@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
@@ -16,6 +19,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the last field starts with a quote that the line does not close."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def without_byte_order_mark(line: Column) -> Column:
+    """The line less a byte-order mark at its start."""
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -28,6 +28,7 @@ def validate_files(
 
     A file is refused if its header lacks a sales column, a record has more fields than the header,
     or an otherwise valid record has an id that is not a whole number. Short records do no harm.
+    ``unclosed_quotes`` counts the lines that end inside a quoted field.
     """
     is_record = F.col("record_no") > 0
     surplus = F.size("fields") - F.size("header")
@@ -43,6 +44,7 @@ def validate_files(
             F.count_if(is_record & (surplus > 0)).alias("long_records"),
             F.max(F.when(~is_record, F.size(absent))).cast("long").alias("missing_columns"),
             F.count_if(is_record & has_bad_id).alias("bad_ids"),
+            F.count_if("is_unclosed").alias("unclosed_quotes"),
         )
     )
     faults = F.col("missing_columns") + F.col("long_records") + F.col("bad_ids")
@@ -54,9 +56,14 @@ def validate_files(
     )
 
 
+def unfit_files(verdicts: DataFrame) -> DataFrame:
+    """The files that stop a strict load: the refused ones, and those that leave a quote open."""
+    return verdicts.where("NOT accepted OR unclosed_quotes > 0")
+
+
 def require_accepted(verdicts: DataFrame) -> None:
-    """Raise if :func:`validate_files` refused any file."""
-    refused = verdicts.where(~F.col("accepted")).orderBy("file_name").take(_NAMES_IN_MESSAGE)
+    """Raise if there are any :func:`unfit_files`."""
+    refused = unfit_files(verdicts).orderBy("file_name").take(_NAMES_IN_MESSAGE)
     if refused:
         names = ", ".join(row.file_name for row in refused)
         raise ExportsRefusedError(f"Some exports fail validation, among them: {names}")

@@ -1,48 +1,64 @@
 """Read a folder of CSV exports whose headers differ, keeping the order of their records.
 
 Spark's CSV reader applies one header to all files and forgets where a record stood. Here the files
-are read as splittable text, so a huge file is shared among many tasks, and a summary of each split
-supplies the file's header and the number of lines that came before.
+are read as splittable text, so a huge file is shared among many tasks. A first scan counts the
+lines of each split and notes each file's header; the second numbers and parses the lines where they
+lie. They are neither copied nor shuffled, unless records may span lines.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import split_fields
+from starmart.functions.csv_fields import ends_in_quotes, split_fields, without_byte_order_mark
 from starmart.functions.text import MISSING_TOKENS, null_if_missing
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_on, lookup
+from starmart.operators.sizing import estimated_bytes
 from starmart.schemas import SALES_COLUMNS
+from starmart.sources.export_listing import export_paths, file_name
 from starmart.sources.scratch import materialise
+from starmart.sources.spanning_records import SPLIT, join_spanning_lines
 
-_BYTE_ORDER_MARK = "\ufeff"
-_SPLIT = ("file_uri", "split_start")
+# The most that is broadcast, as stored. A split takes five integers, so this covers over 100 TB.
+MAX_BROADCAST_BYTES = 64 << 20
+_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_exports(
-    spark: SparkSession, folder: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    folder: str,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The :func:`sales_records` of a folder or a single file. A missing path is an error."""
-    return sales_records(read_lines(spark, folder), missing_tokens)
+    return sales_records(read_lines(spark, folder, multi_line), missing_tokens)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`numbered_lines` of a folder or a single file."""
-    return numbered_lines(with_origin(spark.read.text(folder)))
+def read_lines(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """The :func:`numbered_lines` of a folder or a single file.
+
+    With ``multi_line`` a line break inside quotes belongs to its field, at the cost of one shuffle.
+    """
+    lines = _text_in_fixed_splits(spark, export_paths(spark, folder))
+    if not multi_line:
+        return numbered_lines(lines)
+    records = join_spanning_lines(lines).withColumn("header_no", F.xxhash64("file_uri"))
+    return _with_headers(records, materialise(records.where("record_no = 0")))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every export, also of an empty one, which no scan would visit."""
-    uris = F.from_json(F.lit(json.dumps(spark.read.text(folder).inputFiles())), "array<string>")
+    listed = spark.read.text(export_paths(spark, folder)).inputFiles()
+    uris = F.from_json(F.lit(json.dumps(listed)), "array<string>")
     listing = spark.range(1).select(F.explode(uris).alias("uri"))
-    return listing.select(_file_name(F.col("uri")).alias("file_name"))
+    return listing.select(file_name(F.col("uri")).alias("file_name"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Keep the non-blank lines of a batch or streaming text source, each with its file split."""
-    return text.where(F.trim("value") != "").select(
+    """The lines of a batch or streaming text source, each with its file split."""
+    return text.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
@@ -50,30 +66,19 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Split and number lines that come straight from :func:`with_origin`.
+    """Split and number the non-blank lines of :func:`with_origin`, whose splits must not change.
 
     Each line gets its ``fields``, the ``header`` names of its file, a ``record_no`` within the file
-    (0 for the header itself) and a ``source_seq`` that orders all lines by file name, then place.
+    (0 for the header itself), a ``source_seq`` that orders all lines by file name, then place, and
+    whether it ``is_unclosed``: ends inside a quoted field.
     """
-    line = F.col("line")
-    unmarked = F.when(line.startswith(_BYTE_ORDER_MARK), split_fields(F.substr(line, F.lit(2))))
-    # Places hold only for one layout of the splits, which can change with the number of executors.
-    placed = materialise(
-        lines.select(
-            *_SPLIT,
-            F.monotonically_increasing_id().alias("place"),
-            split_fields(line).alias("fields"),
-            unmarked.alias("fields_without_mark"),
-        )
-    )
-    return lookup(placed, materialise(_split_summaries(placed)), _SPLIT).select(
-        "file_name",
-        (F.col("place") + F.col("record_shift")).alias("record_no"),
-        (F.col("place") + F.col("sequence_shift")).alias("source_seq"),
-        "header",
-        "sales_indexes",
-        "fields",
+    placed = lines.where(F.trim("line") != "").withColumns(
+        {"place": F.monotonically_increasing_id(), "file_no": F.xxhash64("file_uri")}
     )
+    splits = materialise(_split_summaries(placed))
+    numbers = {n: F.col("place") + F.col(f"{n}_shift") for n in ("record_no", "source_seq")}
+    numbered = _attach(placed, splits.drop("line"), ["file_no", "split_start"]).withColumns(numbers)
+    return _with_headers(numbered, splits.where(F.isnotnull("line")))
 
 
 def sales_records(lines: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -92,27 +97,68 @@ def with_sales_columns(lines: DataFrame, missing_tokens: Sequence[str]) -> DataF
     )
 
 
+def _text_in_fixed_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines that every scan finds in the same splits, even if executors come and go in between.
+
+    Spark sizes splits by the settings of the session that opened the files, and by default by the
+    number of cores at that moment. So the files are opened in a session of their own.
+    """
+    reader = spark.newSession()
+    settings = {_TASKS_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for key, value in settings.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    lines = with_origin(reader.read.text(paths))
+    no_lines = spark.range(0).select(*(F.lit(None).alias(name) for name in lines.columns)).limit(0)
+    return no_lines.union(lines)
+
+
 def _split_summaries(placed: DataFrame) -> DataFrame:
-    """One row per file split, so the windows see no more rows than the scan had pieces."""
-    splits = placed.groupBy(*_SPLIT).agg(
+    """One row per file split, of which one per distinct header carries its ``line``."""
+    # With collect_set among them, Spark hashes these aggregates instead of sorting the lines.
+    splits = placed.groupBy("file_no", "split_start").agg(
+        F.collect_set("file_uri")[0].alias("file_uri"),
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
-        F.min_by(F.coalesce("fields_without_mark", "fields"), "place").alias("first_fields"),
+        F.min_by("line", "place").alias("first_line"),
     )
-    in_file = Window.partitionBy("file_uri").orderBy("split_start")
-    in_folder = Window.orderBy("file_name", *_SPLIT)
-    next_place = F.col("last_place") + 1
+    in_file = Window.partitionBy("file_no").orderBy("split_start")
+    in_folder = Window.orderBy(file_name(F.col("file_uri")), *SPLIT)
+    by_header, next_place = Window.orderBy("header"), F.col("last_place") + 1
+    shifted = splits.withColumn("source_seq_shift", F.sum("lines").over(in_folder) - next_place)
+    headed = shifted.withColumns(
+        {
+            "record_no_shift": F.sum("lines").over(in_file) - next_place,
+            "header": F.first("first_line").over(in_file),
+        }
+    )
+    header_no = F.rank().over(by_header)
+    return headed.select(
+        "file_no",
+        "split_start",
+        "source_seq_shift",
+        "record_no_shift",
+        header_no.alias("header_no"),
+        F.when(F.row_number().over(by_header) == header_no, F.col("header")).alias("line"),
+    )
+
+
+def _with_headers(numbered: DataFrame, header_lines: DataFrame) -> DataFrame:
+    header = split_fields(without_byte_order_mark(F.col("line"))).alias("header")
     indexes = ((F.array_position("header", n) - 1).cast("int").alias(n) for n in SALES_COLUMNS)
-    return (
-        splits.withColumn("file_name", _file_name(F.col("file_uri")))
-        .withColumn("sequence_shift", F.sum("lines").over(in_folder) - next_place)
-        .withColumn("record_shift", F.sum("lines").over(in_file) - next_place)
-        .withColumn("header", F.first("first_fields").over(in_file))
-        .withColumn("sales_indexes", F.struct(*indexes))
-        .drop("lines", "last_place", "first_fields")
+    headers = header_lines.select("header_no", header, F.struct(*indexes).alias("sales_indexes"))
+    return _attach(numbered, headers, ["header_no"]).select(
+        file_name(F.col("file_uri")).alias("file_name"),
+        "record_no",
+        "source_seq",
+        "header",
+        "sales_indexes",
+        split_fields(F.col("line")).alias("fields"),
+        ends_in_quotes(F.col("line")).alias("is_unclosed"),
     )
 
 
-def _file_name(uri: Column) -> Column:
-    # A plus sign in a path is a plus sign, but url_decode would read it as a space.
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _attach(lines: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summaries are worth a far larger broadcast than usual, as otherwise every line moves."""
+    if estimated_bytes(summaries) <= MAX_BROADCAST_BYTES:
+        return join_on(lines, F.broadcast(summaries), keys)
+    return lookup(lines, summaries, keys)

@@ -44,6 +44,53 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.isFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or a whole folder. Only for what the running application made itself."""
+    system, location = hadoop_path(spark, path)
+    system.delete(location, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is free."""
+    system, location = hadoop_path(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Make a copy of a file appear whole, also on another file system."""
+    draft = f"{target.rpartition('/')[0]}/_{uuid4().hex}"
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, draft))
+    settings = spark._jsc.hadoopConfiguration()
+    java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, settings)
+    rename(spark, draft, target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)

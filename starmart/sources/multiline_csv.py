@@ -15,10 +15,11 @@ from starmart.schemas import RAW_RECORDS, SALES_COLUMNS
 RECORDS_PER_FILE = 1_000_000
 
 # Quotes are doubled, backslashes are ordinary and nothing is trimmed.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,14 +29,14 @@ _DIALECT = {
 def write_records(raw: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``source_seq`` and the sales columns to a folder that does not exist yet."""
     writer = raw.select(*RAW_RECORDS.names).write
-    writer.options(**_DIALECT, maxRecordsPerFile=records_per_file).csv(folder)
+    writer.options(**DIALECT, maxRecordsPerFile=records_per_file).csv(folder)
 
 
 def read_records(
     spark: SparkSession, folder: str, missing_tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read what :func:`write_records` wrote. Another header or a broken record is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     records = reader.schema(RAW_RECORDS).csv(folder)
     return records.withColumns(
         {name: null_if_missing(F.col(name), missing_tokens) for name in SALES_COLUMNS}

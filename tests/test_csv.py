@@ -1,6 +1,9 @@
 """Reading and checking CSV exports. The files and their faults are made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
 
 import pytest
 
@@ -58,6 +61,52 @@ def test_records_keep_their_order_across_many_splits(spark, tmp_path, configure)
     assert_same_rows(found, expected, ordered=True)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_are_neither_copied_nor_shuffled(spark, tmp_path, capsys, configure):
+    folder = write_files(tmp_path, {"a.csv": "order_id\n" + "\n".join(map(str, range(1, 5_000)))})
+    records = read_exports(spark, folder)
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Exchange hashpartitioning" not in plan
+    # As when executors have come or gone since the lines were counted.
+    configure({"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.minPartitionNum": "50"})
+    assert records.where("record_no = int(order_id)").count() == records.count() == 4_999
+
+
+def test_exports_with_hidden_names_are_read_and_markers_are_not(spark, tmp_path):
+    names = [".a.csv", "_b.csv", "c.csv"]
+    markers = dict.fromkeys(["_SUCCESS", ".d.csv.tmp"], "x\n1")
+    folder = write_files(tmp_path, markers | dict.fromkeys(names, "order_id\n1"))
+    records = read_exports(spark, folder).orderBy("source_seq")
+    assert [row.file_name for row in records.collect()] == names
+    assert sorted(row.file_name for row in list_files(spark, folder).collect()) == names
+    assert read_exports(spark, f"{folder}/_b.csv").count() == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_records_that_span_lines_and_splits_match_the_csv_module(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    chance, text = random.Random(0), io.StringIO()
+    rows = [["".join(chance.choices('ab ,"\n\n', k=6)) for _ in range(2)] for _ in range(200)]
+    rows[90][0] = "1,looks like a record\n\n" * 60
+    csv.writer(text, lineterminator="\n\n").writerows([["region", "category"], *rows])
+    folder = write_files(tmp_path, {"a.csv": text.getvalue(), "b.csv": 'category\n5" disk\nlast'})
+    records = read_exports(spark, folder, multi_line=True).orderBy("source_seq")
+    assert_same_rows(
+        records.select("record_no", "region", "category").collect(),
+        [*((n, *row) for n, row in enumerate(rows, 1)), (1, None, '5" disk'), (2, None, "last")],
+        ordered=True,
+    )
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_unclosed_quote_is_counted_and_swallows_no_record(spark, tmp_path, multi_line):
+    folder = write_files(tmp_path, {"a.csv": 'order_id,region\n1,"North\n2,South\n3,East\n'})
+    lines = read_lines(spark, folder, multi_line)
+    verdict = validate_files(list_files(spark, folder), lines).first()
+    assert (verdict.records, verdict.unclosed_quotes) == (3, 1)
+
+
 def test_validation_gives_every_file_a_verdict(spark, tmp_path):
     files = {
         "blank.csv": "\n  \n",
@@ -69,8 +118,9 @@ def test_validation_gives_every_file_a_verdict(spark, tmp_path):
         "short.csv": f'{HEADER}\n1,"a,b,c,d,e,f,g,h"\n{HEADER}\n',
     }
     folder = write_files(tmp_path, files)
+    verdicts = validate_files(list_files(spark, folder), read_lines(spark, folder))
     assert_same_rows(
-        validate_files(list_files(spark, folder), read_lines(spark, folder)).collect(),
+        verdicts.drop("unclosed_quotes").collect(),
         [
             ("blank.csv", 0, 0, 0, 8, 0, False),
             ("empty.csv", 0, 0, 0, 8, 0, False),
@@ -104,7 +154,7 @@ def test_types_are_inferred_per_file_despite_some_junk(spark, tmp_path):
 
 
 def test_multiline_files_keep_every_value(spark, tmp_path):
-    texts = [" a ", '"', '""', "\\", 'a\\"b,\\', "\n", "a\n\nb\n", "\t", "#", "e\u0301"]
+    texts = [" a ", '"', '""', "\\", 'a\\"b,\\', "\n", "a\n\nb\n", "\t", "#", "e\u0301", 'a\0"b']
     rows = [(number, *[text] * 8) for number, text in enumerate([*texts, "x\n" * 50_000, None])]
     folder = str(tmp_path / "records")
     multiline_csv.write_records(frame(spark, rows, RAW_RECORDS), folder, records_per_file=1)
