@@ -29,4 +29,4 @@ def growth_pct(current: Column, previous: Column) -> Column:
     rough = F.try_divide(100 * change.cast("double"), previous.cast("double"))
     hundredths = F.call_function("div", change * 10_000, F.nullif(previous, F.lit(0)))
     exact = F.round(hundredths.cast("decimal(20,0)") / 100, 1).cast("double")
-    return F.when(F.abs(rough) < _EXACT_GROWTH_LIMIT, exact).otherwise(rough)
+    return F.when(F.abs(rough) < _EXACT_GROWTH_LIMIT, exact).otherwise(F.round(rough, 1))

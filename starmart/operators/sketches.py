@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.nulls import not_null
-from starmart.sources.scratch import materialise
 
-# A count is off by at most 3.5 / TRACKED_VALUES of all rows, which is less than a thousandth.
-TRACKED_VALUES = 10_000
+# A count is off by about 3.5 / TRACKED_VALUES of all rows at most, far less than a thousandth.
+TRACKED_VALUES = 20_000
 _TASKS_PER_MERGE = 1_000
 
 
@@ -28,18 +27,25 @@ def heavy_hitters(
 ) -> DataFrame:
     """The ``limit`` commonest non-null values, with their ``position`` and ``approx_rows``.
 
-    The sketch names only values that stand out from its error. Where too few do, the values are
-    counted exactly instead.
+    Values are dealt to twice ``limit`` sketches by their hash, in one pass. A sketch with room to
+    spare names all its values. A full one names only those that stand out from its error, so each
+    also offers its least value, with a count of 1 unless it is named. If any is full, all have one.
     """
-    values, size = rows.select(column).where(not_null(column)), F.lit(tracked_values)
+    lanes = 2 * limit
+    size = F.lit(max(tracked_values // lanes, limit))
+    values = rows.where(not_null(column)).withColumn("_lane", F.pmod(F.xxhash64(column), lanes))
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), size).alias("sketch")
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(limit))
-    # Without a grouping key, a task that has no sketch to merge makes the combine function fail.
-    found = partial_sketches(values, [], sketch).groupBy(F.lit(True)).agg(top.alias("top"))
-    counts = materialise(found.select(F.inline("top")).toDF(column, "approx_rows"))
-    if counts.count() < limit:
-        counts = values.groupBy(column).agg(F.count("*").alias("approx_rows"))
+    named = F.call_function("approx_top_k_estimate", merged, F.lit(limit))
+    least = F.struct(F.min("least").alias("item"), F.lit(1).cast("long").alias("count"))
+    counts = (
+        partial_sketches(values, ["_lane"], sketch, F.min(column).alias("least"))
+        .groupBy("_lane")
+        .agg(F.concat(named, F.array(least)).alias("offers"))
+        .select(F.inline("offers"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.max("count").alias("approx_rows"))
+    )
     order = (F.desc("approx_rows"), F.asc(column))
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return counts.orderBy(*order).limit(limit).select(position.alias("position"), "*")

@@ -134,10 +134,15 @@ class TestHeavyHitters:
         assert [(row.position, row.name) for row in top] == [(1, "half"), (2, "quarter")]
         assert [row.approx_rows for row in top] == pytest.approx([20_000, 10_000], abs=700)
 
-    def test_evenly_spread_values_are_counted_exactly(self, spark):
-        rows = spark.range(1_000, 5_000).select(F.col("id").cast("string").alias("name"))
-        top = heavy_hitters(rows, "name", limit=2, tracked_values=10)
-        assert_same_rows(top.collect(), [(1, "1000", 1), (2, "1001", 1)], ordered=True)
+    def test_a_flat_tail_fills_the_list_in_the_same_single_pass(self, spark, capsys):
+        name = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex("id"))
+        top = heavy_hitters(spark.range(300_000).select(name.alias("name")), "name", limit=20)
+        top.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Range") == 1 and "approx_top_k_accumulate" in plan
+        rows = top.collect()
+        assert rows[0].name == "hot" and len({row.name for row in rows}) == 20
+        assert [row.approx_rows for row in rows] == pytest.approx([100_000] + [1] * 19, abs=300)
 
 
 def is_one_edit(a, b):
