@@ -100,7 +100,10 @@ def first_valid_records(
 
 def valid_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every valid record, repaired and with revenue. Repeats and further columns are kept."""
-    return with_revenue(raw.withColumns(rules.repaired_values).where(is_valid()))
+    # Unlike a filter, a generator is not pushed below the parsing, which would then run twice.
+    once_if_valid = F.explode(F.when(is_valid(), F.array(F.lit(True))))
+    parsed = raw.withColumns(rules.repaired_values)
+    return with_revenue(parsed.withColumn("_is_valid", once_if_valid).drop("_is_valid"))
 
 
 def parse_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.star import DIMENSIONS, Dimension
+from starmart.functions.dates import month_index
 from starmart.functions.money import sum_or_zero
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.keys import key_verdicts
 from starmart.operators.ordered import scan_in_order
 from starmart.reports import totals
 from starmart.schemas import MONEY_TOTAL, PRIMARY_KEYS, Star
+from starmart.sources.scratch import materialise
 
 
 def primary_key_problems(staged: Star, stored: Star) -> DataFrame:
@@ -23,17 +25,22 @@ def primary_key_problems(staged: Star, stored: Star) -> DataFrame:
 
 
 def foreign_key_problems(star: Star) -> DataFrame:
-    """One row per order and foreign key that is null or that its dimension does not know."""
-    return union_all(
-        lookup(star.orders, dimension.select(key), [key], "left_anti").select(
+    """One row per order and foreign key that is null or that its dimension does not know.
+
+    Only the distinct keys meet a dimension. The orders meet the few bad keys, and need not move.
+    """
+
+    def problems(key: str, dimension: DataFrame) -> DataFrame:
+        bad_keys = star.orders.select(key).distinct().join(dimension, key, "left_anti")
+        return lookup(star.orders, materialise(bad_keys), [key], nulls_match=True).select(
             "order_id",
             F.lit(key).alias("key_column"),
             F.col(key).alias("key_value"),
             F.when(F.col(key).isNull(), "null_key").otherwise("unknown_key").alias("problem"),
             "revenue",
         )
-        for key, dimension in (("customer_id", star.customers), ("product_id", star.products))
-    )
+
+    return problems("customer_id", star.customers).union(problems("product_id", star.products))
 
 
 def dimension_problems(star: Star) -> DataFrame:
@@ -101,10 +108,15 @@ def reconcile_reports(star: Star) -> DataFrame:
 
     Reports by region and category lose orders whose key leads nowhere; this shows how much.
     """
-    by_customer, by_product = totals.by_customer(star.orders), totals.by_product(star.orders)
+    keys = ("month", "customer_id", "product_id")
+    dated = star.orders.withColumn("month", month_index("order_date"))
+    levels = (F.grouping(key).alias(f"all_{key}") for key in keys)
+    in_one_pass = dated.groupingSets([[key] for key in keys], *keys)
+    grouped = materialise(in_one_pass.agg(*levels, *totals.orders_and_revenue()))
+    by_month, by_customer, by_product = (grouped.where(f"all_{key} = 0") for key in keys)
     reports = {
-        "overview_metrics": totals.overall(star.orders),
-        "monthly_revenue": totals.by_month(star.orders),
+        "overview_metrics": by_customer,
+        "monthly_revenue": by_month,
         "revenue_by_region": totals.by_region(by_customer, star.customers),
         "revenue_by_category": totals.by_category(by_product, star.products),
     }

@@ -71,7 +71,7 @@ def duplicate_conflicts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
     One version means harmless repeats. More mean that keeping the first discards information.
     """
-    valid = valid_sales(raw, rules)
+    valid = materialise(valid_sales(raw, rules).select("source_seq", *SALES_COLUMNS))
     repeated_ids = materialise(valid.groupBy("order_id").count().where("count > 1").drop("count"))
     repeats = lookup(valid, repeated_ids, ["order_id"], "left_semi")
     versions = repeats.groupBy(*SALES_COLUMNS).agg(

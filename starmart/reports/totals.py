@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_index, month_label
 
 
-def overall(orders: DataFrame) -> DataFrame:
-    """One row: the number of ``orders`` and their ``revenue``."""
-    return orders.agg(*orders_and_revenue())
-
-
 def by_month(orders: DataFrame) -> DataFrame:
     """Orders and revenue per ``month``. Orders without a date form a null month."""
     months = orders.groupBy(month_index("order_date").alias("month")).agg(*orders_and_revenue())

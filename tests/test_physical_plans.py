@@ -6,6 +6,8 @@ import pytest
 
 from starmart.customers import queries as customers
 from starmart.etl import queries as etl
+from starmart.etl import step_queries
+from starmart.quality import queries as quality
 from starmart.reports import queries as reports
 
 
@@ -56,6 +58,24 @@ def test_cleaning_parses_once_and_collapses_copies_before_its_only_shuffle(plan_
     assert "Python" not in above + below
 
 
+def test_dropping_invalid_records_does_not_parse_them_twice(plan_of):
+    assert "Filter " not in plan_of(step_queries.drop_incomplete)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(quality.duplicate_conflicts, "raw_sales"), (quality.reconcile_reports, "fact_orders")],
+)
+def test_checks_work_on_what_their_one_pass_has_stored(plan_of, query, table):
+    assert table not in plan_of(query)
+
+
+def test_orders_meet_the_bad_keys_and_not_the_dimensions(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    joins = re.findall(r"(\w+Join) .*, Inner", plan_of(quality.check_foreign_keys))
+    assert joins == ["BroadcastHashJoin"] * 2
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports.top_customers)
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_products_by_region_month))
