@@ -9,17 +9,18 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules
 from starmart.named_queries import named_queries
 from starmart.plans import incremental, publish, refresh
-from starmart.quality.exports import ExportsRefusedError, infer_schema, validate_files
+from starmart.quality.exports import ExportsRefusedError, infer_schema, unfit_files, validate_files
 from starmart.reports.headline import DEFAULT_LIMIT
 from starmart.schemas import PRIMARY_KEYS, RAW_SALES
 from starmart.session import build_session
 from starmart.sources import csv_exports
 from starmart.sources.jdbc import Database
+from starmart.sources.published import ForeignFolderError, superseded_folders
 from starmart.sources.scratch import materialise
 from starmart.sources.store import LoadRefusedError, StarStore
 from starmart.sources.table_set import ConcurrentWriteError, MissingTableError, TableSet
@@ -32,6 +33,7 @@ _REFUSALS = (
     AnalysisException,
     ConcurrentWriteError,
     ExportsRefusedError,
+    ForeignFolderError,
     LoadRefusedError,
     MissingTableError,
 )
@@ -52,42 +54,41 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild a store from CSV exports."""
-    rules = _rules(options)
-    refresh.full_refresh(spark, options.exports, options.store, rules, options.strict).show()
+    reading = (_rules(options), options.strict, options.multi_line)
+    refresh.full_refresh(spark, options.exports, options.store, *reading).show()
 
 
 def _ensure(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a store's headline figures, building it from CSV exports first if it is not ready."""
-    rules = _rules(options)
-    read = partial(csv_exports.read_exports, spark, options.exports, rules.missing_tokens)
-    refresh.refresh_if_not_ready(spark, read, options.store, rules).show()
+    read = partial(_records, spark, options)
+    refresh.refresh_if_not_ready(spark, read, options.store, _rules(options)).show()
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show what CSV exports would turn into, storing nothing."""
-    refresh.run_etl(spark, options.exports, _rules(options)).orders.show()
+    star = refresh.run_etl(spark, options.exports, _rules(options), multi_line=options.multi_line)
+    star.orders.show()
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the CSV exports that a strict refresh would refuse; fail if there are any."""
     files = csv_exports.list_files(spark, options.exports)
-    lines = csv_exports.read_lines(spark, options.exports)
-    refused = materialise(validate_files(files, lines, _rules(options)).where("NOT accepted"))
+    lines = csv_exports.read_lines(spark, options.exports, options.multi_line)
+    refused = materialise(unfit_files(validate_files(files, lines, _rules(options))))
     refused.orderBy("file_name").show(**_SHOWN)
     return 0 if refused.isEmpty() else 1
 
 
 def _infer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the column types and date format of each CSV export, inferred from its values."""
-    columns = infer_schema(csv_exports.read_lines(spark, options.exports))
+    columns = infer_schema(csv_exports.read_lines(spark, options.exports, options.multi_line))
     columns.orderBy("file_name", "position").show(**_SHOWN)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the unseen orders of CSV exports to a store."""
-    rules = _rules(options)
-    records = csv_exports.read_exports(spark, options.exports, rules.missing_tokens)
-    incremental.incremental_load(records, StarStore(spark, options.store), rules)
+    store = StarStore(spark, options.store)
+    incremental.incremental_load(_records(spark, options), store, _rules(options))
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,8 +122,9 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that a store's current state no longer needs."""
-    for folder in TableSet(spark, options.store).unused_folders():
+    """List the folders that a store, or a folder of published results, no longer needs."""
+    unused = TableSet(spark, options.store).unused_folders()
+    for folder in unused + superseded_folders(spark, options.store):
         print(folder)
 
 
@@ -137,15 +139,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's orders as one wide table in monthly folders, and print where it lies."""
     star = StarStore(spark, options.store).star()
-    exported = publish.export_flat_orders(star, TableSet(spark, options.output))
-    print(*exported.tables[publish.FLAT_ORDERS].paths)
+    publish.export_flat_orders(star, options.output)
+    print(f"{options.output}/{publish.FLAT_ORDERS}")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the star tables of a relational database with those of a store."""
-    database = Database(spark, options.url)
-    database.publish(StarStore(spark, options.store).star())
-    database.summary().show()
+    Database(spark, options.url).publish(StarStore(spark, options.store).star()).show()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,6 +157,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(**_SHOWN)
 
 
+def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    tokens = _rules(options).missing_tokens
+    return csv_exports.read_exports(spark, options.exports, tokens, options.multi_line)
+
+
 def _rules(options: argparse.Namespace) -> CleaningRules:
     return CleaningRules(
         missing_tokens=options.missing_token or DEFAULT_RULES.missing_tokens,
@@ -185,6 +190,10 @@ def _parser() -> argparse.ArgumentParser:
         )
         for folder in folders:
             subparser.add_argument(folder)
+        if "exports" in folders:
+            subparser.add_argument(
+                "--multi-line", action="store_true", help="quoted fields may hold line breaks"
+            )
         subparser.set_defaults(run=run)
         return subparser
 

@@ -89,6 +89,44 @@ JOIN all_products p
 GROUP BY order_id, quantity, revenue, order_date
 """
 
+CONSOLIDATE_DIMENSIONS = """
+WITH members (table_name, id, surrogate_id) AS (
+    SELECT 'customers', customer_id, min(customer_id) OVER (PARTITION BY customer_name, region)
+    FROM dim_customers
+    UNION ALL
+    SELECT 'products', product_id,
+           min(product_id) OVER (PARTITION BY product_name, category, unit_price)
+    FROM dim_products
+),
+sales (table_name, id, order_id, revenue) AS (
+    SELECT unnest(['customers', 'products']), unnest([customer_id, product_id]), order_id, revenue
+    FROM fact_orders
+)
+SELECT table_name, surrogate_id, count(DISTINCT id) - 1 AS merged_rows, count(order_id) AS orders,
+       coalesce(sum(revenue), 0) AS revenue
+FROM members LEFT JOIN sales USING (table_name, id) GROUP BY table_name, surrogate_id
+"""
+
+_DIFFERENCES = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)"
+    for name in CLEAN_COLUMN_LIST.split(", ")[1:]
+)
+
+REFRESH_CHANGE_LOG = f"""
+WITH {FEED_STEPS},
+compared AS (
+    SELECT order_id,
+           CASE WHEN o.order_id IS NULL THEN 'added'
+                WHEN n.order_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           if(change = 'changed', concat_ws(',', {_DIFFERENCES}), NULL) AS differing,
+           o.revenue AS old_revenue, n.revenue AS new_revenue
+    FROM (FROM fact_orders LEFT JOIN dim_customers USING (customer_id)
+          LEFT JOIN dim_products USING (product_id)) o
+    FULL JOIN clean n USING (order_id)
+)
+FROM compared WHERE differing IS DISTINCT FROM ''
+"""
+
 REFRESH_KEY_MAP = f"""
 WITH {FEED_STEPS}
 SELECT o.customer_id AS old_customer_id, n.customer_id AS new_customer_id,

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
-from starmart.etl.star import keyed_members, new_members, order_fact
+from starmart.etl.star import DIMENSIONS, keyed_members, new_members, order_fact
 from starmart.functions.money import sum_or_zero
 from starmart.functions.nulls import not_null
 from starmart.operators.dedup import keep_first, keep_last
-from starmart.operators.joins import join_on, union_all
+from starmart.operators.joins import join_on, lookup, union_all
 from starmart.operators.keys import narrowed_to, not_yet_stored
 from starmart.reports import totals
 from starmart.schemas import ORDERS, STAGED_ORDERS, conform
@@ -23,6 +23,7 @@ from starmart.sources.scratch import materialise, scratch_scope
 from starmart.sources.store import StarStore
 from starmart.sources.table_set import Changes, Snapshot, Table
 
+CONSOLIDATION_LOG = "last_consolidation"
 MONTHLY_SUMMARY = "monthly_summary"
 UPSERT_LOG = "last_upsert"
 UPSERT_QUARANTINE = "quarantined_orders"
@@ -78,7 +79,7 @@ def append_new_orders(staged: DataFrame, store: StarStore) -> Revision:
     return Revision(base, store.save(Changes(append={"orders": added}), base))
 
 
-def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
+def upsert_orders(staged: DataFrame, store: StarStore) -> Snapshot:
     """Insert or replace orders, the highest ``stage_seq`` of each winning.
 
     Only the files that hold a changed order are rewritten. In the same commit, the table
@@ -105,7 +106,9 @@ def upsert_orders(staged: DataFrame, store: StarStore) -> Revision:
             marks[MONTHLY_SUMMARY] = base.version + 1
         tables = store.write_all(frames)
         tables["orders"] = untouched.plus(tables["orders"])
-        return Revision(base, store.commit(base, tables, marks))
+        merged = store.commit(base, tables, marks)
+    store.reclaim()
+    return merged
 
 
 def restate_months(staged: DataFrame, store: StarStore) -> DataFrame:
@@ -117,14 +120,11 @@ def restate_months(staged: DataFrame, store: StarStore) -> DataFrame:
     base = store.snapshot()
     if not _has_current_summary(base):
         summary = Changes(replace={MONTHLY_SUMMARY: totals.by_month(base.read("orders"))})
-        store.save(summary, base, marks={MONTHLY_SUMMARY: base.version + 1})
-    revision = upsert_orders(staged, store)
+        base = store.save(summary, base, marks={MONTHLY_SUMMARY: base.version + 1})
+    states = {"before": materialise(base.read(MONTHLY_SUMMARY))}
+    states["after"] = materialise(upsert_orders(staged, store).read(MONTHLY_SUMMARY))
 
-    states = {"before": revision.before, "after": revision.after}
-    both = union_all(
-        snapshot.read(MONTHLY_SUMMARY).withColumn("state", F.lit(state))
-        for state, snapshot in states.items()
-    )
+    both = union_all(months.withColumn("state", F.lit(state)) for state, months in states.items())
     figures = []
     for state in states:
         is_state = F.col("state") == state
@@ -136,6 +136,31 @@ def restate_months(staged: DataFrame, store: StarStore) -> DataFrame:
     return both.groupBy("month").agg(*figures).withColumn("changed", changed)
 
 
+def consolidate_dimensions(store: StarStore) -> Snapshot:
+    """Of members with equal attributes keep the smallest key, and move the others' orders to it.
+
+    Null and unknown references stay. In the same commit, the table ``last_consolidation`` records
+    the ``table_name``, ``old_id`` and ``surrogate_id`` of every member that was merged away.
+    """
+    base = store.snapshot()
+    with scratch_scope(store.spark):
+        frames, moves, orders = {}, [], base.read("orders")
+        for name, dimension in DIMENSIONS.items():
+            key, members = dimension.key, base.read(name)
+            frames[name] = materialise(dimension.without_repeats(members).select(*members.columns))
+            kept = frames[name].withColumnRenamed(key, "surrogate_id")
+            paired = lookup(members, kept, dimension.attributes, nulls_match=True)
+            moved = materialise(paired.where(f"{key} != surrogate_id").select(key, "surrogate_id"))
+            moves.append(moved.toDF("old_id", "surrogate_id").withColumn("table_name", F.lit(name)))
+            if not moved.isEmpty():
+                moving = lookup(orders, moved, [key], "left")
+                orders = moving.withColumn(key, F.coalesce("surrogate_id", key))
+                frames["orders"] = orders = orders.drop("surrogate_id")
+        state = store.save(Changes(replace={**frames, CONSOLIDATION_LOG: union_all(moves)}), base)
+    store.reclaim()
+    return state
+
+
 def _compare_with_stored(staged: DataFrame, orders: Table) -> DataFrame:
     """The newest version of each staged order, with the ``stored`` values and their file."""
     newest = keep_last(staged.where(not_null("order_id")), "order_id", "stage_seq")

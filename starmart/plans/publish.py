@@ -1,4 +1,4 @@
-"""Publish reports and exports. Each run replaces the last in one commit."""
+"""Publish reports and exports. Each run replaces the last."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from starmart.functions.dates import month_of
 from starmart.operators.joins import union_all
 from starmart.reports.headline import DEFAULT_LIMIT, all_reports
 from starmart.schemas import Star
+from starmart.sources.published import replace_folders
 from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import StarStore
 from starmart.sources.table_set import Changes, Snapshot, TableSet
@@ -24,8 +25,7 @@ def publish_reports(
     """Write the seven reports of one state of a store, each to its own folder; read them back."""
     with scratch_scope(spark):
         reports = all_reports(StarStore(spark, store_folder).star(), limit)
-        published = TableSet(spark, output_folder).save(Changes(replace=reports))
-    return {name: published.read(name) for name in reports}
+        return replace_folders(spark, output_folder, reports)
 
 
 def stack_reports(published: dict[str, DataFrame]) -> DataFrame:
@@ -33,13 +33,13 @@ def stack_reports(published: dict[str, DataFrame]) -> DataFrame:
     return union_all(_long_form(name, report) for name, report in published.items())
 
 
-def export_flat_orders(star: Star, output: TableSet) -> Snapshot:
+def export_flat_orders(star: Star, output_folder: str) -> DataFrame:
     """Write the star as one wide table, ``flat_orders``, with a ``month=`` folder per month."""
     month = F.coalesce(month_of("order_date"), F.lit(UNKNOWN_MONTH))
     rows = flatten(star).select(*CLEAN_COLUMNS, month.alias("month"))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    table = output.write(FLAT_ORDERS, rows.hint("rebalance", "month"), partition_by=["month"])
-    return output.commit(output.snapshot(), {FLAT_ORDERS: table})
+    export = {FLAT_ORDERS: rows.hint("rebalance", "month")}
+    return replace_folders(rows.sparkSession, output_folder, export, ["month"])[FLAT_ORDERS]
 
 
 def publish_key_map(old: DataFrame, new: DataFrame, output: TableSet) -> Snapshot:
@@ -51,13 +51,24 @@ def _long_form(name: str, report: DataFrame) -> DataFrame:
     texts = [F.col(column) for column, kind in report.dtypes if kind == "string"]
     measures = [column for column, kind in report.dtypes if kind != "string"]
     label, sublabel, *_ = *texts, F.lit(None), F.lit(None)
-    # A sorted write numbers its files in order, so the files still tell the report's own order.
-    as_written = Window.orderBy("_metadata.file_name", "_metadata.row_index")
-    rows = report.select(
+    rows = _with_position(report).select(
         F.lit(name).alias("report"),
-        F.row_number().over(as_written).cast("long").alias("position"),
+        "position",
         label.cast("string").alias("label"),
         sublabel.cast("string").alias("sublabel"),
         *(F.col(measure).cast("double") for measure in measures),
     )
     return rows.unpivot(["report", "position", "label", "sublabel"], measures, "measure", "value")
+
+
+def _with_position(report: DataFrame) -> DataFrame:
+    """A sorted write numbers its files in order, so they still tell the report's own order."""
+    position = (F.col("_metadata.row_index") + 1).alias("position")
+    rows = report.select("*", "_metadata.file_name", position)
+    if len(report.inputFiles()) == 1:
+        return rows
+    # Part numbers outgrow their five digits, so longer names come later.
+    in_order = Window.orderBy(F.length("file_name"), "file_name")
+    earlier = (F.sum("count").over(in_order) - F.col("count")).alias("earlier")
+    starts = rows.groupBy("file_name").count().select("file_name", earlier)
+    return rows.join(starts, "file_name").withColumn("position", F.expr("position + earlier"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.etl.queries import customer_dimension
-from starmart.plans import incremental, publish
+from starmart.plans import incremental, publish, refresh
+from starmart.reports import totals
+from starmart.schemas import PRIMARY_KEYS
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.table_set import TableSet
 from starmart.sources.tables import Tables
@@ -24,7 +26,7 @@ def append_new_orders(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders after the staged ones have been merged in, each with what happened to it."""
     tables = Tables(spark, folder)
-    merged = incremental.upsert_orders(tables.staged_orders, tables.scratch_store("orders")).after
+    merged = incremental.upsert_orders(tables.staged_orders, tables.scratch_store("orders"))
     actions = merged.read(incremental.UPSERT_LOG)
     return merged.read("orders").join(actions, "order_id", "left").fillna({"action": "unchanged"})
 
@@ -55,6 +57,36 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_load(tables.raw_sales, tables.scratch_store()).flag_new("orders")
 
 
+def consolidate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer and product that is left once repeated ones are merged, with its orders."""
+    state = incremental.consolidate_dimensions(Tables(spark, folder).scratch_store())
+    member = ["table_name", "surrogate_id"]
+    merged = state.read(incremental.CONSOLIDATION_LOG).groupBy(*member).count()
+
+    def members(name: str) -> DataFrame:
+        key = PRIMARY_KEYS[name]
+        sales = state.read("orders").groupBy(key).agg(*totals.orders_and_revenue())
+        rows = state.read(name).select(key).join(sales, key, "left")
+        return rows.withColumnRenamed(key, "surrogate_id").withColumn("table_name", F.lit(name))
+
+    return (
+        union_all(map(members, ("customers", "products")))
+        .join(merged, member, "left")
+        .select(
+            *member,
+            F.coalesce("count", F.lit(0)).alias("merged_rows"),
+            F.coalesce("orders", F.lit(0)).alias("orders"),
+            F.coalesce("revenue", F.lit(0)).alias("revenue"),
+        )
+    )
+
+
+def refresh_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that a full refresh with the feed would add, remove or change."""
+    tables = Tables(spark, folder)
+    return refresh.change_log(tables.raw_sales, tables.scratch_store())
+
+
 def refresh_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Which new id each stored customer would get from a full refresh with the feed."""
     old, new = Tables(spark, folder).customers, customer_dimension(spark, folder)
@@ -71,5 +103,4 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_order_export(spark: SparkSession, folder: str) -> DataFrame:
     """The star as one wide order table, exported by month and read back."""
-    output = TableSet(spark, scratch_folder(spark))
-    return publish.export_flat_orders(Tables(spark, folder).star, output).read(publish.FLAT_ORDERS)
+    return publish.export_flat_orders(Tables(spark, folder).star, scratch_folder(spark))

@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
-from starmart.etl.star import normalise
+from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, clean_sales
+from starmart.etl.star import flatten, normalise
 from starmart.quality.exports import require_accepted, validate_files
 from starmart.reports import headline, totals
 from starmart.schemas import Star
@@ -24,12 +24,14 @@ def run_etl(
     input_folder: str,
     rules: CleaningRules = DEFAULT_RULES,
     strict: bool = False,
+    multi_line: bool = False,
 ) -> Star:
     """Turn CSV exports into the three star tables and log their sizes, storing nothing.
 
-    With ``strict``, a file that fails validation stops the job; otherwise only its bad records go.
+    With ``strict``, a file that fails validation or leaves a quote open stops the job; otherwise
+    only its bad records go. With ``multi_line``, quoted fields may hold line breaks.
     """
-    star = _star_of_exports(spark, input_folder, rules, strict)
+    star = _star_of_exports(spark, input_folder, rules, strict, multi_line)
     sizes = in_parallel(spark, lambda table: table.count(), star)
     log.info("%d customers, %d products, %d orders", *sizes)
     return star
@@ -41,6 +43,7 @@ def full_refresh(
     store_folder: str,
     rules: CleaningRules = DEFAULT_RULES,
     strict: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Replace a store's tables from CSV exports, and return the :func:`store_summary`.
 
@@ -49,7 +52,7 @@ def full_refresh(
     """
     store = StarStore(spark, store_folder)
     with scratch_scope(spark):
-        _replace(store, _star_of_exports(spark, input_folder, rules, strict))
+        _replace(store, _star_of_exports(spark, input_folder, rules, strict, multi_line))
     return store_summary(store)
 
 
@@ -79,6 +82,32 @@ def refresh_if_not_ready(
     return figures.select(F.lit(was_ready).alias("was_ready"), "*")
 
 
+def change_log(raw: DataFrame, store: StarStore, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The orders that a refresh from ``raw`` would have ``added``, ``removed`` or ``changed``.
+
+    Orders are compared by their attributes, not their keys, which a refresh numbers afresh. The
+    store is only read.
+    """
+    compared = [name for name in CLEAN_COLUMNS if name != "order_id"]
+    old, new = (
+        orders.select("order_id", F.struct(*compared).alias(side))
+        for side, orders in (("old", flatten(store.star())), ("new", clean_sales(raw, rules)))
+    )
+    differing = (F.when(~F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}")), n) for n in compared)
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    return (
+        old.join(new, "order_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "order_id",
+            change.alias("change"),
+            F.when(change == "changed", F.concat_ws(",", *differing)).alias("differing"),
+            F.col("old.revenue").alias("old_revenue"),
+            F.col("new.revenue").alias("new_revenue"),
+        )
+    )
+
+
 def store_summary(store: StarStore) -> DataFrame:
     """One row read from a store: the sizes of both dimensions and the headline figures."""
     star = store.star()
@@ -89,8 +118,10 @@ def store_summary(store: StarStore) -> DataFrame:
     )
 
 
-def _star_of_exports(spark: SparkSession, folder: str, rules: CleaningRules, strict: bool) -> Star:
-    lines = csv_exports.read_lines(spark, folder)
+def _star_of_exports(
+    spark: SparkSession, folder: str, rules: CleaningRules, strict: bool, multi_line: bool
+) -> Star:
+    lines = csv_exports.read_lines(spark, folder, multi_line)
     if strict:
         require_accepted(validate_files(csv_exports.list_files(spark, folder), lines, rules))
     return normalise(clean_sales(csv_exports.sales_records(lines, rules.missing_tokens), rules))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import key_verdicts
@@ -13,7 +14,7 @@ from starmart.session import in_parallel
 from starmart.sources import files
 from starmart.sources.table_set import Snapshot, Table, TableSet
 
-_UNREADABLE = (LookupError, ValueError, PySparkException, Py4JJavaError)
+_UNREADABLE = (LookupError, TypeError, ValueError, PySparkException, Py4JJavaError)
 
 
 class KeyAudit(NamedTuple):
@@ -40,6 +41,10 @@ class StarStore(TableSet):
         snapshot = snapshot or self.snapshot()
         return Star(*(snapshot.read(name) for name in Star._fields))
 
+    def write(self, name: str, rows: DataFrame) -> Table:
+        """Orders are sorted into files by id, so that a batch of changes meets only a few."""
+        return super().write(name, rows.orderBy("order_id") if name == "orders" else rows)
+
     def is_ready(self) -> bool:
         """Whether an order can be read. The probe never fails and changes nothing."""
         try:
@@ -57,7 +62,7 @@ class StarStore(TableSet):
     def create_schema(self) -> Snapshot:
         """Make the three tables exist with their declared types and no rows, whatever they held."""
         empty = {name: Table(schema) for name, schema in STAR_SCHEMAS.items()}
-        return self.commit(self.snapshot(), empty)
+        return self.commit(self._state_to_replace(), empty)
 
     def adopt(self, paths: Mapping[str, str]) -> Snapshot:
         """Start from existing Parquet tables, given by table name, without copying or checking.
@@ -97,15 +102,25 @@ class StarStore(TableSet):
         """Empty the store, then load ``star``.
 
         Until the load is complete the store is not ready, so a job that stops midway is noticed and
-        simply run again. A refused load brings the earlier tables back.
+        simply run again. A refused load brings the earlier tables back; after an accepted one their
+        space is reclaimed.
         """
-        earlier = self.snapshot()
+        earlier = self._state_to_replace()
         emptied = self.create_schema()
         try:
-            return self.load(star)
+            audits = self.load(star)
         except LoadRefusedError:
             self.commit(emptied, earlier.tables)
             raise
+        self.reclaim()
+        return audits
+
+    def _state_to_replace(self) -> Snapshot:
+        """The newest state. One whose manifest is damaged counts as having no tables."""
+        try:
+            return self.snapshot()
+        except _UNREADABLE:
+            return Snapshot(self.spark, self.newest_version())
 
     def _audit(self, offered: Table, stored: Table, key: str) -> KeyAudit:
         verdicts = key_verdicts(offered.read(self.spark), stored.read(self.spark), key)

@@ -7,13 +7,17 @@ folders make up each table::
     orders/3f9c.../part-00000.parquet
     _manifests/000000000007.json
 
-Readers follow the newest manifest and never see a write that did not finish. Committed files are
-never changed or removed, so a reader keeps a consistent view while a writer is at work. One job at
-a time should write to a set; a commit on top of an outdated snapshot is refused.
+Readers follow the newest manifest and never see a write that did not finish. One job at a time
+should write to a set; a commit on top of an outdated snapshot is refused.
+
+A commit removes nothing. A job that supersedes data ends with :meth:`TableSet.reclaim`, which
+removes what the running application itself wrote and no longer needs, and never anything else.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -26,6 +30,12 @@ from starmart.schemas import conform
 from starmart.session import in_parallel
 from starmart.sources import files
 
+# So many folders of like size are merged into one.
+FOLDERS_PER_MERGE = 8
+
+# By set, the data folders and manifests that this application has made and not yet removed.
+_made_here: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed after the snapshot on which a change was based."""
@@ -56,7 +66,7 @@ class Table:
     def without(self, part: "Table", spark: SparkSession) -> "Table":
         """This table less some of its folders or files. A folder that loses a file is spelt out."""
         dropped = set(part.paths)
-        opened = {path.rpartition("/")[0] for path in dropped}.intersection(self.paths)
+        opened = set(map(_parent, dropped)).intersection(self.paths)
         uris = Table(self.schema, tuple(opened)).read(spark).inputFiles()
         paths = {*self.paths, *map(files.path_of_uri, uris)} - opened
         if strays := dropped - paths:
@@ -98,22 +108,28 @@ class TableSet:
 
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
-        newest = files.last_match(self.spark, f"{self.folder}/_manifests/*.json")
-        if newest is None:
+        version = self.newest_version()
+        if not version:
             return Snapshot(self.spark)
-        manifest = json.loads(files.read_text(self.spark, newest))
+        manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
         tables = {name: self._decode(entry) for name, entry in manifest["tables"].items()}
-        return Snapshot(self.spark, manifest["version"], tables, manifest["marks"])
+        return Snapshot(self.spark, version, tables, manifest["marks"])
+
+    def newest_version(self) -> int:
+        """The number of the newest commit, or 0. It is known even if the manifest is damaged."""
+        newest = files.last_match(self.spark, f"{self.folder}/_manifests/{'[0-9]' * 12}.json")
+        return int(newest.rpartition("/")[2].removesuffix(".json")) if newest else 0
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
         return self.snapshot().read(name)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def write(self, name: str, rows: DataFrame) -> Table:
         """Write rows to a new folder, which nobody reads until it is committed."""
         path = f"{self.folder}/{name}/{uuid4().hex}"
         self._drafts.add(path)
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        _made_here[self.folder].add(path)
+        rows.write.parquet(path)
         return Table(rows.schema.toNullable(), (path,))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
@@ -127,8 +143,7 @@ class TableSet:
     def discard_drafts(self) -> None:
         """Remove the folders that this object has written and never offered to a commit."""
         while self._drafts:
-            system, location = files.hadoop_path(self.spark, self._drafts.pop())
-            system.delete(location, True)
+            self._remove(self._drafts.pop())
 
     def commit(
         self, base: Snapshot, tables: Mapping[str, Table], marks: Mapping[str, int] | None = None
@@ -143,11 +158,15 @@ class TableSet:
             "marks": state.marks,
         }
         self._drafts.difference_update(*(table.paths for table in tables.values()))
-        path = f"{self.folder}/_manifests/{state.version:012d}.json"
+        outdated = ConcurrentWriteError(f"{self.folder} has changed; run the job again")
+        if self.newest_version() != base.version:
+            raise outdated
+        path = self._manifest_path(state.version)
         try:
             files.create_text(self.spark, path, json.dumps(manifest, indent=1))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.folder} has changed; run the job again") from error
+            raise outdated from error
+        _made_here[self.folder].add(path)
         return state
 
     def save(
@@ -168,17 +187,50 @@ class TableSet:
         Sorted files cover narrow ranges, so later scans and rewrites touch fewer of them.
         """
         base = self.snapshot()
-        return self.save(Changes(replace={name: base.read(name).orderBy(sort_by)}), base)
+        state = self.save(Changes(replace={name: base.read(name).orderBy(sort_by)}), base)
+        self.reclaim()
+        return state
+
+    def merge_appends(self, base: Snapshot, name: str) -> Snapshot:
+        """Merge a table's folders once several are of like size, else leave ``base`` as it is.
+
+        The folders of a table, and the times that a row is rewritten, then grow only with the
+        logarithm of the number of appends.
+        """
+        table, tiers = base.tables[name], defaultdict(list)
+        folders = [path for path in table.paths if _parent(path) == f"{self.folder}/{name}"]
+        if len(folders) < FOLDERS_PER_MERGE:
+            return base
+        for path in folders:
+            tiers[int(math.log(files.size(self.spark, path) + 1, FOLDERS_PER_MERGE))].append(path)
+        alike = Table(table.schema, tuple(max(tiers.values(), key=len)))
+        if len(alike.paths) < FOLDERS_PER_MERGE:
+            return base
+        merged = self.write(name, alike.read(self.spark))
+        return self.commit(base, {name: table.without(alike, self.spark).plus(merged)})
+
+    def reclaim(self, *still_read: Snapshot) -> None:
+        """Remove what this application wrote, unless the newest state or one still read has it."""
+        states = (self.snapshot(), *still_read)
+        tables = (table for state in states for table in state.tables.values())
+        needed = {path for table in tables for path in table.paths}
+        needed |= {self._manifest_path(state.version) for state in states}
+        partly_needed = set(map(_parent, needed))
+        for path in _made_here[self.folder] - needed:
+            if path in partly_needed:
+                for file in set(files.glob(self.spark, f"{path}/part-*.parquet")) - needed:
+                    files.remove(self.spark, file)
+            else:
+                self._remove(path)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current state does not need: superseded or never committed.
 
-        They are left to the owner's retention policy, as only the owner knows when the last reader
-        of an old state has finished and that no write is under way.
+        Those of earlier applications are left to the owner's retention policy.
         """
         tables = self.snapshot().tables
         paths = {path for table in tables.values() for path in table.paths}
-        in_use = paths | {path.rpartition("/")[0] for path in paths}
+        in_use = paths | set(map(_parent, paths))
         return [
             folder
             for name in tables
@@ -186,6 +238,13 @@ class TableSet:
             if folder not in in_use
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/_manifests/{version:012d}.json"
+
+    def _remove(self, path: str) -> None:
+        files.remove(self.spark, path)
+        _made_here[self.folder].discard(path)
+
     def _encode(self, table: Table) -> dict:
         # Own paths are kept relative, so that the folder can be moved or copied as a whole.
         paths = [path.removeprefix(f"{self.folder}/") for path in table.paths]
@@ -194,3 +253,7 @@ class TableSet:
     def _decode(self, entry: dict) -> Table:
         paths = (p if urlsplit(p).scheme else f"{self.folder}/{p}" for p in entry["paths"])
         return Table(StructType.fromJson(entry["schema"]), tuple(paths))
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

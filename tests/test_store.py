@@ -88,6 +88,24 @@ class TestLoading:
         figures = refresh.refresh_if_not_ready(spark, lambda: raw, store.folder).first()
         assert not figures.was_ready and store.is_ready()
         assert figures.customers == store.read("customers").count()
+        assert store.unused_folders() == []
+
+    @pytest.mark.parametrize("damage", [b"", b"[]"])
+    def test_a_store_with_a_broken_manifest_is_rebuilt(self, spark, store, damage):
+        # The damage is made up for the test.
+        (local_path(store.folder) / "_manifests" / "000000000003.json").write_bytes(damage)
+        assert not store.is_ready()
+        store.replace(star_of(spark, orders=[JANUARY]))
+        assert plain_rows(store.read("orders")) == [JANUARY]
+
+    def test_a_replacement_frees_its_own_old_data_and_nothing_else(self, spark, store, tmp_path):
+        own = [local_path(path) for path in store.snapshot().tables["orders"].paths]
+        adopted = local_path(store.folder) / "orders" / ("a" * 32)
+        frame(spark, [JANUARY], ORDERS).write.parquet(str(adopted))
+        store.adopt({"orders": str(adopted)})
+        store.replace(star_of(spark, orders=[FEBRUARY]))
+        assert not any(path.exists() for path in own)
+        assert plain_rows(spark.read.parquet(str(adopted))) == [JANUARY]
 
 
 class TestCommits:
@@ -160,6 +178,16 @@ class TestIncrementalChanges:
         assert file_of_february() == untouched
         assert not any(untouched[0].split("/")[-2] in folder for folder in store.unused_folders())
 
+    def test_an_upsert_of_neighbouring_ids_rewrites_one_file(self, spark, store, as_if_large):
+        scattered = [(number * 37 % 400, *JANUARY[1:]) for number in range(400)]
+        store.replace(star_of(spark, orders=scattered))
+        before = set(store.read("orders").inputFiles())
+        batch = frame(spark, [(1, key, *FEBRUARY[1:]) for key in range(20)], STAGED_ORDERS)
+        after = incremental.upsert_orders(batch, store).read("orders")
+        assert len(before) > 2 and len(before - set(after.inputFiles())) == 1
+        on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{store.folder}/orders")
+        assert on_disk.count() == after.count() == 400
+
     def test_an_upsert_fills_an_empty_store(self, store, staged):
         store.create_schema()
         incremental.upsert_orders(staged, store)

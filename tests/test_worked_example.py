@@ -11,8 +11,8 @@ from starmart.etl.cleaning import CleaningRules
 from starmart.plans import publish, refresh
 from starmart.quality.exports import ExportsRefusedError
 from starmart.reports import headline, totals
+from starmart.sources import published
 from starmart.sources.store import StarStore
-from starmart.sources.table_set import TableSet
 from tests.comparison import assert_same_rows
 from tests.frames import plain_rows
 
@@ -114,10 +114,42 @@ def test_tables(store, name):
 def test_published_reports_replace_the_last_run(spark, store, tmp_path):
     publish.publish_reports(spark, store.folder, str(tmp_path), limit=1)
     publish.publish_reports(spark, store.folder, str(tmp_path))
-    published = TableSet(spark, str(tmp_path)).snapshot()
-    assert list(published.tables) == list(REPORTS)
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(REPORTS)
     for name, expected in REPORTS.items():
-        assert_same_rows(published.read(name).collect(), expected, ordered=True)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").collect(), expected, ordered=True)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_report_is_numbered_without_a_window_over_it(spark, store, tmp_path, capsys):
+    report = publish.publish_reports(spark, store.folder, str(tmp_path), limit=-1)["top_customers"]
+    stacked = publish.stack_reports({"all": report}).where("measure = 'total_spend'")
+    expected = [(position, *row[:2]) for position, row in enumerate(REPORTS["top_customers"], 1)]
+    assert_same_rows(stacked.select("position", "label", "sublabel").collect(), expected)
+    stacked.explain()
+    assert len(report.inputFiles()) > 1 and "row_number" not in capsys.readouterr().out
+
+
+def test_an_export_displaces_earlier_ones_and_nothing_else(spark, store, tmp_path, monkeypatch):
+    publish.export_flat_orders(store.star(), str(tmp_path))
+    monkeypatch.setattr(published, "_THIS_RUN", "_published_by_a_later_application")
+    for _ in range(2):
+        publish.export_flat_orders(store.star(), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/flat_orders").count() == len(TABLES["orders"])
+    assert len(published.superseded_folders(spark, str(tmp_path))) == 1
+
+    (tmp_path / "other" / "flat_orders").mkdir(parents=True)
+    with pytest.raises(published.ForeignFolderError):
+        publish.export_flat_orders(store.star(), str(tmp_path / "other"))
+
+
+def test_a_quoted_line_break_is_read_on_request_and_else_stops_a_strict_load(spark, tmp_path):
+    names = ["Zoe", '"Ben\nBold"', "Cal"]
+    export, folder = tmp_path / "a.csv", str(tmp_path / "store")
+    records = (f"{n},2024-01-05,{name},north,Pen,Office,10,2\n" for n, name in enumerate(names))
+    export.write_text(HEADER + "".join(records))
+    assert main(["refresh", str(export), folder, "--strict"]) == 1
+    assert main(["refresh", str(export), folder, "--strict", "--multi-line"]) == 0
+    assert StarStore(spark, folder).order_rows() == 3
 
 
 @pytest.mark.parametrize(("limit", "rows"), [(1, 1), (0, 0), (-1, None)])
@@ -186,7 +218,11 @@ def test_commands_on_parquet_input(spark, odd_tables, tmp_path, capsys):
     assert main(["upsert", f"{odd_tables}/staged_orders.parquet", store]) == 0
     orders = StarStore(spark, store).order_rows()
     assert main(["compact", store]) == 0 and StarStore(spark, store).order_rows() == orders
-    assert main(["unused", store]) == 0 and f"{store}/orders/" in capsys.readouterr().out
+    capsys.readouterr()
+    left_by_another_run = tmp_path / "store" / "orders" / ("0" * 32)
+    left_by_another_run.mkdir()
+    assert main(["unused", store]) == 0
+    assert capsys.readouterr().out.split() == [f"file:{left_by_another_run}"]
 
     arguments = ["query", "overview_metrics", odd_tables, "--output", result]
     assert main(arguments) == 0 and spark.read.parquet(result).first().total_orders == 700
