@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, valid_sales
 from starmart.etl.star import keyed_members, new_members, order_fact
 from starmart.functions.nulls import not_null
+from starmart.operators.joins import union_all
 from starmart.operators.keys import not_yet_stored
 from starmart.quality.raw_feed import invalid_reason
 from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS
-from starmart.sources import csv_exports
+from starmart.sources import csv_exports, files
+from starmart.sources.export_listing import hidden_exports, reveal
 from starmart.sources.scratch import materialise
 from starmart.sources.store import StarStore
 from starmart.sources.table_set import Changes, Snapshot, Table, TableSet
@@ -66,20 +68,27 @@ def start_csv_ingest(
     """Land the CSV exports that arrive in ``folder``, each read by its own header.
 
     Valid records go to ``landed``, typed and cleaned; the others go to ``rejected`` with a reason.
-    A file must appear whole, for instance by being renamed into the folder.
+    A file must appear whole, for instance by being renamed into the folder. Spark does not watch
+    for names that start with ``_`` or a dot, so those are looked for at the start and in each
+    batch.
     """
+    spark, copies = output.spark, f"{output.folder}/hidden_exports"
 
     def sort_records(records: DataFrame) -> dict[str, DataFrame]:
         judged = records.withColumn("reason", invalid_reason(rules))
         return {"landed": valid_sales(records, rules), "rejected": judged.where(not_null("reason"))}
 
     def additions(lines: DataFrame, _: Snapshot) -> Changes:
+        reveal(spark, hidden_exports(spark, folder), copies)
         records = csv_exports.sales_records(csv_exports.numbered_lines(lines), rules.missing_tokens)
         return Changes(append=sort_records(records.drop("source_seq")))
 
-    no_records = Table(StructType.fromDDL(_EXPORT_RECORDS)).read(output.spark)
+    no_records = Table(StructType.fromDDL(_EXPORT_RECORDS)).read(spark)
     schemas = {name: rows.schema for name, rows in sort_records(no_records).items()}
-    lines = csv_exports.with_origin(output.spark.readStream.text(folder))
+    files.make_folder(spark, copies)
+    reveal(spark, hidden_exports(spark, folder), copies)
+    texts = (runner.file_reader(spark).text(path) for path in (folder, copies))
+    lines = union_all(map(csv_exports.with_origin, texts))
     return runner.start("csv_ingest", lines, output, schemas, additions, interval=interval)
 
 

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, is_valid, parse_sales, valid_sales
+from starmart.etl.star import CUSTOMER
 from starmart.functions.nulls import not_null
 from starmart.operators.dedup import keep_last
-from starmart.operators.joins import join_on
+from starmart.operators.joins import join_on, lookup
 from starmart.operators.keys import narrowed_to
 from starmart.reports import totals
 from starmart.reports.attributes import with_product
-from starmart.schemas import STAGED_ORDERS
+from starmart.schemas import MONEY_TOTAL, STAGED_ORDERS
 from starmart.sources.scratch import materialise
 from starmart.sources.table_set import Changes, Snapshot, TableSet
 from starmart.streaming import runner
@@ -22,6 +23,13 @@ _MONTHLY_REVENUE = f"month string, {_TOTALS}, cumulative_revenue decimal(38,4)"
 _REGION_REVENUE = f"region string, {_TOTALS}, valued_orders bigint"
 _SLIDING_REVENUE = f"category string, window_start date, window_end date, {_TOTALS}"
 _LEADERBOARD = "region string, customer_name string, total_spend decimal(38,4), spend_rank bigint"
+_SPEND_LOG = (
+    StructType()
+    .add("region", "string")
+    .add("customer_name", "string")
+    .add("total_spend", MONEY_TOTAL)
+    .add("version", "long")
+)
 
 
 def start_monthly_revenue(
@@ -54,27 +62,39 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Keep ``leaderboard`` current: the ``limit`` highest spenders of each region.
 
-    Returns can push a leader off the board, so the state holds everyone's spend, not only theirs.
+    A batch logs the new totals of its own customers in ``spend_log``, and sets them against the
+    board. Only if returns lower a leader's total is that region ranked afresh from the log.
     """
     name = "leaderboard"
 
-    def update(spend: DataFrame, _: Snapshot) -> Changes:
-        region = Window.partitionBy("region")
-        place = F.row_number().over(region.orderBy(F.desc("total_spend"), "customer_name"))
-        rank = F.rank().over(region.orderBy(F.desc("total_spend"))).cast("long")
-        # Spark applies the limit before the shuffle too, so no task sees a whole region.
-        board = (
-            totals.spend_by_name(spend, customers)
-            .withColumn("place", place)
-            .where(F.col("place") <= limit)
-            .select("region", "customer_name", "total_spend", rank.alias("spend_rank"))
-        )
-        return Changes(replace={name: board})
-
-    spend = orders.where(not_null("revenue")).groupBy("customer_id").agg(*totals.sums("revenue"))
-    schemas = {name: StructType.fromDDL(_LEADERBOARD)}
+    def update(spend: DataFrame, snapshot: Snapshot) -> Changes:
+        named = spend.join(narrowed_to(customers, spend, "customer_id"), "customer_id")
+        changed = materialise(named.withColumn("version", F.lit(snapshot.version)).to(_SPEND_LOG))
+        newer = changed.select(*CUSTOMER.attributes, F.col("total_spend").alias("new_spend"))
+        leaders = snapshot.read(name)
+        met = join_on(newer, leaders, CUSTOMER.attributes, nulls_match=True)
+        shaken = materialise(met.where("new_spend < total_spend").select("region").distinct())
+
+        earlier = leaders.drop("spend_rank").withColumn("version", F.lit(-1))
+        if not shaken.isEmpty():
+            log = lookup(snapshot.read("spend_log"), shaken, ["region"], nulls_match=True)
+            earlier = earlier.unionByName(log)
+        board = _leaderboard(earlier.unionByName(changed), limit)
+        return Changes(replace={name: board}, append={"spend_log": changed})
+
+    # The few ids that share a name and region with a smaller one are counted under that one.
+    firsts = CUSTOMER.without_repeats(customers).withColumnRenamed("customer_id", "first_id")
+    paired = lookup(customers, firsts, CUSTOMER.attributes, nulls_match=True)
+    aliases = materialise(paired.where("customer_id != first_id").select("customer_id", "first_id"))
+    spend = (
+        orders.where(not_null("revenue"))
+        .join(aliases, "customer_id", "left")
+        .groupBy(F.coalesce("first_id", "customer_id").alias("customer_id"))
+        .agg(F.sum("revenue").alias("total_spend"))
+    )
+    schemas = {name: StructType.fromDDL(_LEADERBOARD), "spend_log": _SPEND_LOG}
     return runner.start(
-        name, spend, output, schemas, update, output_mode="complete", interval=interval
+        name, spend, output, schemas, update, output_mode="update", interval=interval
     )
 
 
@@ -178,6 +198,20 @@ def start_feed_quality(
     )
 
 
+def _leaderboard(spend_log: DataFrame, limit: int) -> DataFrame:
+    """Rank each customer's newest total. Spark applies the limit before the shuffle too."""
+    region = Window.partitionBy("region")
+    place = F.row_number().over(region.orderBy(F.desc("total_spend"), "customer_name"))
+    rank = F.rank().over(region.orderBy(F.desc("total_spend"))).cast("long")
+    return (
+        spend_log.groupBy("region", "customer_name")
+        .agg(F.max_by("total_spend", "version").alias("total_spend"))
+        .withColumn("place", place)
+        .where(F.col("place") <= limit)
+        .select("region", "customer_name", "total_spend", rank.alias("spend_rank"))
+    )
+
+
 def _first_arrivals(sales: DataFrame) -> DataFrame:
     """The date and revenue of each order once, from its lowest ``source_seq`` in its first batch.
 

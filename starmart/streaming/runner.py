@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.reports.totals import sums
@@ -22,11 +22,19 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age, at the cost of remembering each file's name.
+
+    By default Spark silently skips a file that is dated a week before the newest one it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder`` or below it, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_reader(spark).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -46,6 +54,8 @@ def start(
 
     The batch number is committed with the rows, so a batch that Spark replays after a failure is
     recognised and skipped. The checkpoint lies inside ``output`` and belongs with its tables.
+    Appended folders are merged as they pile up. What a batch supersedes stays readable until the
+    next batch has ended.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
     what has arrived and ends.
@@ -62,7 +72,11 @@ def start(
                 batch = materialise(batch, spark)
             snapshot = output.snapshot()
             if batch_no > snapshot.marks.get(name, -1):
-                output.save(changes_for(batch, snapshot), snapshot, marks={name: batch_no})
+                changes = changes_for(batch, snapshot)
+                state = saved = output.save(changes, snapshot, marks={name: batch_no})
+                for table in changes.append:
+                    state = output.merge_appends(state, table)
+                output.reclaim(snapshot, saved)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)

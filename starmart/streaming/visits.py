@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, valid_sales
 from starmart.functions.nulls import not_null
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_on, lookup
+from starmart.operators.keys import narrowed_to
 from starmart.sources.scratch import materialise
 from starmart.sources.table_set import Changes, Snapshot, TableSet
 from starmart.streaming import runner
 
 _CUSTOMER = ("customer_name", "region")
+_VISIT = (*_CUSTOMER, "visit_no")
 _VISIT_LOG = (
     "customer_name string, region string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
     "records bigint, orders bigint, first_slot bigint, last_slot bigint, sign int"
@@ -36,18 +38,19 @@ def start_customer_visits(
 ) -> StreamingQuery:
     """Follow the visits in a raw feed. A silence longer than ``pause`` ends a customer's visit.
 
-    A batch redoes only the visits of its own customers, from the first one that it can touch.
+    A batch is merged with the summaries of the visits that it touches. Of the stored sightings it
+    regroups only those of its own order ids, so its cost does not grow with an open visit.
     """
     seconds = int(pause.total_seconds())
 
     def update(batch: DataFrame, snapshot: Snapshot) -> Changes:
         new = materialise(_sightings(batch, seconds))
         reach = new.select(*_CUSTOMER, (F.col("slot") - 1).alias("since"))
-        stale = materialise(_standing(_rows_since(snapshot.read("visit_log"), "last_slot", reach)))
-        starts = stale.select(*_CUSTOMER, F.col("first_slot").alias("since"))
-        old = materialise(_rows_since(snapshot.read("sightings"), "slot", starts))
-        entries = _visits(new.unionByName(old), seconds).withColumn("sign", F.lit(1))
-        log = entries.unionByName(stale.withColumn("sign", F.lit(-1)))
+        near = _standing(_rows_since(snapshot.read("visit_log"), "last_slot", reach))
+        pieces = materialise(_chained(near, new, seconds))
+        entries = _visits(pieces, new, _seen_before(snapshot.read("sightings"), pieces, new))
+        stale = pieces.where("is_stored").select(*entries.columns)
+        log = entries.withColumn("sign", F.lit(1)).union(stale.withColumn("sign", F.lit(-1)))
         return Changes(append={"sightings": new, "visit_log": log})
 
     sales = valid_sales(feed, rules).where(not_null("customer_name"))
@@ -89,26 +92,76 @@ def _sightings(records: DataFrame, pause_seconds: int) -> DataFrame:
     )
 
 
-def _visits(sightings: DataFrame, pause_seconds: int) -> DataFrame:
-    """Chain slots into visits. The window sees one row per slot, however busy the customer."""
-    history = Window.partitionBy(*_CUSTOMER).orderBy("slot")
-    silence = F.col("first_at") - F.lag("last_at").over(history)
-    slots = (
-        sightings.groupBy(*_CUSTOMER, "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("is_after_pause", silence > F.make_dt_interval(secs=F.lit(pause_seconds)))
-        .select(*_CUSTOMER, "slot", F.count_if("is_after_pause").over(history).alias("visit_no"))
+def _chained(stored: DataFrame, new: DataFrame, pause_seconds: int) -> DataFrame:
+    """The pieces, new slots and stored visits, of each visit that changes, under its ``visit_no``.
+
+    The windows see one row per slot or visit, however busy the customer.
+    """
+    slots = new.groupBy(*_CUSTOMER, F.col("slot").alias("first_slot")).agg(
+        F.max("slot").alias("last_slot"),
+        F.min("first_at").alias("visit_start"),
+        F.max("last_at").alias("visit_end"),
+        F.sum("records").alias("records"),
+    )
+    history = Window.partitionBy(*_CUSTOMER).orderBy("visit_start", "is_stored")
+    visit = Window.partitionBy(*_VISIT)
+    reached = F.max("visit_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    by_size = visit.orderBy(F.desc_nulls_last("orders"), "visit_start")
+    return (
+        stored.unionByName(slots, allowMissingColumns=True)
+        .withColumn("is_stored", F.isnotnull("orders"))
+        .withColumn("is_after_pause", F.col("visit_start") - reached > pause)
+        .withColumn("visit_no", F.count_if("is_after_pause").over(history))
+        .withColumn("is_absorbed", F.col("is_stored") & (F.row_number().over(by_size) > 1))
+        .withColumn("is_untouched", F.every("is_stored").over(visit))
+        .where(~F.col("is_untouched"))
+    )
+
+
+def _seen_before(sightings: DataFrame, pieces: DataFrame, new: DataFrame) -> DataFrame:
+    """Which stored pieces already count an order id that another piece of their visit may hold.
+
+    Those are the ids of the batch and, where stored visits unite, those of all but the largest.
+    """
+    ids = new.select(*_CUSTOMER, "order_id")
+    absorbed = pieces.where("is_absorbed")
+    if (since := absorbed.agg(F.min("first_slot")).first()[0]) is not None:
+        recent = sightings.where(F.col("slot") >= since)
+        ids = materialise(ids.union(_within(recent, absorbed).select(*ids.columns)))
+    nearby = narrowed_to(sightings, ids, "order_id")
+    known = join_on(nearby, ids.distinct(), ids.columns, "left_semi", nulls_match=True)
+    counted = _within(known, pieces.where("is_stored"))
+    return counted.select(*_VISIT, "first_slot", "order_id").distinct()
+
+
+def _within(sightings: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Match sightings with the pieces that they lie in, by an equi-join on blocks of slots."""
+    first, last, own = (F.shiftright(slot, 4) for slot in ("first_slot", "last_slot", "slot"))
+    blocks = F.explode(F.sequence(first, last)).alias("block")
+    spans = pieces.select(*_VISIT, "first_slot", "last_slot", blocks)
+    met = lookup(sightings.withColumn("block", own), spans, [*_CUSTOMER, "block"], nulls_match=True)
+    return met.where("slot BETWEEN first_slot AND last_slot")
+
+
+def _visits(pieces: DataFrame, new: DataFrame, seen_before: DataFrame) -> DataFrame:
+    """Add up each visit's pieces. An id counts once, less the times that it is counted already."""
+    arrived = _within(new, pieces.where(~F.col("is_stored"))).select(*_VISIT, "order_id")
+    corrections = (
+        seen_before.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*_VISIT, "order_id")
+        .agg((1 - F.count("first_slot")).alias("orders"))
     )
     return (
-        lookup(sightings, slots, [*_CUSTOMER, "slot"], nulls_match=True)
-        .groupBy(*_CUSTOMER, "visit_no")
+        pieces.unionByName(corrections, allowMissingColumns=True)
+        .groupBy(*_VISIT)
         .agg(
-            F.min("first_at").alias("visit_start"),
-            F.max("last_at").alias("visit_end"),
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
             F.sum("records").alias("records"),
-            F.count_distinct("order_id").alias("orders"),
-            F.min("slot").alias("first_slot"),
-            F.max("slot").alias("last_slot"),
+            F.sum("orders").alias("orders"),
+            F.min("first_slot").alias("first_slot"),
+            F.max("last_slot").alias("last_slot"),
         )
         .drop("visit_no")
     )

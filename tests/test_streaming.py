@@ -1,5 +1,8 @@
 """Continuous jobs end where their batch counterparts do, through restarts and failures."""
 
+import os
+import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,9 +14,10 @@ from starmart.etl.cleaning import clean_sales
 from starmart.reports import totals
 from starmart.schemas import CUSTOMERS, ORDERS, PRODUCTS, RAW_SALES, STAGED_ORDERS
 from starmart.sources.store import StarStore
+from starmart.sources.table_set import Changes
 from starmart.sources.tables import Tables
 from starmart.streaming import ingest, live_reports, visits
-from starmart.streaming.runner import read_feed
+from starmart.streaming.runner import read_feed, start
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.frames import frame, plain_rows
 
@@ -186,6 +190,81 @@ def test_a_late_record_unites_two_visits(spark, deliver, output):
     assert united == [(0, 90, 4, 2), (120.001, 120.001, 1, 1)]
 
 
+def test_visits_match_brute_force_when_records_come_in_any_order(spark, deliver, output):
+    chance = random.Random(0)
+    events = [(chance.randrange(1_500), str(chance.randrange(6)), who) for who in "AB" * 75]
+    for batch in range(3):
+        records = [record(*event) for event in events[batch::3]]
+        deliver(frame(spark, records, RAW_SALES), visits.start_customer_visits)
+
+    chains = []
+    for minute, order_id, who in sorted(events, key=lambda event: (event[2], event[0])):
+        if not chains or chains[-1][0] != who or minute - chains[-1][1][-1] > 30:
+            chains.append((who, [], set()))
+        chains[-1][1].append(minute)
+        chains[-1][2].add(order_id)
+    found = visits.current_visits(output.read("visit_log")).drop("region", "visit_end").collect()
+    assert_same_rows(
+        found,
+        [(who, NIGHT + timedelta(minutes=at[0]), len(at), len(ids)) for who, at, ids in chains],
+    )
+
+
+def test_an_open_visit_is_not_regrouped_by_later_batches(spark, deliver, output, monkeypatch):
+    regrouped, add_up = [], visits._visits
+
+    def counting(pieces, new, seen_before):
+        regrouped.append(new.count() + seen_before.count())
+        return add_up(pieces, new, seen_before)
+
+    monkeypatch.setattr(visits, "_visits", counting)
+    for first in (0, 100, 200):
+        records = [record(number / 10, str(number)) for number in range(first, first + 101)]
+        deliver(frame(spark, records, RAW_SALES), visits.start_customer_visits)
+    visit = visits.current_visits(output.read("visit_log")).first()
+    assert (visit.records, visit.orders, regrouped) == (303, 301, [101, 102, 102])
+
+
+def test_a_batch_logs_only_its_own_customers(spark, deliver, output):
+    customers = frame(spark, [(n, f"c{n}", None) for n in range(50)], CUSTOMERS)
+    for buyers in (range(50), [7, 7]):
+        orders = frame(spark, [(0, who, 1, 1, 40 + who, None) for who in buyers], ORDERS)
+        deliver(orders, lambda feed, out: live_reports.start_top_customers(feed, customers, out, 2))
+    assert output.read("spend_log").count() == 51
+    board = output.read("leaderboard").collect()
+    assert_same_rows(board, [(None, "c7", 141, 1), (None, "c49", 89, 2)])
+
+
+def test_files_count_however_old_and_whatever_their_names(spark, output, tmp_path):
+    feed, inbox, year_ago = tmp_path / "feed", tmp_path / "inbox", time.time() - 365 * 86_400
+    inbox.mkdir()
+    landing = StarStore(spark, str(tmp_path / "landing"))
+    for names, date in ((["a.csv"], time.time()), (["b.csv", "_c.csv"], year_ago)):
+        frame(spark, [record(0, "1")], RAW_SALES).write.parquet(str(feed / names[0]))
+        for name in names:
+            (inbox / name).write_text("order_id,order_date,unit_price\n1,2024-01-01,2\n")
+        for path in [*(feed / names[0]).iterdir(), *(inbox / name for name in names)]:
+            os.utime(path, (date, date))
+        records = read_feed(spark, str(feed), RAW_SALES)
+        live_reports.start_feed_quality(records, output).awaitTermination()
+        ingest.start_csv_ingest(str(inbox), landing).awaitTermination()
+    assert output.read("feed_quality").first().records == 2
+    landed = landing.read("landed").select("file_name").collect()
+    assert_same_rows(landed, [("a.csv",), ("b.csv",), ("_c.csv",)])
+
+
+def test_folders_and_manifests_do_not_pile_up(spark, output, tmp_path):
+    numbers = spark.range(20, numPartitions=20)
+    numbers.write.parquet(str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), numbers.schema, files_per_batch=1)
+    tables = {"numbers": numbers.schema}
+    query = start("copy", feed, output, tables, lambda rows, _: Changes(append={"numbers": rows}))
+    query.awaitTermination()
+    assert_same_rows(output.read("numbers").collect(), numbers.collect())
+    assert len(list((tmp_path / "output" / "numbers").iterdir())) <= 8
+    assert len(list((tmp_path / "output" / "_manifests").glob("*.json"))) <= 3
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, output, tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
