@@ -40,9 +40,10 @@ class QualityModel:
         counts as 0. See :meth:`Network.fit` for labels that are all alike or absent.
         """
         vectors = WordVectors.learn(spread(docs.select("text")))
-        usable = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id")
+        usable = labels.where(F.col("quality").isin(0, 1))
         rated = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        chosen = F.broadcast(_sample(materialise(rated), max_examples))
+        present = rated.join(docs.select("doc_id").distinct(), "doc_id")
+        chosen = F.broadcast(_sample(materialise(present), max_examples))
         features = text_column("text", vectors, _pooled_lists, "array<float>")
         examples = (
             docs.select("doc_id", "text")
