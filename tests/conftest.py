@@ -3,14 +3,18 @@
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session
+from starmart.sources.files import java_class
 from tests import odd_data
 from tests.settings import AS_IF_LARGE, UNUSUAL, session_settings
 
+LOSSES = 20
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -46,6 +50,24 @@ def unusual_session(configure) -> None:
     configure(UNUSUAL)
 
 
+@pytest.fixture
+def unreliable_executor(spark):
+    """Make Spark forget all shuffle output again and again, as it does when an executor dies."""
+    environment = java_class(spark, "org.apache.spark.SparkEnv").get()
+    done = Event()
+
+    def lose_output():
+        for _ in range(LOSSES):
+            if not done.wait(0.2):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose_output)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,36 +1,13 @@
 """Results stay exact when shuffle output is lost and stages have to run again."""
 
-from threading import Event, Thread
-
 import pytest
 
 from starmart.customers import duckdb_sql as customers_sql
 from starmart.customers.queries import customer_order_history
 from starmart.etl import duckdb_sql as etl_sql
 from starmart.etl.queries import order_fact
-from starmart.sources.files import java_class
 from tests.comparison import assert_matches_sql
 
-LOSSES = 20
-
-
-@pytest.fixture
-def unreliable_executor(spark):
-    """Make Spark forget all shuffle output again and again, as it does when an executor dies."""
-    environment = java_class(spark, "org.apache.spark.SparkEnv").get()
-    done = Event()
-
-    def lose_output():
-        for _ in range(LOSSES):
-            if not done.wait(0.2):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose_output)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
 
 @pytest.mark.usefixtures("as_if_large", "unreliable_executor")
 @pytest.mark.parametrize(
