@@ -6,15 +6,17 @@ another token, by a hash of its path, and is split again, so similar sets tend t
 Small buckets are compared by brute force, on one byte of each token. Enough runs are made for the
 target recall, and they share their Spark jobs.
 
-Spark makes the splits until a bucket fits a task, and the task makes the rest. The result is a
-forest that connects the candidates, so its size is linear even where all sets are alike.
+Spark makes the splits until a bucket fits a task, and the task makes the rest. No split can shrink
+a crowd of near copies, so the sets of a crowded bucket are also compared with one pivot. If nearly
+all resemble it, or the path is at its end, the others are compared by brute force in tiles. The
+result is a forest that connects the candidates, so its size is linear even where all sets are
+alike.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm import bloom
 from starmart.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ranges
 from starmart.llm.components import label_nodes
+from starmart.llm.tiles import deal_to_tiles
 from starmart.llm.workers import map_groups, run_bounds
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.scratch import materialise
@@ -47,7 +50,7 @@ class ChosenPath:
     recall: float = 0.999
     depth: int = 5
     brute_force_sets: int = 32
-    task_sets: int = 4_096
+    task_sets: int = 1_024
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -72,28 +75,46 @@ class ChosenPath:
     def candidate_forest(self, sets: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` that connect the candidates among rows of ``node`` and ``SKETCH``."""
         rows = sets.select(F.explode("roots").alias("bucket"), "node", "sketch")
-        settled = []
-        for depth in count(1):
-            sizes = rows.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("node").alias("b"))
-            shared = materialise(sizes.where("sets > 1"))
+        fitting, stars = [], []
+        for depth in range(1, self.depth + 1):
+            sizes = rows.groupBy("bucket").agg(F.count("*"), F.min("node"))
+            shared = materialise(sizes.toDF("bucket", "sets", "pivot").where("sets > 1"))
             # Most sets are alone in their bucket, and are dropped before their sketches move.
             rows = bloom.sieve(rows, F.col("bucket"), shared.select("bucket")).possible
-            crowded = shared.where(F.col("sets") > self.task_sets).select("bucket", "b")
+            crowded = shared.where(F.col("sets") > self.task_sets).drop("sets")
             if crowded.isEmpty():
-                return self._search([*settled, rows.withColumn("depth", F.lit(depth))]).distinct()
-
-            marked = materialise(lookup(rows, materialise(crowded), ["bucket"], "left"))
-            settled.append(marked.where("b IS NULL").drop("b").withColumn("depth", F.lit(depth)))
-            rows = marked.where("b IS NOT NULL")
-            if depth == self.depth:
-                # So many sets that agree in every token of a path are all candidates.
-                return self._search(settled).union(rows.select("node", "b")).distinct()
+                fitting.append(_for_tasks(rows, "bucket", depth))
+                break
+
+            marked = materialise(self._against_pivots(rows, materialise(crowded), sets))
+            fitting.append(_for_tasks(marked.where("pivot IS NULL"), "bucket", depth))
+            crowds = self._with_blocks(marked.where("pivot IS NOT NULL"))
+            stars.append(marked.where("is_core AND node != pivot").select("node", "pivot"))
+            is_settled = (F.col("fringe_blocks") <= 1) | F.lit(depth == self.depth)
+            tiled = deal_to_tiles(crowds.where(is_settled), "bucket")
+            fitting.append(_for_tasks(tiled, "tile", self.depth))
             token = F.substring("sketch", (F.pmod("bucket", F.lit(TOKENS)) + 1).cast("int"), 1)
-            rows = rows.select(F.xxhash64("bucket", token).alias("bucket"), "node", "sketch")
-
-    def _search(self, settled: list[DataFrame]) -> DataFrame:
-        work = partial(self._search_buckets, self.min_matches)
-        return map_groups(union_all(settled), "bucket", work, "a long, b long")
+            child = F.xxhash64("bucket", token).alias("bucket")
+            rows = crowds.where(~is_settled).select(child, "node", "sketch")
+
+        search = partial(self._search_buckets, self.min_matches)
+        found = map_groups(union_all(fitting), "bucket", search, "a long, b long")
+        return union_all(edges.toDF("a", "b") for edges in (found, *stars)).distinct()
+
+    def _against_pivots(self, rows: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+        """Add the ``pivot`` of a crowded bucket, and whether the set ``is_core``: resembles it."""
+        sketches = sets.select(F.col("node").alias("pivot"), F.col("sketch").alias("model"))
+        met = lookup(rows, materialise(crowded.join(sketches, "pivot")), ["bucket"], "left")
+        places = F.sequence(F.lit(1), F.length("model"))
+        same = F.filter(places, lambda i: F.substring("sketch", i, 1) == F.substring("model", i, 1))
+        is_core = F.array_size(same) >= self.min_matches
+        return met.select(*rows.columns, "pivot", is_core.alias("is_core"))
+
+    def _with_blocks(self, crowds: DataFrame) -> DataFrame:
+        """Add the blocks, of half a task each, that a bucket's fringe and its core take."""
+        parts = {"fringe_blocks": ~F.col("is_core"), "core_blocks": F.col("is_core")}
+        blocks = (F.ceil(2 * F.count_if(parts[n]) / self.task_sets).alias(n) for n in parts)
+        return lookup(crowds, materialise(crowds.groupBy("bucket").agg(*blocks)), ["bucket"])
 
     def _search_buckets(self, min_matches: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Finish the recursion for whole buckets, one level of all of them at a time."""
@@ -147,6 +168,10 @@ def sketch(sets: Ragged, runs: int) -> dict[str, pa.Array]:
     }
 
 
+def _for_tasks(rows: DataFrame, bucket: str, depth: int) -> DataFrame:
+    return rows.select(F.col(bucket).alias("bucket"), "node", "sketch", F.lit(depth).alias("depth"))
+
+
 def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).sum(axis=1, dtype=np.uint8)
 

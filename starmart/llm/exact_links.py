@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import Ragged, bounds_of, lists_of
 from starmart.llm.components import lowest_reachable
 from starmart.llm.shingles import shingle_sets
+from starmart.llm.tiles import deal_to_tiles
 from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds, text_slices
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import shuffle_tasks
@@ -81,7 +82,8 @@ class ExactLinks:
         )
         placed = lookup(deltas, materialise(layouts), ["group"])
         core = placed.where(is_core).selectExpr("node", "core_node", "core_copies - copies")
-        tiled = _dealt_to_tiles(placed.repartition(shuffle_tasks(placed), "node"))
+        dealt = deal_to_tiles(placed.repartition(shuffle_tasks(placed), "node"), "group")
+        tiled = dealt.select("tile", "block", "other", "node", "copies", "size", "delta")
         return map_groups(tiled, "tile", self._compare_tiles, _FINDINGS).union(core)
 
     def _centres(self, members: DataFrame) -> DataFrame:
@@ -134,18 +136,6 @@ class ExactLinks:
         return similar
 
 
-def _dealt_to_tiles(placed: DataFrame) -> DataFrame:
-    """Copy each text to the tile of its ``block`` with every ``other`` one that it must meet."""
-    fringe, core, is_core = F.col("fringe_blocks"), F.col("core_blocks"), F.col("is_core")
-    lot = F.xxhash64("node", "group")
-    block = F.when(is_core, fringe + F.pmod(lot, core)).otherwise(F.pmod(lot, fringe))
-    others = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
-    in_blocks = placed.where(fringe > 0).withColumn("block", block)
-    dealt = in_blocks.withColumn("other", F.explode(others))
-    tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
-    return dealt.select(tile.alias("tile"), "block", "other", "node", "copies", "size", "delta")
-
-
 def _overlaps(sets: Sequence[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     """How many elements each two different sets share. Elements of one set only are left out."""
     elements = np.concatenate(sets)
