@@ -8,10 +8,8 @@ Every function returns one row per input row, with its ``doc_id`` as it is; othe
 ignored. A null text has no tokens, and the strings of special tokens are ordinary text.
 """
 
-from array import array
 from base64 import b64decode
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.llm import splitter
 from starmart.llm.arrays import Ragged, bounds_of, bytes_of, lists_of
 from starmart.llm.corpus import valid_text
-from starmart.llm.pair_merging import merge_pairs
+from starmart.llm.pair_merging import PairMerger
 from starmart.llm.workers import Batches, map_batches, row_slices, text_slices
 from starmart.sources.files import read_text
 
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 600_000
+_SLICE_BYTES = 1 << 20
 _ENCODED = "ids array<int>, offsets array<int>"
 
 
@@ -36,7 +35,9 @@ class ByteBpe:
             raise ValueError("Ranks must count from 0 without gaps")
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
-        self._ranks = dict(ranks)
+        self._merger = PairMerger(ranks)
+        self._tokens = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
+        self._cache: dict[bytes, bytes] = {}
         self._spellings = bytes_of(pa.array(sorted(ranks, key=ranks.get)))
 
     @classmethod
@@ -51,7 +52,7 @@ class ByteBpe:
         symbols = splitter.classify(data)
         bounds = symbols.piece_bounds(splitter.scan_states(symbols.classes))
         distinct, which = splitter.distinct_pieces(data.values, bounds)
-        packed = bytes_of(pa.array(list(map(self._cached_ids, distinct)), pa.binary()))
+        packed = bytes_of(pa.array(self._packed_ids(distinct), pa.binary()))
         pieces = Ragged(packed.values.view(np.int32), packed.bounds // 4).take(which)
         return Ragged(pieces.values, pieces.bounds[np.searchsorted(bounds, data.bounds)])
 
@@ -63,19 +64,23 @@ class ByteBpe:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each row of ids spells."""
-        if ((ids.values < 0) | (ids.values >= len(self._ranks))).any():
+        if ((ids.values < 0) | (ids.values >= len(self._tokens))).any():
             raise ValueError("An id is not in the vocabulary")
         tokens = self._spellings.take(ids.values)
         return Ragged(tokens.values, tokens.bounds[ids.bounds]).as_binary().cast(pa.binary())
 
-    @cached_property
-    def _cached_ids(self) -> Callable[[bytes], bytes]:
-        return lru_cache(CACHED_PIECES)(self._packed_ids)
-
-    def _packed_ids(self, piece: bytes) -> bytes:
-        ranks = self._ranks
-        tokens = [piece] if piece in ranks else merge_pairs(piece, lambda a, b: ranks.get(a + b))
-        return array("i", [ranks[token] for token in tokens]).tobytes()
+    def _packed_ids(self, distinct: pa.Array) -> list[bytes]:
+        """The ids of each piece as bytes. A full cache starts again from the whole tokens."""
+        if not 0 < len(self._cache) < len(self._tokens) + CACHED_PIECES:
+            self._cache = dict(self._tokens)
+        pieces = _as_list(distinct)
+        packed = list(map(self._cache.get, pieces))
+        if unknown := [index for index, ids in enumerate(packed) if ids is None]:
+            merged = self._merger.merge(bytes_of(distinct).take(np.array(unknown)))
+            fresh = Ragged(merged.values.view(np.uint8), 4 * merged.bounds).as_binary()
+            for index, ids in zip(unknown, _as_list(fresh)):
+                self._cache[pieces[index]] = packed[index] = ids
+        return packed
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe, with_decoded: bool = False) -> DataFrame:
@@ -87,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, with_decoded: bool = False) ->
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
                 ids = shared.value.encode(texts)
                 columns = {"ids": ids.as_lists(), "offsets": shared.value.offsets(ids).as_lists()}
                 if with_decoded:
@@ -110,3 +115,7 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     ids = encoded.select(encoded["doc_id"].cast("long"), "ids")
     return map_batches(ids, task, "doc_id long, decoded binary")
+
+
+def _as_list(binaries: pa.Array) -> list[bytes]:
+    return binaries.to_numpy(zero_copy_only=False).tolist()

@@ -1,8 +1,15 @@
-"""Byte-pair merging of one piece of text."""
+"""Byte-pair merging: of one piece of any length, or of many short pieces at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from heapq import heappop, heappush
 
+import numpy as np
+
+from starmart.llm.arrays import Ragged, bounds_of, ranges
+
+_SHORT_BYTES = 48
+_NO_MERGE = np.iinfo(np.int64).max
+
 type RankOf = Callable[[bytes, bytes], int | None]
 
 
@@ -34,3 +41,41 @@ def merge_pairs(piece: bytes, rank_of: RankOf) -> list[bytes]:
             if left:
                 offer(previous[left])
     return [piece[start : end_of[start]] for start in range(size) if end_of[start]]
+
+
+class PairMerger:
+    """Merges by a vocabulary in which a token's id is also the rank of the merge that makes it."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = dict(ranks)
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._pairs, self._pair_ids = np.array([*sorted(pairs), (_NO_MERGE, _NO_MERGE)]).T.copy()
+
+    def merge(self, pieces: Ragged) -> Ragged:
+        """The ids of each piece. Short ones with equally many tokens take each step together."""
+        ids, starts, counts = self._byte_ids.take(pieces.values), pieces.bounds[:-1], pieces.lengths
+        is_long = counts > _SHORT_BYTES
+        for width in range(counts[~is_long].max(initial=0), 1, -1):
+            rows = np.flatnonzero(counts == width)
+            tokens = ids[starts[rows, None] + np.arange(width)]
+            pairs = tokens[:, :-1] << 32 | tokens[:, 1:]
+            found = np.searchsorted(self._pairs, pairs)
+            joined = np.where(self._pairs[found] == pairs, self._pair_ids[found], _NO_MERGE)
+            from_best = np.arange(width - 1) - joined.argmin(axis=1, keepdims=True)
+            shorter = np.choose(np.sign(from_best) + 1, [tokens[:, :-1], joined, tokens[:, 1:]])
+            merges = joined.min(axis=1) < _NO_MERGE
+            ids[starts[rows[merges], None] + np.arange(width - 1)] = shorter[merges]
+            counts[rows[merges]] -= 1
+
+        for row in np.flatnonzero(is_long):
+            piece = pieces.values[starts[row] :][: counts[row]].tobytes()
+            parts = merge_pairs(piece, lambda left, right: self._ranks.get(left + right))
+            ids[starts[row] :][: len(parts)] = [self._ranks[part] for part in parts]
+            counts[row] = len(parts)
+        return Ragged(ids[ranges(starts, counts)].astype(np.int32), bounds_of(counts))

@@ -115,10 +115,10 @@ def scan_states(classes: np.ndarray) -> np.ndarray:
     return functions[:, 0].take(covered)
 
 
-def distinct_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+def distinct_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct pieces between ``bounds``, and for each piece which of them it is."""
     coded = Ragged(data, bounds).as_binary().dictionary_encode()
-    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+    return coded.dictionary, coded.indices.to_numpy()
 
 
 @cache

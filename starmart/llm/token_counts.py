@@ -75,7 +75,7 @@ class TokenCounter:
         symbols = splitter.classify(data)
         bounds = symbols.piece_bounds(states_by_chunks(symbols.classes))
         distinct, which = splitter.distinct_pieces(data.values, bounds)
-        emitted = np.fromiter(map(self._transducer.run, distinct), np.int64, len(distinct))
+        emitted = np.fromiter(map(self._transducer.run, distinct.to_pylist()), np.int64)
         return np.diff(bounds_of(emitted.take(which))[np.searchsorted(bounds, data.bounds)])
 
     @cached_property
