@@ -31,7 +31,7 @@ def test_matches_brute_force_even_with_a_saturated_filter(spark, as_if_large, fi
     assert sorted(kept) == [row for row in sorted(docs.collect()) if row.doc_id in firsts.values()]
 
 
-def test_one_of_repeated_rows_stays_and_a_missing_id_comes_last(spark):
+def test_one_of_repeated_rows_stays_and_a_missing_id_comes_last(spark, unreliable_executor):
     docs = corpus(spark, [(None, "a"), (5, "a"), (5, "a"), (None, "b"), (None, "b"), (5, "c")])
     assert Counter(map(tuple, drop_exact_duplicates(docs).collect())) == Counter(
         [(5, "a"), (None, "b"), (5, "c")]

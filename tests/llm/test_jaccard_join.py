@@ -90,7 +90,7 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_never(spark):
     assert all(n % 2 == 0 for n in linked)
 
 
-def test_the_first_document_of_each_class_stays(spark):
+def test_the_first_of_each_class_stays_though_shuffles_get_lost(spark, unreliable_executor):
     rows = crowded_corpus()
     firsts = {class_id for _, class_id, _, _ in brute_force(rows)}
     kept = drop_near_duplicates(corpus(spark, rows + rows[:50]))

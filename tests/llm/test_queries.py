@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import duckdb_sql, queries
+from starmart.session import in_parallel
 from starmart.sources.scratch import materialise
 from tests.comparison import assert_matches_sql
 from tests.llm.texts import with_clashing_columns
@@ -19,6 +20,7 @@ PER_DOCUMENT = [
     queries.token_counts,
     queries.near_duplicate_classes,
 ]
+OTHERS = [queries.url_verdicts, queries.chat_perspectives]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_corpus"])
@@ -28,17 +30,23 @@ def test_query_matches_its_sql(spark, request, query, tables):
     assert_matches_sql(query(spark, folder), folder, getattr(duckdb_sql, query.__name__.upper()))
 
 
-@pytest.mark.parametrize("query", PER_DOCUMENT)
-def test_every_odd_document_gets_one_row(spark, odd_corpus, query):
-    ids = [row.doc_id or 0 for row in query(spark, odd_corpus).collect()]
-    assert sorted(ids) == [0, 0, 1, 1, 2, 3, 4, 4, 5, 6, 7]
+def results(spark, folder, wanted):
+    """The rows of each query by name. They run side by side, since small jobs mostly wait."""
+    rows = in_parallel(spark, lambda query: query(spark, folder).collect(), wanted)
+    return {query.__name__: found for query, found in zip(wanted, rows)}
 
 
-@pytest.mark.parametrize(
-    "query", [*PER_DOCUMENT, queries.url_verdicts, queries.chat_perspectives, corpus_pipeline.run]
-)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_every_odd_row_is_accounted_for(spark, odd_corpus):
+    found = results(spark, odd_corpus, [*PER_DOCUMENT, *OTHERS])
+    assert len(found.pop("url_verdicts")) == 4
+    assert sorted(row.n_turns for row in found.pop("chat_perspectives")) == [1, 2]
+    ids = {name: sorted(row.doc_id or 0 for row in rows) for name, rows in found.items()}
+    assert ids == dict.fromkeys(found, [0, 0, 1, 1, 2, 3, 4, 4, 5, 6, 7])
+
+
+def test_empty_tables_give_no_rows(spark, empty_corpus):
+    found = results(spark, empty_corpus, [*PER_DOCUMENT, *OTHERS, corpus_pipeline.run])
+    assert found == dict.fromkeys(found, [])
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, odd_corpus):
