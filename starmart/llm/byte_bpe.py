@@ -6,6 +6,8 @@ shuffled.
 
 Every function returns one row per input row, with its ``doc_id`` as it is; other columns are
 ignored. A null text has no tokens, and the strings of special tokens are ordinary text.
+
+A text of any length is encoded whole, repeated rows alike, and no documents give no rows.
 """
 
 from base64 import b64decode

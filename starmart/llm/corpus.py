@@ -2,6 +2,8 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Either may be null, ids and whole
 rows may repeat, and other columns may have any name. A null text counts as an empty one.
+
+Texts of any length are taken whole, and a corpus without rows gives a result without rows.
 """
 
 from string import ascii_lowercase, ascii_uppercase

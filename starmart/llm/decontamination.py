@@ -11,6 +11,8 @@ The corpus is scanned and never shuffled. The benchmark side is broadcast in blo
 
 Null and empty texts have no words. Rows with a null or repeated ``doc_id`` are each judged by their
 own text. An item without an ``item_id`` is found like any other but cannot be named.
+
+A text of any length is searched whole. No documents give no rows, and no items give no hits.
 """
 
 import math

@@ -8,6 +8,9 @@ Two rows are linked if their texts are identical or their shingle sets reach the
 class is what links connect. A text of fewer words than a shingle is one shingle. A text without
 words is linked to identical ones only, null counting as empty. Repeated rows are linked like any
 other copies, and ids play no part in a link.
+
+A text of any length is shingled whole, and no documents give no rows. If different texts of a
+class tie for the smallest id, the one with the smaller SHA-256 stays.
 """
 
 from functools import partial

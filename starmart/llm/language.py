@@ -6,6 +6,8 @@ finds the proportions under which the segments are likeliest. Languages are then
 time, largest first, for as long as the likelihood gains more than a further language costs.
 
 The model takes half a megabyte per language whatever the corpus, and no text is ever shuffled.
+
+A text of any length is read whole, and no documents give no rows.
 """
 
 from dataclasses import dataclass

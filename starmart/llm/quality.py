@@ -3,6 +3,8 @@
 The word vectors are learned from every text, without labels. Only the network is fitted on a
 sample, of at most ``max_examples`` labelled documents. A score depends on the text alone, and no
 text is ever shuffled. A null text is scored like an empty one, and repeated rows get equal scores.
+
+A text of any length is pooled whole, and no documents give no rows.
 """
 
 from dataclasses import dataclass

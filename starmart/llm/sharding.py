@@ -3,6 +3,8 @@
 Sorting by one column lets readers skip files by that column only. The curve visits a grid of
 several columns so that every run of it stays in a small box, and a filter on any of them skips most
 shards.
+
+Other columns, texts of any length among them, are carried along. No rows give no shards.
 """
 
 from collections.abc import Sequence

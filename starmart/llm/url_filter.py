@@ -8,6 +8,8 @@ Bayes). A host is blocked only if even a lower bound of its posterior is too hig
 
 Pages are reduced to counts per host before anything is shuffled, and the joins back to hosts and
 pages salt hot keys.
+
+No pages give no rows, and a page or URL of any length is taken whole.
 """
 
 from collections.abc import Sequence
