@@ -1,23 +1,13 @@
 """Count tokens with a tokenizer compiled to finite-state transducers; no ids are ever made.
 
-Two deterministic transducers run in cascade.
-
-The first is the automaton of :mod:`starmart.llm.splitter`, which emits the cuts between pieces. The
-text is cut into chunks of equal length, wherever they fall. All chunks run side by side from every
-state, which gives each a map from entry to exit state, and a parallel prefix scan composes the maps
-into the state that each chunk really starts in (Mytkowicz, Musuvathi and Schulte, 2014).
-
-The second is compiled from the merges. Its state is the tail of the piece whose tokens can still
-change, and each transition carries the number of tokens that it settles. It has far too many states
-for a full table or for state maps, so a transition is compiled when it is first needed; and as it
-starts afresh at every cut, the first transducer's scan is all that the chunks depend on.
+The two machines of :mod:`starmart.llm.transducers` run in cascade: the first cuts the texts of a
+batch into pieces, and the second counts the tokens of each distinct piece.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
-from itertools import accumulate
+from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +18,10 @@ from pyspark.sql import functions as F
 from starmart.llm import splitter
 from starmart.llm.arrays import bounds_of, bytes_of
 from starmart.llm.corpus import or_empty
-from starmart.llm.pair_merging import merge_pairs
-from starmart.llm.splitter import NEXT_STATE, State
+from starmart.llm.transducers import MergeTransducer, splitter_states
 from starmart.llm.workers import text_column
 from starmart.sources.files import read_text
 
-CHUNK_SYMBOLS = 64
-# The compiled transitions are dropped when there are this many, which bounds a worker's memory.
-MAX_TRANSITIONS = 600_000
-
 # The bytes that a byte-level vocabulary writes as themselves. It numbers the rest from 256.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -73,67 +58,16 @@ class TokenCounter:
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         data = bytes_of(texts)
         symbols = splitter.classify(data)
-        bounds = symbols.piece_bounds(states_by_chunks(symbols.classes))
+        bounds = symbols.piece_bounds(splitter_states(symbols.classes))
         distinct, which = splitter.distinct_pieces(data.values, bounds)
-        emitted = np.fromiter(map(self._transducer.run, distinct.to_pylist()), np.int64)
+        emitted = self._transducer.count(bytes_of(distinct))
         return np.diff(bounds_of(emitted.take(which))[np.searchsorted(bounds, data.bounds)])
 
     @cached_property
-    def _transducer(self) -> "MergeTransducer":
+    def _transducer(self) -> MergeTransducer:
         return MergeTransducer(self._merges)
 
 
-class MergeTransducer:
-    """Reads the bytes of one piece, and emits how many tokens each step has made final."""
-
-    def __init__(self, merges: Sequence[tuple[bytes, bytes]], capacity: int = MAX_TRANSITIONS):
-        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
-        tokens = (left + right for left, right in merges)
-        self._unfinished = {token[:end] for token in tokens for end in range(1, len(token))}
-        self._longest = max(map(len, self._unfinished), default=0)
-        self._capacity = capacity
-        # A state followed by a byte leads to (next state, tokens emitted, tokens due at the end).
-        self._transitions: dict[bytes, tuple[bytes, int, int]] = {}
-        self._targets: dict[tuple, tuple] = {}
-        self._token_ends: Callable[[bytes], tuple] = lru_cache(1 << 14)(self._ends_of_tokens)
-
-    def run(self, piece: bytes) -> int:
-        """The number of tokens of a piece."""
-        state, total, due = b"", 0, 0
-        known = self._transitions.get
-        for place in range(len(piece)):
-            step = state + piece[place : place + 1]
-            state, emitted, due = known(step) or self._compile(step)
-            total += emitted
-        return total + due
-
-    def _compile(self, tail: bytes) -> tuple[bytes, int, int]:
-        """Emit the leading tokens of ``tail`` that no further bytes can change.
-
-        Whatever follows, some token ends where ``tail`` does, or where the unfinished beginning of
-        a token is left. Merges never cross that boundary, so the tokens before it are those of the
-        shorter text. What all such texts start with is final.
-        """
-        size = len(tail)
-        ends = self._token_ends(tail)
-        final = len(ends)
-        for boundary in range(max(size - self._longest, 0), size):
-            if final and tail[boundary:] in self._unfinished:
-                shorter = self._token_ends(tail[:boundary])
-                while ends[:final] != shorter[:final]:
-                    final -= 1
-        if len(self._transitions) >= self._capacity:
-            self._transitions.clear()
-            self._targets.clear()
-        target = (tail[ends[final - 1] :] if final else tail, final, len(ends) - final)
-        self._transitions[tail] = self._targets.setdefault(target, target) if final else target
-        return target
-
-    def _ends_of_tokens(self, text: bytes) -> tuple[int, ...]:
-        tokens = merge_pairs(text, lambda left, right: self._ranks.get((left, right)))
-        return tuple(accumulate(map(len, tokens)))
-
-
 def token_count(text: Column | str, counter: TokenCounter) -> Column:
     """The number of tokens of a whole text; 0 for null."""
     return text_column(text, counter, TokenCounter.count, "long", slice_bytes=2 << 20)
@@ -149,29 +83,6 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
-def states_by_chunks(classes: np.ndarray, chunk_symbols: int = CHUNK_SYMBOLS) -> np.ndarray:
-    """The splitter's state before each symbol, from the state maps of chunks."""
-    padded = np.pad(classes, (0, -len(classes) % chunk_symbols))
-    steps = np.ascontiguousarray(padded.reshape(-1, chunk_symbols).T) * len(State)
-    chunks = steps.shape[1]
-
-    maps = np.repeat(np.arange(len(State), dtype=np.uint8)[:, None], chunks, axis=1)
-    for step in steps:
-        maps = NEXT_STATE.take(step + maps)
-        # Once every chunk has forgotten its entry state, one row stands for all.
-        if (maps == maps[0]).all():
-            maps = maps[:1]
-    maps = np.broadcast_to(maps, (len(State), chunks)).copy()
-    for reach in (1 << power for power in range((chunks - 1).bit_length())):
-        maps[:, reach:] = np.take_along_axis(maps[:, reach:], maps[:, :-reach], axis=0)
-
-    states = np.empty_like(steps)
-    states[0] = np.insert(maps[State.CLOSED, :-1], 0, State.CLOSED)
-    for place in range(1, chunk_symbols):
-        states[place] = NEXT_STATE.take(steps[place - 1] + states[place - 1])
-    return states.T.ravel()[: len(classes)]
-
-
 def _is_plain_byte_level(config: dict) -> bool:
     model, splitting = config["model"], config["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

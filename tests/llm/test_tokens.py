@@ -17,7 +17,8 @@ from starmart.llm import byte_bpe, splitter
 from starmart.llm.arrays import Ragged, bytes_of
 from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.pair_merging import merge_pairs
-from starmart.llm.token_counts import MergeTransducer, TokenCounter, count_tokens, states_by_chunks
+from starmart.llm.token_counts import TokenCounter, count_tokens
+from starmart.llm.transducers import MergeTransducer, splitter_states
 from tests.frames import frame
 from tests.llm.texts import corpus, long_texts, tricky_texts, with_clashing_columns
 
@@ -37,7 +38,7 @@ def tiktoken_of(name):
 
 
 @pytest.mark.parametrize(
-    "scan", [splitter.scan_states, states_by_chunks, lambda classes: states_by_chunks(classes, 1)]
+    "scan", [splitter.scan_states, splitter_states, lambda classes: splitter_states(classes, 1)]
 )
 def test_every_short_text_is_split_as_by_the_pattern(scan):
     texts = ["".join(parts) for parts in product([*" \n'!7ésrel", ""], repeat=5)]
@@ -92,8 +93,8 @@ def test_counts_equal_those_of_the_tokenizers_library(spark):
     ]
 
 
-@pytest.mark.parametrize("capacity", [5, 100_000])
-def test_the_transducer_is_right_for_any_merges_however_often_it_forgets(capacity):
+@pytest.mark.parametrize(("capacity", "chunk_length"), [(100_000, 1_000), (100_000, 1), (5, 4)])
+def test_the_transducer_is_right_for_any_merges_chunks_and_memory(capacity, chunk_length):
     chance = random.Random(0)
     for _ in range(30):
         tokens, merges = [b"a", b"b", b"c"], []
@@ -103,9 +104,9 @@ def test_the_transducer_is_right_for_any_merges_however_often_it_forgets(capacit
                 tokens.append(b"".join(pair))
                 merges.append(pair)
         transducer, ranks = MergeTransducer(merges, capacity), dict(zip(merges, range(25)))
-        for _ in range(30):
-            piece = b"".join(chance.choices(tokens, k=8))
-            assert transducer.run(piece) == len(merge_pairs(piece, lambda *pair: ranks.get(pair)))
+        pieces = [b"".join(chance.choices(tokens, k=size % 12)) for size in range(30)]
+        counts = transducer.count(bytes_of(pa.array(pieces)), chunk_length)
+        assert list(counts) == [len(merge_pairs(p, lambda *pair: ranks.get(pair))) for p in pieces]
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
