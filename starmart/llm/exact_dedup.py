@@ -43,6 +43,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_B
     place = F.monotonically_increasing_id().alias("place")
     hashed = materialise(docs.select("doc_id", _normal_digest().alias("digest"), place))
     unique, suspects = _sieve_repeats(hashed, F.col("digest"), max_filter_bytes)
+    suspects = materialise(suspects)
     groups = suspects.groupBy("digest").agg(
         F.min("doc_id").alias("keep_id"),
         F.count("*").alias("group_size"),
@@ -51,7 +52,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = bloom.MAX_FILTER_B
     alone = unique.withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "keep_place": F.col("place")}
     )
-    judged = lookup(suspects, groups, ["digest"]).unionByName(alone)
+    judged = lookup(suspects, materialise(groups), ["digest"]).unionByName(alone)
     kept = F.col("place") == F.col("keep_place")
     return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
