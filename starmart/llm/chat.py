@@ -51,8 +51,7 @@ def rotate_perspectives(
         or_empty("text").alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
-    # Collecting shrinks nothing, so the bounded parts are shuffled as plain rows first.
-    parts = _with_parts(said, max_turns).repartition("conv_id", "part")
+    parts = _with_parts(said, max_turns)
     dialogues = parts.groupBy("conv_id", "part").agg(F.transform(in_order, _message).alias("turns"))
 
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
