@@ -7,6 +7,8 @@ with a name, and the loss mask covers what the assistant says::
     Ready?<|im_end|>
     <|im_start|>assistant
     Yes.<|im_end|>
+
+A turn of any length is rendered whole, and no turns give no rows.
 """
 
 from pyspark.sql import Column, DataFrame

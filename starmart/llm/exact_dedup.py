@@ -10,6 +10,8 @@ SHA-256, so a false alarm costs time and changes no result.
 Texts are equal if they are identical once each run of ASCII white space is one space. Null counts
 as empty. Of equal texts exactly one row stays, also if rows repeat: the one with the smallest
 ``doc_id``, or one without an id if none has any.
+
+A text of any length is hashed whole, and no documents give no rows.
 """
 
 import math

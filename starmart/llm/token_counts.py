@@ -2,6 +2,8 @@
 
 The two machines of :mod:`starmart.llm.transducers` run in cascade: the first cuts the texts of a
 batch into pieces, and the second counts the tokens of each distinct piece.
+
+A text of any length is counted whole, and no documents give no rows.
 """
 
 import json
