@@ -24,8 +24,8 @@ from starmart.llm.pair_merging import PairMerger
 from starmart.llm.workers import Batches, map_batches, row_slices, text_slices
 from starmart.sources.files import read_text
 
-CACHED_PIECES = 600_000
-_SLICE_BYTES = 1 << 20
+# About 50 MB a worker.
+CACHED_PIECES = 250_000
 _ENCODED = "ids array<int>, offsets array<int>"
 
 
@@ -94,7 +94,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, with_decoded: bool = False) ->
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+            for rows, texts in text_slices(batch["text"]):
                 ids = shared.value.encode(texts)
                 columns = {"ids": ids.as_lists(), "offsets": shared.value.offsets(ids).as_lists()}
                 if with_decoded:
