@@ -8,9 +8,9 @@ target recall, and they share their Spark jobs.
 
 Spark makes the splits until a bucket fits a task, and the task makes the rest. No split can shrink
 a crowd of near copies, so the sets of a crowded bucket are also compared with one pivot. If nearly
-all resemble it, or the path is at its end, the others are compared by brute force in tiles. The
-result is a forest that connects the candidates, so its size is linear even where all sets are
-alike.
+all resemble it, the few others are compared by brute force in tiles. A bucket that is still crowded
+at the end of its path is taken as candidates whole. The result is a forest that connects the
+candidates, so both the work and the result are linear even where all sets are alike.
 """
 
 import math
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm import bloom
 from starmart.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ranges
 from starmart.llm.components import label_nodes
-from starmart.llm.tiles import deal_to_tiles
+from starmart.llm.tiles import CORE, FRINGE, ZONES, deal_to_tiles, is_in
 from starmart.llm.workers import map_groups, run_bounds
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.scratch import materialise
@@ -88,9 +88,14 @@ class ChosenPath:
 
             marked = materialise(self._against_pivots(rows, materialise(crowded), sets))
             fitting.append(_for_tasks(marked.where("pivot IS NULL"), "bucket", depth))
+            around_pivots = marked.where("node != pivot")
+            if depth == self.depth:
+                stars.append(around_pivots.select("node", "pivot"))
+                break
+
+            stars.append(around_pivots.where(is_in(CORE)).select("node", "pivot"))
             crowds = self._with_blocks(marked.where("pivot IS NOT NULL"))
-            stars.append(marked.where("is_core AND node != pivot").select("node", "pivot"))
-            is_settled = (F.col("fringe_blocks") <= 1) | F.lit(depth == self.depth)
+            is_settled = F.col("fringe_blocks") <= 1
             tiled = deal_to_tiles(crowds.where(is_settled), "bucket")
             fitting.append(_for_tasks(tiled, "tile", self.depth))
             token = F.substring("sketch", (F.pmod("bucket", F.lit(TOKENS)) + 1).cast("int"), 1)
@@ -102,18 +107,20 @@ class ChosenPath:
         return union_all(edges.toDF("a", "b") for edges in (found, *stars)).distinct()
 
     def _against_pivots(self, rows: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
-        """Add the ``pivot`` of a crowded bucket, and whether the set ``is_core``: resembles it."""
+        """Add the ``pivot`` of a crowded bucket, and a ``zone``: the core is what resembles it."""
         sketches = sets.select(F.col("node").alias("pivot"), F.col("sketch").alias("model"))
         met = lookup(rows, materialise(crowded.join(sketches, "pivot")), ["bucket"], "left")
         places = F.sequence(F.lit(1), F.length("model"))
         same = F.filter(places, lambda i: F.substring("sketch", i, 1) == F.substring("model", i, 1))
-        is_core = F.array_size(same) >= self.min_matches
-        return met.select(*rows.columns, "pivot", is_core.alias("is_core"))
+        zone = F.when(F.array_size(same) >= self.min_matches, CORE).otherwise(FRINGE)
+        return met.select(*rows.columns, "pivot", zone.alias("zone"))
 
     def _with_blocks(self, crowds: DataFrame) -> DataFrame:
-        """Add the blocks, of half a task each, that a bucket's fringe and its core take."""
-        parts = {"fringe_blocks": ~F.col("is_core"), "core_blocks": F.col("is_core")}
-        blocks = (F.ceil(2 * F.count_if(parts[n]) / self.task_sets).alias(n) for n in parts)
+        """Add the blocks, of half a task each, that each zone of a bucket takes."""
+        blocks = (
+            F.ceil(2 * F.count_if(is_in(zone)) / self.task_sets).alias(f"{zone}_blocks")
+            for zone in ZONES
+        )
         return lookup(crowds, materialise(crowds.groupBy("bucket").agg(*blocks)), ["bucket"])
 
     def _search_buckets(self, min_matches: int, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,10 +4,15 @@ A small group is compared in one task, by a product of its set-membership matrix
 
 A large group first gets a centre: the shingles that most of a sample of it have. Jaccard distance
 is a metric, so any two texts within half the allowed distance of the centre are similar. That core
-is settled by counting, and a group of a million near copies costs linear time. Only the fringe is
-compared, with itself and with the core, in tiles of bounded size. A text travels to its tiles as
-its difference from the centre, which is small and gives the same distances. The centre decides how
-much work there is and never what is found.
+is settled by counting, and a group of a million near copies costs linear time.
+
+Where a text alone differs from the centre, it differs from every other text. Any two with enough
+such shingles are therefore not similar. That rim is not compared with itself, and a million pages
+that only share a template cost linear time too.
+
+The remaining pairs are compared in tiles of bounded size. A text travels to its tiles as its
+difference from the centre, which is small and gives the same distances. The centre decides how much
+work there is and never what is found.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import Ragged, bounds_of, lists_of
 from starmart.llm.components import lowest_reachable
 from starmart.llm.shingles import shingle_sets
-from starmart.llm.tiles import deal_to_tiles
+from starmart.llm.tiles import CORE, FRINGE, RIM, ZONES, deal_to_tiles, is_in
 from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds, text_slices
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import shuffle_tasks
@@ -31,6 +36,8 @@ BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 500_000
 _CENTRE_TEXTS = 32
 _COLUMNS_AT_ONCE = 4_096
+# Keeps rounding from settling a pair that lies exactly at the threshold.
+_MARGIN = 1e-9
 _FINDINGS = "node long, peer long, links long"
 
 
@@ -68,24 +75,47 @@ class ExactLinks:
         with_centre = lookup(members, materialise(self._centres(members)), ["group"], "left")
         schema = "group long, node long, copies long, size long, is_core boolean, delta array<long>"
         deltas = materialise(map_batches(with_centre, self._differences, schema))
+        zoned = materialise(self._with_zones(deltas))
 
         def blocks(is_wanted: Column) -> Column:
             shingles = F.sum(F.when(is_wanted, F.size("delta")))
             return self.blocks_needed(F.count_if(is_wanted), shingles)
 
-        is_core = F.col("is_core")
-        layouts = deltas.groupBy("group").agg(
-            blocks(~is_core).alias("fringe_blocks"),
-            blocks(is_core).alias("core_blocks"),
+        is_core = is_in(CORE)
+        layouts = zoned.groupBy("group").agg(
+            *(blocks(is_in(zone)).alias(f"{zone}_blocks") for zone in ZONES),
             F.min(F.when(is_core, F.col("node"))).alias("core_node"),
             F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         )
-        placed = lookup(deltas, materialise(layouts), ["group"])
+        placed = lookup(zoned, materialise(layouts), ["group"])
         core = placed.where(is_core).selectExpr("node", "core_node", "core_copies - copies")
         dealt = deal_to_tiles(placed.repartition(shuffle_tasks(placed), "node"), "group")
         tiled = dealt.select("tile", "block", "other", "node", "copies", "size", "delta")
         return map_groups(tiled, "tile", self._compare_tiles, _FINDINGS).union(core)
 
+    def _with_zones(self, deltas: DataFrame) -> DataFrame:
+        """Give each text its ``zone``, and leave out those that provably have no link.
+
+        A shingle in the ``delta`` of only one text sets that text apart from all others. With the
+        threshold t, similar texts differ in at most (1 - t) / (1 + t) of their sizes together, and
+        in at most (1 - t) / t of the size of either.
+        """
+        counts = (
+            deltas.select("group", "node", F.explode("delta").alias("shingle"))
+            .groupBy("group", "shingle")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("node")
+            .agg(F.count("*").alias("peculiar"))
+        )
+        share = F.coalesce("peculiar", F.lit(0)) / F.col("size") - _MARGIN
+        distance = 1 - self.threshold
+        is_rim = share > distance / (1 + self.threshold)
+        may_link = share <= distance / self.threshold
+        zone = F.when(F.col("is_core"), CORE).when(is_rim, RIM).otherwise(FRINGE).alias("zone")
+        counted = deltas.join(counts, "node", "left")
+        return counted.where(may_link).select("group", "node", "copies", "size", "delta", zone)
+
     def _centres(self, members: DataFrame) -> DataFrame:
         """Each group's centre, from a sample that is expected to be a small part of one block."""
         stride = F.ceil(F.col("blocks") * self.block_texts / _CENTRE_TEXTS)
@@ -112,7 +142,7 @@ class ExactLinks:
                 ]
                 sizes, apart = (np.array(list(map(len, arrays))) for arrays in (sets, deltas))
                 distances = 2 * apart / (sizes + centres.lengths + apart)
-                is_core = distances < (1 - self.threshold) / 2 - 1e-9
+                is_core = distances < (1 - self.threshold) / 2 - _MARGIN
                 known = {name: batch[name][rows] for name in ("group", "node", "copies")}
                 found = {"size": sizes, "is_core": is_core, "delta": _lists(deltas)}
                 yield pa.record_batch(known | found)

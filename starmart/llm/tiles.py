@@ -1,19 +1,35 @@
 """Spread the comparisons within a large group over tasks, skipping those that are not needed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Any two members of a group's core are known to be alike, and any two of its rim to differ.
+ZONES = CORE, FRINGE, RIM = "core", "fringe", "rim"
+
 
 def deal_to_tiles(members: DataFrame, group: str) -> DataFrame:
     """Copy each ``node`` to the ``tile`` of its ``block`` with every ``other`` that it must meet.
 
-    The members of a ``group`` are hashed to its ``core_blocks`` if ``is_core``, and else to its
-    ``fringe_blocks``. Any two meet in exactly one tile, unless both are of the core.
+    By their ``zone``, the members of a ``group`` are hashed to its ``core_blocks``,
+    ``fringe_blocks`` or ``rim_blocks``. Any two meet in exactly one tile, unless both are of the
+    core or both of the rim.
     """
-    fringe, core, is_core = F.col("fringe_blocks"), F.col("core_blocks"), F.col("is_core")
-    lot = F.xxhash64("node", group)
-    block = F.when(is_core, fringe + F.pmod(lot, core)).otherwise(F.pmod(lot, fringe))
-    others = F.sequence(F.lit(0), F.when(is_core, fringe).otherwise(fringe + core) - 1)
+    core, fringe, rim = (F.col(f"{zone}_blocks") for zone in ZONES)
+    lot = F.pmod(F.xxhash64("node", group), _by_zone(core, fringe, rim))
+    first_other, last_other = _by_zone(core, 0, 0), core + fringe + _by_zone(rim, rim, 0) - 1
     tile = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    in_blocks = members.where(fringe > 0).withColumn("block", block)
-    return in_blocks.withColumn("other", F.explode(others)).withColumn("tile", tile)
+    return (
+        members.where(first_other <= last_other)
+        .withColumn("block", _by_zone(0, core, core + fringe) + lot)
+        .withColumn("other", F.explode(F.sequence(first_other, last_other)))
+        .withColumn("tile", tile)
+    )
+
+
+def is_in(zone: str) -> Column:
+    """Whether a member is of this zone."""
+    return F.col("zone") == zone
+
+
+def _by_zone(core: Column | int, fringe: Column | int, rim: Column | int) -> Column:
+    return F.when(is_in(CORE), core).when(is_in(FRINGE), fringe).otherwise(rim)

@@ -1,13 +1,18 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
+from starmart.llm import exact_links
 from starmart.llm.chosen_path import ChosenPath
 from starmart.llm.components import label_components
+from starmart.llm.exact_links import ExactLinks
 from starmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from starmart.llm.queries import near_duplicate_classes, read_table
 from starmart.llm.shingles import shingle_sets
+from starmart.llm.tiles import CORE, FRINGE, RIM, deal_to_tiles
 from tests.frames import frame
 from tests.llm.texts import corpus, edited, prose, tricky_texts, with_clashing_columns, words
 
@@ -97,6 +102,52 @@ def test_the_first_of_each_class_stays_though_shuffles_get_lost(spark, unreliabl
     assert sorted(kept.collect()) == [row for row in rows if row[0] in firsts]
 
 
+def links_in_one_large_group(spark, texts):
+    rows = [(0, 2, node, 1, text) for node, text in enumerate(texts)]
+    members = frame(spark, rows, "group long, blocks long, node long, copies long, text string")
+    links = [0] * len(texts)
+    for found in ExactLinks(5, 0.8, block_texts=40).find(members.coalesce(3)).collect():
+        links[found.node] += found.links
+    return links
+
+
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    dealt = []
+
+    def counting(members, group):
+        dealt.append(deal_to_tiles(members, group))
+        return dealt[-1]
+
+    monkeypatch.setattr(exact_links, "deal_to_tiles", counting)
+    pages = [f"{prose(0, 200)} {prose(n, 40)}" for n in range(1, 601)]
+    links = links_in_one_large_group(spark, [edited(pages[0], 0, 1), *pages])
+    assert links == [1, 1] + [0] * 599
+    assert dealt[0].count() < 2 * len(pages)
+
+
+def test_no_link_is_lost_at_the_edges_of_the_rim(spark):
+    # With 80 shingles in common, tails of 20 words together are exactly at the threshold.
+    template = prose(0, 84)
+    texts = [f"{template} {prose(n + 1, n % 30)}" for n in range(90)]
+    texts += [" ".join(template.split()[:68]), " ".join(template.split()[17:])]
+    expected = [n_links for *_, n_links in brute_force(list(enumerate(texts)))]
+    assert links_in_one_large_group(spark, texts) == expected
+
+
+def test_two_members_meet_once_unless_both_are_of_the_core_or_of_the_rim(spark):
+    zones = [CORE, FRINGE, RIM] * 12
+    rows = [(0, node, zone, 2, 3, 4) for node, zone in enumerate(zones)]
+    blocks = "core_blocks long, fringe_blocks long, rim_blocks long"
+    members = frame(spark, rows, f"group long, node long, zone string, {blocks}")
+    dealt = deal_to_tiles(members, "group").orderBy("node").collect()
+    met = [(a, b) for a, b in combinations(dealt, 2) if a.tile == b.tile and a.other == b.block]
+    assert Counter((a.node, b.node) for a, b in met) == {
+        (a, b): 1
+        for a, b in combinations(range(len(zones)), 2)
+        if zones[a] != zones[b] or zones[a] == FRINGE
+    }
+
+
 def test_a_higher_recall_takes_more_runs():
     assert ChosenPath(recall=0.9).runs < ChosenPath().runs < ChosenPath(recall=0.9999).runs
     with pytest.raises(ValueError, match="out of reach"):
