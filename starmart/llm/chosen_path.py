@@ -27,7 +27,7 @@ from starmart.llm import bloom
 from starmart.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ranges
 from starmart.llm.components import label_nodes
 from starmart.llm.tiles import CORE, FRINGE, ZONES, deal_to_tiles, is_in
-from starmart.llm.workers import map_groups, run_bounds
+from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.scratch import materialise
 
@@ -110,10 +110,14 @@ class ChosenPath:
         """Add the ``pivot`` of a crowded bucket, and a ``zone``: the core is what resembles it."""
         sketches = sets.select(F.col("node").alias("pivot"), F.col("sketch").alias("model"))
         met = lookup(rows, materialise(crowded.join(sketches, "pivot")), ["bucket"], "left")
-        places = F.sequence(F.lit(1), F.length("model"))
-        same = F.filter(places, lambda i: F.substring("sketch", i, 1) == F.substring("model", i, 1))
-        zone = F.when(F.array_size(same) >= self.min_matches, CORE).otherwise(FRINGE)
-        return met.select(*rows.columns, "pivot", zone.alias("zone"))
+        model = F.coalesce("model", "sketch").alias("model")
+        compared = map_batches(
+            met.select("bucket", "node", "sketch", "pivot", model),
+            _count_matches,
+            "bucket long, node long, sketch binary, pivot long, matches int",
+        )
+        zone = F.when(F.col("matches") >= self.min_matches, CORE).otherwise(FRINGE)
+        return compared.withColumn("zone", zone).drop("matches")
 
     def _with_blocks(self, crowds: DataFrame) -> DataFrame:
         """Add the blocks, of half a task each, that each zone of a bucket takes."""
@@ -125,7 +129,7 @@ class ChosenPath:
 
     def _search_buckets(self, min_matches: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Finish the recursion for whole buckets, one level of all of them at a time."""
-        sketches = bytes_of(batch["sketch"]).values.reshape(-1, TOKENS)
+        sketches = _as_matrix(batch["sketch"])
         nodes, depths = batch["node"].to_numpy(), batch["depth"].to_numpy()
         members, paths = np.arange(len(batch)), batch["bucket"].to_numpy().view(np.uint64)
         found = [(members[:0], members[:0])]
@@ -179,6 +183,17 @@ def _for_tasks(rows: DataFrame, bucket: str, depth: int) -> DataFrame:
     return rows.select(F.col(bucket).alias("bucket"), "node", "sketch", F.lit(depth).alias("depth"))
 
 
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return bytes_of(sketches).values.reshape(-1, TOKENS)
+
+
+def _count_matches(batches: Batches) -> Batches:
+    """Replace each row's ``model`` by the number of tokens that its ``sketch`` shares with it."""
+    for batch in filter(len, batches):
+        matches = _matches(_as_matrix(batch["sketch"]), _as_matrix(batch["model"]))
+        yield batch.drop_columns("model").append_column("matches", pa.array(matches, pa.int32()))
+
+
 def _matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).sum(axis=1, dtype=np.uint8)
 
