@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm import bloom
 from starmart.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ranges
 from starmart.llm.components import label_nodes
-from starmart.llm.tiles import CORE, FRINGE, ZONES, deal_to_tiles, is_in
+from starmart.llm.tiles import BLOCKS, CORE, FRINGE, ZONES, deal_to_tiles, is_in
 from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.scratch import materialise
@@ -122,8 +122,8 @@ class ChosenPath:
     def _with_blocks(self, crowds: DataFrame) -> DataFrame:
         """Add the blocks, of half a task each, that each zone of a bucket takes."""
         blocks = (
-            F.ceil(2 * F.count_if(is_in(zone)) / self.task_sets).alias(f"{zone}_blocks")
-            for zone in ZONES
+            F.ceil(2 * F.count_if(is_in(zone)) / self.task_sets).alias(name)
+            for zone, name in zip(ZONES, BLOCKS)
         )
         return lookup(crowds, materialise(crowds.groupBy("bucket").agg(*blocks)), ["bucket"])
 

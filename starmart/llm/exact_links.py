@@ -13,6 +13,11 @@ that only share a template cost linear time too.
 The remaining pairs are compared in tiles of bounded size. A text travels to its tiles as its
 difference from the centre, which is small and gives the same distances. The centre decides how much
 work there is and never what is found.
+
+A group may also sprawl, as the revisions of a page do: each resembles the next, and there is no
+centre. Where that is cheaper, such a group is tiled within the first buckets of the chosen-path
+runs, and a pair counts in the earliest bucket that it shares. So a chain costs linear time as well.
+Every pair that a run could find shares such a bucket, and the bound on the recall stands.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import Ragged, bounds_of, lists_of
 from starmart.llm.components import lowest_reachable
 from starmart.llm.shingles import shingle_sets
-from starmart.llm.tiles import CORE, FRINGE, RIM, ZONES, deal_to_tiles, is_in
+from starmart.llm.tiles import BLOCKS, CORE, FRINGE, RIM, ZONES, deal_to_tiles, is_in, rows_dealt
 from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds, text_slices
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import shuffle_tasks
@@ -36,6 +41,8 @@ BLOCK_TEXTS = 512
 _BLOCK_SHINGLES = 500_000
 _CENTRE_TEXTS = 32
 _COLUMNS_AT_ONCE = 4_096
+# A group whose texts go to no more tiles than this, on average, is not worth cutting into buckets.
+_FEW_TILES = 16
 # Keeps rounding from settling a pair that lies exactly at the threshold.
 _MARGIN = 1e-9
 _FINDINGS = "node long, peer long, links long"
@@ -53,16 +60,18 @@ class ExactLinks:
         """Into how many blocks so many texts and shingles must be cut to fit a task each."""
         return F.ceil(F.greatest(texts / self.block_texts, shingles / _BLOCK_SHINGLES))
 
-    def find(self, members: DataFrame) -> DataFrame:
+    def find(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """Compare stored rows of ``group``, its ``blocks``, ``node``, ``copies`` and ``text``.
 
+        The second table has the ``roots`` of each ``node``: its first bucket in each run.
+
         Each result row gives a ``node`` some of its ``links``, counted in copies, and a ``peer``
         that links connect it with. The peers together span the classes.
         """
         whole = members.where("blocks = 1").select("group", "node", "copies", "text")
         findings = map_groups(whole, "group", self._compare_groups, _FINDINGS)
         large = members.where("blocks > 1")
-        return findings if large.isEmpty() else findings.union(self._find_in_tiles(large))
+        return findings if large.isEmpty() else findings.union(self._find_in_tiles(large, roots))
 
     def _compare_groups(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         def compare(rows: slice) -> np.ndarray:
@@ -71,27 +80,54 @@ class ExactLinks:
 
         return _findings(batch, "group", compare)
 
-    def _find_in_tiles(self, members: DataFrame) -> DataFrame:
+    def _find_in_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         with_centre = lookup(members, materialise(self._centres(members)), ["group"], "left")
         schema = "group long, node long, copies long, size long, is_core boolean, delta array<long>"
         deltas = materialise(map_batches(with_centre, self._differences, schema))
         zoned = materialise(self._with_zones(deltas))
 
-        def blocks(is_wanted: Column) -> Column:
-            shingles = F.sum(F.when(is_wanted, F.size("delta")))
-            return self.blocks_needed(F.count_if(is_wanted), shingles)
+        sized = zoned.select("group", "node", "zone", F.size("delta").alias("length"))
+        cells = self._cells(sized, roots).repartition(shuffle_tasks(zoned), "node")
+        contents = zoned.select("node", "copies", "size", "delta")
+        dealt = deal_to_tiles(cells.join(contents.hint("merge"), "node"), "cell")
+        tiled = dealt.select("tile", "block", "other", "earlier", *contents.columns)
+        return map_groups(tiled, "tile", self._compare_tiles, _FINDINGS).union(_core_links(zoned))
+
+    def _cells(self, texts: DataFrame, roots: DataFrame) -> DataFrame:
+        """Put each text in its group or in its buckets, whichever fills fewer tiles, as ``cell``.
 
-        is_core = is_in(CORE)
-        layouts = zoned.groupBy("group").agg(
-            *(blocks(is_in(zone)).alias(f"{zone}_blocks") for zone in ZONES),
-            F.min(F.when(is_core, F.col("node"))).alias("core_node"),
-            F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
+        A row also has the cell's blocks, and the ``earlier`` buckets of its text.
+        """
+        in_groups = texts.withColumns({"cell": F.col("group"), "earlier": F.array()})
+        groups = materialise(self._layouts(in_groups))
+        costly = groups.where(F.col("dealt") > _FEW_TILES * F.col("texts")).select("group", "dealt")
+        if costly.isEmpty():
+            return _with_layouts(in_groups, groups)
+
+        in_buckets = (
+            materialise(lookup(texts, costly.select("group"), ["group"]).join(roots, "node"))
+            .select("*", F.posexplode("roots").alias("run", "root"))
+            .withColumn("cell", F.xxhash64("group", "run", "root"))
+            .withColumn("earlier", F.slice("roots", 1, F.col("run")))
+        )
+        buckets = materialise(self._layouts(in_buckets).where("texts > 1"))
+        costs = buckets.groupBy("group").agg(F.sum("dealt").alias("by_bucket"))
+        cut = materialise(costly.join(costs, "group").where("by_bucket < dealt").select("group"))
+        whole = _with_layouts(in_groups, groups.join(cut, "group", "left_anti"))
+        return whole.union(_with_layouts(in_buckets, lookup(buckets, cut, ["group"])))
+
+    def _layouts(self, texts: DataFrame) -> DataFrame:
+        """Per cell its ``texts``, each zone's blocks, and how many rows would be ``dealt``."""
+        counts = [F.count_if(is_in(zone)) for zone in ZONES]
+        blocks = [
+            self.blocks_needed(count, F.sum(F.when(is_in(zone), F.col("length"))))
+            for zone, count in zip(ZONES, counts)
+        ]
+        return texts.groupBy("group", "cell").agg(
+            F.count("*").alias("texts"),
+            *(count.alias(name) for count, name in zip(blocks, BLOCKS)),
+            rows_dealt(counts, blocks).alias("dealt"),
         )
-        placed = lookup(zoned, materialise(layouts), ["group"])
-        core = placed.where(is_core).selectExpr("node", "core_node", "core_copies - copies")
-        dealt = deal_to_tiles(placed.repartition(shuffle_tasks(placed), "node"), "group")
-        tiled = dealt.select("tile", "block", "other", "node", "copies", "size", "delta")
-        return map_groups(tiled, "tile", self._compare_tiles, _FINDINGS).union(core)
 
     def _with_zones(self, deltas: DataFrame) -> DataFrame:
         """Give each text its ``zone``, and leave out those that provably have no link.
@@ -152,6 +188,8 @@ class ExactLinks:
 
         def compare(rows: slice) -> np.ndarray:
             similar = self._similar(lists_of(batch["delta"][rows]).rows(), sizes[rows])
+            for buckets in np.stack(lists_of(batch["earlier"][rows]).rows(), axis=1):
+                similar &= buckets[:, None] != buckets
             return similar & (others[rows, None] == blocks[rows])
 
         return _findings(batch, "tile", compare)
@@ -166,6 +204,19 @@ class ExactLinks:
         return similar
 
 
+def _with_layouts(texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The texts whose cell has a layout, with its blocks."""
+    placed = lookup(texts, layouts.select("cell", *BLOCKS), ["cell"])
+    return placed.select("cell", "node", "zone", F.col("earlier").cast("array<long>"), *BLOCKS)
+
+
+def _core_links(zoned: DataFrame) -> DataFrame:
+    """The findings within each core, where every text is linked with all the others."""
+    core = zoned.where(is_in(CORE)).select("group", "node", "copies")
+    totals = core.groupBy("group").agg(F.min("node").alias("peer"), F.sum("copies").alias("total"))
+    return lookup(core, totals, ["group"]).selectExpr("node", "peer", "total - copies")
+
+
 def _overlaps(sets: Sequence[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     """How many elements each two different sets share. Elements of one set only are left out."""
     elements = np.concatenate(sets)

@@ -2,7 +2,7 @@
 
 Copies of a text become one weighted node. The chosen-path join connects the nodes that may be
 similar into groups, and only the texts of those groups are fetched and compared exactly. So no link
-is false, a link is missed only if no chain of candidates joins its ends, and no step emits pairs.
+is false, a link is missed only if every run of the search misses it, and no step emits pairs.
 
 Two rows are linked if their texts are identical or their shingle sets reach the threshold, and a
 class is what links connect. A text of fewer words than a shingle is one shingle. A text without
@@ -73,7 +73,8 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, exact: ExactLinks) -> Dat
     """One stored row per ``digest`` whose rows have links; one text per class ``stays``."""
     texts = materialise(_distinct_texts(docs, exact.width, search.runs))
     groups = label_components(materialise(search.candidate_forest(texts))).toDF("node", "group")
-    findings = materialise(exact.find(materialise(_members(docs, texts, groups, exact))))
+    members = materialise(_members(docs, texts, groups, exact))
+    findings = materialise(exact.find(members, texts.select("node", "roots")))
     spanning = findings.where("node != peer").select("node", "peer").toDF("a", "b")
     components = label_components(spanning)
 

@@ -1,10 +1,13 @@
 """Spread the comparisons within a large group over tasks, skipping those that are not needed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Any two members of a group's core are known to be alike, and any two of its rim to differ.
 ZONES = CORE, FRINGE, RIM = "core", "fringe", "rim"
+BLOCKS = tuple(f"{zone}_blocks" for zone in ZONES)
 
 
 def deal_to_tiles(members: DataFrame, group: str) -> DataFrame:
@@ -14,7 +17,7 @@ def deal_to_tiles(members: DataFrame, group: str) -> DataFrame:
     ``fringe_blocks`` or ``rim_blocks``. Any two meet in exactly one tile, unless both are of the
     core or both of the rim.
     """
-    core, fringe, rim = (F.col(f"{zone}_blocks") for zone in ZONES)
+    core, fringe, rim = map(F.col, BLOCKS)
     lot = F.pmod(F.xxhash64("node", group), _by_zone(core, fringe, rim))
     first_other, last_other = _by_zone(core, 0, 0), core + fringe + _by_zone(rim, rim, 0) - 1
     tile = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
@@ -26,6 +29,13 @@ def deal_to_tiles(members: DataFrame, group: str) -> DataFrame:
     )
 
 
+def rows_dealt(members: Sequence[Column], blocks: Sequence[Column]) -> Column:
+    """How many rows :func:`deal_to_tiles` makes of a group, from each zone's members and blocks."""
+    core, fringe, rim = blocks
+    tiles = (fringe + rim, core + fringe + rim, core + fringe)
+    return sum(count * met for count, met in zip(members, tiles))
+
+
 def is_in(zone: str) -> Column:
     """Whether a member is of this zone."""
     return F.col("zone") == zone

@@ -6,12 +6,12 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import exact_links
-from starmart.llm.chosen_path import ChosenPath
+from starmart.llm.chosen_path import ChosenPath, sketch
 from starmart.llm.components import label_components
 from starmart.llm.exact_links import ExactLinks
 from starmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from starmart.llm.queries import near_duplicate_classes, read_table
-from starmart.llm.shingles import shingle_sets
+from starmart.llm.shingles import shingle_hashes, shingle_sets
 from starmart.llm.tiles import CORE, FRINGE, RIM, deal_to_tiles
 from tests.frames import frame
 from tests.llm.texts import corpus, edited, prose, tricky_texts, with_clashing_columns, words
@@ -102,29 +102,59 @@ def test_the_first_of_each_class_stays_though_shuffles_get_lost(spark, unreliabl
     assert sorted(kept.collect()) == [row for row in rows if row[0] in firsts]
 
 
-def links_in_one_large_group(spark, texts):
+def links_in_one_large_group(spark, texts, block_texts=40):
     rows = [(0, 2, node, 1, text) for node, text in enumerate(texts)]
     members = frame(spark, rows, "group long, blocks long, node long, copies long, text string")
+    buckets = sketch(shingle_hashes(pa.array(texts), 5), ChosenPath().runs)["roots"].to_pylist()
+    roots = frame(spark, enumerate(buckets), "node long, roots array<long>")
     links = [0] * len(texts)
-    for found in ExactLinks(5, 0.8, block_texts=40).find(members.coalesce(3)).collect():
+    for found in ExactLinks(5, 0.8, block_texts).find(members.coalesce(3), roots).collect():
         links[found.node] += found.links
     return links
 
 
-def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
-    dealt = []
+def revisions(seed, count):
+    """Each has three words more at its end than the last, and three fewer at its start."""
+    parts = prose(seed, 3 * count + 40).split()
+    return [" ".join(parts[3 * n : 3 * n + 40]) for n in range(count)]
 
-    def counting(members, group):
-        dealt.append(deal_to_tiles(members, group))
-        return dealt[-1]
 
-    monkeypatch.setattr(exact_links, "deal_to_tiles", counting)
+@pytest.fixture
+def dealt(monkeypatch):
+    """The rows that the exact comparison sends to its tiles."""
+    frames = []
+
+    def recording(members, group):
+        frames.append(deal_to_tiles(members, group))
+        return frames[-1]
+
+    monkeypatch.setattr(exact_links, "deal_to_tiles", recording)
+    return frames
+
+
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, dealt):
     pages = [f"{prose(0, 200)} {prose(n, 40)}" for n in range(1, 601)]
     links = links_in_one_large_group(spark, [edited(pages[0], 0, 1), *pages])
     assert links == [1, 1] + [0] * 599
     assert dealt[0].count() < 2 * len(pages)
 
 
+def test_a_revision_goes_to_few_tiles_however_long_its_chain_is(spark, dealt):
+    chain = revisions(0, 3_000)
+    assert links_in_one_large_group(spark, chain) == [1, *[2] * 2_998, 1]
+    assert dealt[0].count() <= ChosenPath().runs * len(chain)
+
+
+def test_a_chain_with_a_crowd_on_it_and_a_separate_crowd_match_brute_force(spark, dealt):
+    chain, story = revisions(0, 900), prose(1, 120)
+    on_chain = [f"{chain[450]} {prose(n, 1 + n % 9)}" for n in range(30)]
+    apart = [edited(story, n, 1 + n % 3) for n in range(60)]
+    rows = list(enumerate([*chain, *chain[::7], *on_chain, *apart]))
+    found = jaccard_classes(corpus(spark, rows), block_texts=16)
+    assert sorted(found.collect()) == brute_force(rows)
+    assert not dealt[0].where("size(earlier) > 0").isEmpty()
+
+
 def test_no_link_is_lost_at_the_edges_of_the_rim(spark):
     # With 80 shingles in common, tails of 20 words together are exactly at the threshold.
     template = prose(0, 84)
