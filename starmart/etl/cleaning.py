@@ -11,7 +11,7 @@ from starmart.functions.dates import ISO_DATE, try_date
 from starmart.functions.nulls import not_null
 from starmart.functions.numbers import try_decimal, try_truncated_number, try_whole_number
 from starmart.functions.text import MISSING_TOKENS, null_if_missing, standard_spelling
-from starmart.operators.dedup import keep_first
+from starmart.operators.dedup import keep_first, materialise_firsts
 from starmart.operators.sizing import spread
 from starmart.schemas import MONEY, PRICE, SALES_COLUMNS
 
@@ -75,14 +75,24 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def clean_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """One repaired and typed row per order, with its revenue and ``source_seq``."""
-    firsts = first_valid_records(raw, SALES_COLUMNS, rules)
+def clean_sales(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, reused: bool = False
+) -> DataFrame:
+    """One repaired and typed row per order, with its revenue and ``source_seq``.
+
+    A result that is ``reused`` by several jobs is computed at once, into scratch space. The records
+    of orders that came only once then stay out of the shuffle.
+    """
+    firsts = first_valid_records(raw, SALES_COLUMNS, rules, reused=reused)
     return with_revenue(firsts).select(*CLEAN_COLUMNS, "source_seq")
 
 
 def first_valid_records(
-    raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    columns: Sequence[str],
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    reused: bool = False,
 ) -> DataFrame:
     """Each order's valid record with the lowest ``source_seq``, cut down to ``columns``.
 
@@ -95,6 +105,8 @@ def first_valid_records(
         .withColumn("source_seq", F.when(is_valid(), F.col("source_seq")))
         .select(*dict.fromkeys(("order_id", *columns, "source_seq")))
     )
+    if reused:
+        return materialise_firsts(records, "order_id", "source_seq")
     return keep_first(records, "order_id", "source_seq").where(not_null("source_seq"))
 
 

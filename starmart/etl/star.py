@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, first_valid_records
 from starmart.functions.nulls import not_null
 from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows
+from starmart.operators.sizing import fits_broadcast
 from starmart.schemas import ORDERS, Star
 from starmart.session import in_parallel
 from starmart.sources.scratch import materialise
@@ -36,7 +37,7 @@ class Dimension:
         The stored dimension is narrowed to these members as it is read, so a small batch does not
         make it shuffle.
         """
-        members = self._first_appearances(sales)
+        members = materialise(self._first_appearances(sales))
         met = lookup(stored, members, self.attributes, "left_semi", nulls_match=True)
         matched = materialise(
             join_on(members, self.without_repeats(met), self.attributes, "left", nulls_match=True)
@@ -44,17 +45,41 @@ class Dimension:
         last_key = stored.agg(F.max(self.key)).first()[0] or 0
         new = self._numbered(matched.where(F.isnull(self.key)).drop(self.key), last_key + 1)
         known = matched.where(not_null(self.key)).select(*new.columns)
-        return known.unionByName(new).withColumn("is_new", F.col(self.key) > last_key)
+        return materialise(known.unionByName(new)).withColumn("is_new", F.col(self.key) > last_key)
 
     def without_repeats(self, members: DataFrame) -> DataFrame:
         """One row per member: of several keys with the same attributes, the smallest."""
         return members.groupBy(*self.attributes).agg(F.min(self.key).alias(self.key))
 
     def add_key(self, sales: DataFrame, members: DataFrame) -> DataFrame:
-        """Give each sale the key of its member. ``members`` must not repeat attributes."""
+        """Give each sale the key of its member. ``members`` must hold each of them exactly once.
+
+        If the sales have to be shuffled, a digest stands in for their attributes, provided that it
+        tells all members apart.
+        """
         members = members.select(self.key, *self.attributes)
+        alike = sales.select(*self.attributes).dtypes == members.dtypes[1:]
+        if alike and not fits_broadcast(members):
+            digests = self.with_digest(members).select(self.key, self._digest_name)
+            if digests.groupBy(self._digest_name).count().where("count > 1").isEmpty():
+                keyed = lookup(self.with_digest(sales), digests, [self._digest_name])
+                return keyed.drop(self._digest_name)
         return lookup(sales, members, self.attributes, nulls_match=True)
 
+    def with_digest(self, rows: DataFrame) -> DataFrame:
+        """Add an eight-byte digest of the attributes, unless ``rows`` has it already."""
+        if self._digest_name in rows.columns:
+            return rows
+        return rows.withColumn(self._digest_name, self._digest())
+
+    @property
+    def _digest_name(self) -> str:
+        return f"_{self.key}_digest"
+
+    def _digest(self) -> Column:
+        # The hash passes over nulls, so it is told where they are.
+        return F.xxhash64(*self.attributes, *map(F.isnull, self.attributes))
+
     def _first_appearances(self, sales: DataFrame) -> DataFrame:
         return sales.groupBy(*self.attributes).agg(F.min("source_seq").alias("first_seq"))
 
@@ -94,6 +119,8 @@ def new_members(members: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def order_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Swap the attributes of each sale for their surrogate keys."""
+    # Taken up front, so that the customer's attributes need not travel through the first join.
+    sales = CUSTOMER.with_digest(sales)
     return CUSTOMER.add_key(PRODUCT.add_key(sales, products), customers).select(*ORDERS.names)
 
 

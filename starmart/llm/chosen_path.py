@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ranges
 from starmart.llm.components import label_nodes
 from starmart.llm.tiles import BLOCKS, CORE, FRINGE, ZONES, deal_to_tiles, is_in
 from starmart.llm.workers import Batches, map_batches, map_groups, run_bounds
+from starmart.operators import bloom
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.scratch import materialise
 

@@ -21,8 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.corpus import WORD, or_empty, words_of
+from starmart.operators import bloom
 from starmart.operators.joins import join_on, lookup, union_all
 from starmart.operators.sizing import spread
 from starmart.sources.scratch import materialise

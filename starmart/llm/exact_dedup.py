@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.arrays import Ragged, lists_of
 from starmart.llm.corpus import digest_of, first_of_each, id_order
 from starmart.llm.workers import Batches, map_batches, map_groups
+from starmart.operators import bloom
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import shuffle_tasks
 from starmart.sources.scratch import materialise

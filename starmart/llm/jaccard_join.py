@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.chosen_path import SKETCH, ChosenPath, sketch
 from starmart.llm.components import label_components
 from starmart.llm.corpus import digest_of, first_of_each, id_order, valid_text
 from starmart.llm.exact_links import BLOCK_TEXTS, ExactLinks
 from starmart.llm.shingles import shingle_hashes
 from starmart.llm.workers import Batches, map_batches, text_slices
+from starmart.operators import bloom
 from starmart.operators.joins import lookup
 from starmart.operators.sizing import spread
 from starmart.sources.scratch import materialise

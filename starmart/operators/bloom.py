@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialise
+
 MAX_FILTER_BYTES = 64 << 20
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BLOCK_BYTES = 8 * len(_WORDS)
@@ -26,13 +28,19 @@ class Sieved(NamedTuple):
 
 
 def sieve(
-    rows: DataFrame, key: Column, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES
+    rows: DataFrame,
+    key: Column,
+    keys: DataFrame,
+    max_bytes: int = MAX_FILTER_BYTES,
+    *,
+    reused: bool = False,
 ) -> Sieved:
     """Split ``rows`` by whether ``key`` may be among ``keys``, without moving them.
 
     ``keys`` has one column, of the type of ``key``, and is read twice. Null is a key like any
     other. The filter grows with the keys up to ``max_bytes`` and no further. Beyond that, more and
-    more rows are ``possible``; a row whose key is in the set always is.
+    more rows are ``possible``; a row whose key is in the set always is. If the result is
+    ``reused`` by several jobs, the filter is built once and kept in scratch space.
     """
     wanted = 1 << (keys.count() // _KEYS_PER_BLOCK).bit_length()
     allowed = 1 << max(max_bytes // _BLOCK_BYTES, 1).bit_length() - 1
@@ -49,6 +57,8 @@ def sieve(
         .groupBy(block.alias("block"))
         .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     )
+    if reused:
+        blocks = materialise(blocks)
     hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key_hash"))
     probed = hashed.join(F.broadcast(blocks), block == F.col("block"), "left")
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))

@@ -1,6 +1,6 @@
 """One row per key, chosen by a sequence. ``dropDuplicates`` would keep an arbitrary one.
 
-Both operators are aggregates, so copies of a hot key collapse in each task before the shuffle. Rows
+The choice is an aggregate, so copies of a hot key collapse in each task before the shuffle. Rows
 with a null sequence are passed over; a key that has only such rows gets nulls.
 """
 
@@ -9,6 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators import bloom
+from starmart.operators.sizing import fits_broadcast
+from starmart.sources.scratch import materialise
+
 
 def keep_first(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     """For each ``key``, the row with the lowest ``sequence``."""
@@ -20,6 +24,24 @@ def keep_last(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     return _keep(F.max_by, rows, key, sequence)
 
 
+def materialise_firsts(rows: DataFrame, key: str, sequence: str) -> DataFrame:
+    """:func:`keep_first` of the rows that have a ``sequence``, computed once into scratch space.
+
+    Of a large table, only the keys and the rows whose key may repeat are shuffled.
+    """
+    has_sequence = F.isnotnull(sequence)
+    if fits_broadcast(rows):
+        return materialise(keep_first(rows, key, sequence).where(has_sequence))
+    single, doubtful = sieve_repeats(materialise(rows, compression="zstd").where(has_sequence), key)
+    return single.unionByName(materialise(keep_first(doubtful, key, sequence)))
+
+
+def sieve_repeats(rows: DataFrame, key: str) -> bloom.Sieved:
+    """The rows that are surely alone with their ``key``, and the rest. ``rows`` is read thrice."""
+    repeated = materialise(rows.groupBy(key).count().where("count > 1").select(key))
+    return bloom.sieve(rows, F.col(key), repeated, reused=True)
+
+
 def _keep(choose: Callable, rows: DataFrame, key: str, sequence: str) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name != key))
     chosen = rows.groupBy(key).agg(choose(others, sequence).alias("_row"))

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.nulls import not_null
+from starmart.operators import bloom
 from starmart.operators.joins import join_on
 from starmart.operators.sizing import fits_broadcast
+from starmart.sources.scratch import materialise
 
 
 def key_verdicts(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -29,8 +31,25 @@ def key_verdicts(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key``, unique on both sides, is not in ``stored``."""
-    return join_on(batch, narrowed_to(stored.select(key), batch, key), [key], "left_anti")
+    """The rows of ``batch`` whose ``key``, unique on both sides, is not in ``stored``.
+
+    If both are large, the keys are matched alone and only the rows that may be stored are shuffled.
+    ``batch`` is read several times. Reading the result again repeats no shuffle.
+    """
+    nearby = narrowed_to(stored.select(key), batch, key)
+    if fits_broadcast(nearby):
+        return join_on(batch, F.broadcast(nearby), [key], "left_anti")
+    if fits_broadcast(batch):
+        return materialise(join_on(batch, nearby, [key], "left_anti"))
+    known = shared_keys(batch, nearby, key)
+    unseen, doubtful = bloom.sieve(batch, F.col(key), known, reused=True)
+    return unseen.unionByName(materialise(join_on(doubtful, known, [key], "left_anti")))
+
+
+def shared_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A scratch table of the non-null values of ``key`` that occur on both sides."""
+    sides = (rows.select(key).distinct() for rows in (left, right))
+    return materialise(join_on(*sides, [key]))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

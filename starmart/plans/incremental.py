@@ -53,7 +53,7 @@ def merge_dimensions(
     """Add the customers and products first seen in ``raw``. No stored key changes."""
     base = store.snapshot()
     with scratch_scope(store.spark):
-        members = keyed_members(materialise(clean_sales(raw, rules)), store.star(base))
+        members = keyed_members(clean_sales(raw, rules, reused=True), store.star(base))
         return Revision(base, store.save(Changes(append=new_members(members)), base))
 
 
@@ -64,7 +64,7 @@ def incremental_load(
     base = store.snapshot()
     stored = store.star(base)
     with scratch_scope(store.spark):
-        sales = materialise(clean_sales(raw, rules))
+        sales = clean_sales(raw, rules, reused=True)
         members = keyed_members(sales, stored)
         orders = order_fact(not_yet_stored(sales, stored.orders, "order_id"), **members)
         changes = Changes(append={**new_members(members), "orders": orders})

@@ -54,13 +54,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(location)
 
 
-def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialise(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that instead.
 
     This cuts the lineage like ``checkpoint``. Later steps also get column pruning and a true size
     to plan their joins with. The table is read in ``spark``, by default the session of ``rows``.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

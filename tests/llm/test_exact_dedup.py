@@ -6,8 +6,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import bloom
 from starmart.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from starmart.operators import bloom
 from tests.llm.texts import corpus, with_clashing_columns
 
 
