@@ -8,15 +8,18 @@ and entered anew.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.etl.cleaning import DEFAULT_RULES, CleaningRules, valid_sales
 from starmart.functions.nulls import not_null
+from starmart.operators import bloom
+from starmart.operators.dedup import sieve_repeats
 from starmart.operators.joins import join_on, lookup
-from starmart.operators.keys import narrowed_to
+from starmart.operators.keys import narrowed_to, shared_keys
+from starmart.operators.sizing import fits_broadcast
 from starmart.sources.scratch import materialise
 from starmart.sources.table_set import Changes, Snapshot, TableSet
 from starmart.streaming import runner
@@ -44,10 +47,10 @@ def start_customer_visits(
     seconds = int(pause.total_seconds())
 
     def update(batch: DataFrame, snapshot: Snapshot) -> Changes:
-        new = materialise(_sightings(batch, seconds))
+        new = _new_sightings(batch, seconds)
         reach = new.select(*_CUSTOMER, (F.col("slot") - 1).alias("since"))
         near = _standing(_rows_since(snapshot.read("visit_log"), "last_slot", reach))
-        pieces = materialise(_chained(near, new, seconds))
+        pieces = materialise(_chained(near, new, seconds), compression="zstd")
         entries = _visits(pieces, new, _seen_before(snapshot.read("sightings"), pieces, new))
         stale = pieces.where("is_stored").select(*entries.columns)
         log = entries.withColumn("sign", F.lit(1)).union(stale.withColumn("sign", F.lit(-1)))
@@ -81,11 +84,36 @@ def _rows_since(rows: DataFrame, slot: str, starts: DataFrame) -> DataFrame:
     return matched.where(F.col(slot) >= F.col("since")).drop("since")
 
 
+def _new_sightings(batch: DataFrame, pause_seconds: int) -> DataFrame:
+    """The :func:`_sightings` of a batch, computed once, and whether their id ``may_repeat`` in it.
+
+    A record that is alone with its order id is a sighting as it stands, and is not shuffled.
+    """
+    records = materialise(batch, compression="zstd")
+    if fits_broadcast(records):
+        return materialise(_sightings(records, pause_seconds)).withColumn("may_repeat", F.lit(True))
+    single, doubtful = sieve_repeats(records, "order_id")
+    grouped = materialise(_sightings(doubtful, pause_seconds)).withColumn("may_repeat", F.lit(True))
+    return single.select(
+        *_CUSTOMER,
+        _slot(pause_seconds),
+        "order_id",
+        F.col("received_at").alias("first_at"),
+        F.col("received_at").alias("last_at"),
+        F.lit(1).cast("long").alias("records"),
+        F.lit(False).alias("may_repeat"),
+    ).unionByName(grouped)
+
+
+def _slot(pause_seconds: int) -> Column:
+    elapsed = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    slot = F.floor(F.floor(elapsed.cast("decimal(20,6)")) / pause_seconds)
+    return slot.cast("long").alias("slot")
+
+
 def _sightings(records: DataFrame, pause_seconds: int) -> DataFrame:
     """Records per customer, order and time ``slot``. A slot is too short to hold two visits."""
-    elapsed = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    slot = F.floor(F.floor(elapsed.cast("decimal(20,6)")) / pause_seconds).cast("long")
-    return records.groupBy(*_CUSTOMER, slot.alias("slot"), "order_id").agg(
+    return records.groupBy(*_CUSTOMER, _slot(pause_seconds), "order_id").agg(
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
         F.count("*").alias("records"),
@@ -95,25 +123,28 @@ def _sightings(records: DataFrame, pause_seconds: int) -> DataFrame:
 def _chained(stored: DataFrame, new: DataFrame, pause_seconds: int) -> DataFrame:
     """The pieces, new slots and stored visits, of each visit that changes, under its ``visit_no``.
 
-    The windows see one row per slot or visit, however busy the customer.
+    The windows see one row per slot or visit, however busy the customer. A new slot that makes a
+    visit by itself ``is_alone``.
     """
     slots = new.groupBy(*_CUSTOMER, F.col("slot").alias("first_slot")).agg(
-        F.max("slot").alias("last_slot"),
         F.min("first_at").alias("visit_start"),
         F.max("last_at").alias("visit_end"),
         F.sum("records").alias("records"),
+        F.nullif(F.count("slot"), F.lit(0)).alias("orders"),
     )
     history = Window.partitionBy(*_CUSTOMER).orderBy("visit_start", "is_stored")
     visit = Window.partitionBy(*_VISIT)
     reached = F.max("visit_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.make_dt_interval(secs=F.lit(pause_seconds))
-    by_size = visit.orderBy(F.desc_nulls_last("orders"), "visit_start")
+    by_size = visit.orderBy(F.desc("is_stored"), F.desc("orders"), "visit_start")
     return (
         stored.unionByName(slots, allowMissingColumns=True)
-        .withColumn("is_stored", F.isnotnull("orders"))
+        .withColumn("is_stored", F.isnotnull("last_slot"))
+        .withColumn("last_slot", F.coalesce("last_slot", "first_slot"))
         .withColumn("is_after_pause", F.col("visit_start") - reached > pause)
         .withColumn("visit_no", F.count_if("is_after_pause").over(history))
         .withColumn("is_absorbed", F.col("is_stored") & (F.row_number().over(by_size) > 1))
+        .withColumn("is_alone", F.count("*").over(visit) == 1)
         .withColumn("is_untouched", F.every("is_stored").over(visit))
         .where(~F.col("is_untouched"))
     )
@@ -130,9 +161,17 @@ def _seen_before(sightings: DataFrame, pieces: DataFrame, new: DataFrame) -> Dat
         recent = sightings.where(F.col("slot") >= since)
         ids = materialise(ids.union(_within(recent, absorbed).select(*ids.columns)))
     nearby = narrowed_to(sightings, ids, "order_id")
+    if not fits_broadcast(ids):
+        shared = shared_keys(ids, nearby, "order_id")
+        nearby, ids = (_maybe_among(rows, shared) for rows in (nearby, ids))
     known = join_on(nearby, ids.distinct(), ids.columns, "left_semi", nulls_match=True)
-    counted = _within(known, pieces.where("is_stored"))
-    return counted.select(*_VISIT, "first_slot", "order_id").distinct()
+    counted = _within(materialise(known), pieces.where("is_stored"))
+    return materialise(counted.select(*_VISIT, "first_slot", "order_id").distinct())
+
+
+def _maybe_among(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """All ``rows`` with the id of one of the ``orders``, and a few others, without a shuffle."""
+    return bloom.sieve(rows, F.col("order_id"), orders.select("order_id")).possible
 
 
 def _within(sightings: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -145,15 +184,21 @@ def _within(sightings: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _visits(pieces: DataFrame, new: DataFrame, seen_before: DataFrame) -> DataFrame:
-    """Add up each visit's pieces. An id counts once, less the times that it is counted already."""
-    arrived = _within(new, pieces.where(~F.col("is_stored"))).select(*_VISIT, "order_id")
+    """Add up each visit's pieces, less the times that an id is counted beyond the first.
+
+    Only an id that repeats in the batch or was seen before can be counted twice.
+    """
+    linked = pieces.where(~F.col("is_alone"))
+    returning = _maybe_among(new.where(~F.col("may_repeat")), seen_before)
+    repeats = new.where("may_repeat").union(returning).select(*_CUSTOMER, "slot", "order_id")
+    arrived = _within(materialise(repeats), linked.where(~F.col("is_stored")))
     corrections = (
-        seen_before.unionByName(arrived, allowMissingColumns=True)
+        seen_before.union(arrived.select(*seen_before.columns))
         .groupBy(*_VISIT, "order_id")
-        .agg((1 - F.count("first_slot")).alias("orders"))
+        .agg((1 - F.count("*")).alias("orders"))
     )
-    return (
-        pieces.unionByName(corrections, allowMissingColumns=True)
+    summed = (
+        linked.unionByName(corrections, allowMissingColumns=True)
         .groupBy(*_VISIT)
         .agg(
             F.min("visit_start").alias("visit_start"),
@@ -165,3 +210,4 @@ def _visits(pieces: DataFrame, new: DataFrame, seen_before: DataFrame) -> DataFr
         )
         .drop("visit_no")
     )
+    return summed.union(pieces.where("is_alone").select(*summed.columns))
