@@ -3,7 +3,7 @@
 Spark's CSV reader applies one header to all files and forgets where a record stood. Here the files
 are read as splittable text, so a huge file is shared among many tasks. A first scan counts the
 lines of each split and notes each file's header; the second numbers and parses the lines where they
-lie. They are neither copied nor shuffled, unless records may span lines.
+lie. They are neither copied nor shuffled, except for those of a record that spans lines.
 """
 
 import json
@@ -39,7 +39,7 @@ def read_exports(
 def read_lines(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """The :func:`numbered_lines` of a folder or a single file.
 
-    With ``multi_line`` a line break inside quotes belongs to its field, at the cost of one shuffle.
+    With ``multi_line`` a line break inside quotes belongs to its field, at the cost of more scans.
     """
     lines = _text_in_fixed_splits(spark, export_paths(spark, folder))
     if not multi_line:

@@ -2,17 +2,23 @@
 
 A split cannot know whether it starts inside quotes, so it is walked under both assumptions. One
 summary row per split then settles which of them holds, and how many records came before.
+
+The walk needs only a few bits of each line, which are packed 64 lines to a word. Its outcome is
+brought to the lines where they lie, so only the lines of records that span several are shuffled.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import ends_in_quotes, without_byte_order_mark
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_on, lookup
 from starmart.sources.export_listing import file_name
 from starmart.sources.scratch import materialise
 
 SPLIT = ("file_uri", "split_start")
+# A page describes 1,024 lines in about 600 bytes. Beyond so many pages, the lines are shuffled.
+MAX_BROADCAST_PAGES = 250_000
+_PAGE = (*SPLIT, "page")
 # Whether a stretch of text starts inside quotes. Arrays hold one value for each case.
 _CASES = (0, 1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -23,20 +29,34 @@ def join_spanning_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines between records are dropped. If a quote is still open at the end of a file, the
     lines from there on stay apart, under one ``record_no``, so that they are not swallowed.
+    ``lines`` is read several times, and its splits must not change.
     """
-    walked = materialise(_walk(lines))
-    case = F.col("case")
-    numbered = lookup(walked, materialise(_settle(walked)), SPLIT).select(
+    placed = lines.withColumn("place", F.monotonically_increasing_id()).withColumns(
+        {
+            "page": F.shiftright("place", 10),
+            "word": F.shiftright("place", 6),
+            "bit": F.expr("shiftleft(1L, int(place & 63))"),
+        }
+    )
+    walked = materialise(_walk(placed))
+    pages = materialise(_pages(lookup(walked, materialise(_settle(walked)), SPLIT)))
+    pages = pages.hint("broadcast" if pages.count() <= MAX_BROADCAST_PAGES else "shuffle_hash")
+    last_no, begins, spans = (
+        F.get(name, (F.col("word") - F.col("first_word")).cast("int"))
+        for name in ("last_no", "begins", "spans")
+    )
+    begun_later = F.bit_count(begins.bitwiseAND(F.expr("shiftleft(-2L, int(place & 63))")))
+    numbered = join_on(placed, pages, _PAGE).select(
         "file_uri",
         "line",
         "unclosed_no",
-        (F.col("records_before") + F.col("records")[case] - 1).alias("record_no"),
-        (F.col("lines_before") + F.col("line_no")).alias("source_seq"),
-        (F.col("before")[case] + F.col("after")[case] > 0).alias("spans"),
+        (last_no - begun_later).alias("record_no"),
+        (F.col("place") + F.col("shift")).alias("source_seq"),
+        (spans.bitwiseAND(F.col("bit")) != 0).alias("spans"),
     )
     is_part = F.col("spans") & ~F.col("record_no").eqNullSafe(F.col("unclosed_no"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("source_seq", "line"))).line, "\n")
-    joined = (
+    joined = materialise(
         numbered.where(is_part)
         .groupBy("file_uri", "record_no")
         .agg(F.min("source_seq").alias("source_seq"), whole.alias("line"))
@@ -44,19 +64,84 @@ def join_spanning_lines(lines: DataFrame) -> DataFrame:
     return numbered.where(~is_part & (F.trim("line") != "")).select(*joined.columns).union(joined)
 
 
-def _walk(lines: DataFrame) -> DataFrame:
-    """For both cases: the state ``before`` and ``after`` each line, and the ``records`` begun."""
+def _walk(placed: DataFrame) -> DataFrame:
+    """Per word and case: the state ``after`` it, and the ``records`` begun up to its end.
+
+    The bits of ``begins`` and ``spans`` mark the lines that begin a record and that share one.
+    """
+    in_split = Window.partitionBy(*SPLIT).orderBy("word")
+    step = F.array(*((_open_after(F.lit(case)) < 0).cast("int") for case in _CASES))
+    begins, spans = [], []
+    for case in _CASES:
+        start = F.col("before")[case]
+        after = _open_after(start)
+        before = F.shiftleft(after, 1).bitwiseOR(start)
+        begins.append(F.col("filled").bitwiseAND(F.bitwise_not(before)))
+        spans.append(before.bitwiseOR(after))
+    return _with_states(_words(placed).withColumn("step", step), in_split).select(
+        *_PAGE,
+        "word",
+        "last_place",
+        "after",
+        F.array(*begins).alias("begins"),
+        F.array(*spans).alias("spans"),
+        F.array(*(F.sum(F.bit_count(bits)).over(in_split) for bits in begins)).alias("records"),
+        F.sum("lines").over(in_split).alias("line_no"),
+    )
+
+
+def _words(placed: DataFrame) -> DataFrame:
+    """One row per 64 lines, with a bit for each line in ``filled``, ``open`` and ``depends``.
+
+    They tell whether it is not blank, whether it ends inside quotes if the word starts outside, and
+    whether the opposite holds if the word starts inside.
+    """
     line = F.col("line")
-    texts = (without_byte_order_mark(line), F.concat(F.lit('"'), line))
-    in_split = Window.partitionBy(*SPLIT).orderBy("place")
-    begins = ((F.col("before")[case] == 0) & (F.trim(line) != "") for case in _CASES)
-    return (
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("step", F.array(*(ends_in_quotes(text).cast("int") for text in texts)))
-        .transform(_with_states, in_split)
-        .withColumn("records", F.array(*(F.count_if(begin).over(in_split) for begin in begins)))
-        .withColumn("line_no", F.count("*").over(in_split))
-        .select(*SPLIT, "line", "line_no", "before", "after", "records")
+    texts = {"outside": without_byte_order_mark(line), "inside": F.concat(F.lit('"'), line)}
+
+    def bits(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+
+    words = (
+        placed.withColumns({name: ends_in_quotes(text) for name, text in texts.items()})
+        .groupBy(*_PAGE, "word")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("place").alias("last_place"),
+            bits(F.trim(line) != "").alias("filled"),
+            bits(F.col("outside")).alias("open"),
+            F.bitwise_not(bits(F.col("outside") == F.col("inside"))).alias("depends"),
+        )
+    )
+    # So far each bit speaks of its own line alone. Each pass doubles how far it looks back.
+    for reach in (1, 2, 4, 8, 16, 32):
+        words = words.withColumns(
+            {
+                "open": F.expr(f"open ^ (depends & shiftleft(open, {reach}))"),
+                "depends": F.expr(f"depends & ~shiftleft(~depends, {reach})"),
+            }
+        )
+    return words
+
+
+def _open_after(start: Column) -> Column:
+    """The bits of the lines that end inside quotes, if their word starts in the state ``start``."""
+    return F.col("open").bitwiseXOR(F.col("depends") * start)
+
+
+def _pages(settled: DataFrame) -> DataFrame:
+    """The words of each page in their true case, each with the ``last_no`` of its records."""
+    case = F.col("case")
+    marks = F.struct(
+        "word",
+        (F.col("records_before") + F.col("records")[case] - 1).alias("last_no"),
+        *(F.col(name)[case].alias(name) for name in ("begins", "spans")),
+    )
+    in_order = F.sort_array(F.collect_list(marks))
+    return settled.groupBy(*_PAGE, "unclosed_no").agg(
+        F.min("word").alias("first_word"),
+        F.min(F.col("lines_before") + F.col("line_no") - F.col("last_place")).alias("shift"),
+        *(in_order[name].alias(name) for name in ("last_no", "begins", "spans")),
     )
 
 
@@ -65,7 +150,7 @@ def _settle(walked: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_uri").orderBy("split_start")
     in_folder = Window.orderBy(file_name(F.col("file_uri")), *SPLIT)
     splits = walked.groupBy(*SPLIT).agg(
-        F.count("*").alias("lines"),
+        F.max("line_no").alias("lines"),
         F.array(*(F.max_by(F.col("after")[case], "line_no") for case in _CASES)).alias("step"),
         F.array(*(F.max(F.col("records")[case]) for case in _CASES)).alias("records"),
     )
