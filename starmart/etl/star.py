@@ -93,9 +93,13 @@ PRODUCT = Dimension("product_id", ("product_name", "category", "unit_price"))
 DIMENSIONS = {"customers": CUSTOMER, "products": PRODUCT}
 
 
-def normalise(sales: DataFrame) -> Star:
-    """Build all three star tables from one evaluation of the clean ``sales``."""
-    sales = materialise(sales)
+def normalise(sales: DataFrame, *, is_materialised: bool = False) -> Star:
+    """Build all three star tables from one evaluation of the clean ``sales``.
+
+    The table is copied to scratch space first, unless it ``is_materialised`` already.
+    """
+    if not is_materialised:
+        sales = materialise(sales)
     customers, products = in_parallel(
         sales.sparkSession, lambda dimension: dimension.from_sales(sales), (CUSTOMER, PRODUCT)
     )

@@ -61,7 +61,7 @@ def refresh_from_records(
 ) -> None:
     """Replace a store's tables from raw records, which must have a unique ``source_seq``."""
     with scratch_scope(store.spark):
-        _replace(store, normalise(clean_sales(raw, rules)))
+        _replace(store, _star_of_records(raw, rules))
 
 
 def refresh_if_not_ready(
@@ -124,7 +124,11 @@ def _star_of_exports(
     lines = csv_exports.read_lines(spark, folder, multi_line)
     if strict:
         require_accepted(validate_files(csv_exports.list_files(spark, folder), lines, rules))
-    return normalise(clean_sales(csv_exports.sales_records(lines, rules.missing_tokens), rules))
+    return _star_of_records(csv_exports.sales_records(lines, rules.missing_tokens), rules)
+
+
+def _star_of_records(raw: DataFrame, rules: CleaningRules) -> Star:
+    return normalise(clean_sales(raw, rules, reused=True), is_materialised=True)
 
 
 def _replace(store: StarStore, star: Star) -> None:
