@@ -10,7 +10,7 @@ from starmart.etl.cleaning import CLEAN_COLUMNS, DEFAULT_RULES, CleaningRules, f
 from starmart.functions.nulls import not_null
 from starmart.operators.joins import join_on, lookup
 from starmart.operators.ordered import number_rows
-from starmart.operators.sizing import fits_broadcast
+from starmart.operators.sizing import estimated_bytes, fits_broadcast
 from starmart.schemas import ORDERS, Star
 from starmart.session import in_parallel
 from starmart.sources.scratch import materialise
@@ -130,9 +130,11 @@ def order_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
 def flatten(star: Star) -> DataFrame:
     """Each order with the attributes behind its keys; null ones where a key leads nowhere."""
-    with_product = lookup(star.orders, star.products, ["product_id"], "left")
-    with_both = lookup(with_product, star.customers, ["customer_id"], "left")
-    return with_both.select(*CLEAN_COLUMNS, "customer_id", "product_id")
+    orders, dimensions = star.orders, {"customer_id": star.customers, "product_id": star.products}
+    # The larger dimension may need a shuffle, so it meets the orders while they are narrow.
+    for key in sorted(dimensions, key=lambda key: -estimated_bytes(dimensions[key])):
+        orders = lookup(orders, dimensions[key], [key], "left")
+    return orders.select(*CLEAN_COLUMNS, *dimensions)
 
 
 def customer_key_map(old: DataFrame, new: DataFrame) -> DataFrame:

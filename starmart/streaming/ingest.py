@@ -13,7 +13,6 @@ from starmart.quality.raw_feed import invalid_reason
 from starmart.schemas import CLEAN_SALES, SALES_COLUMNS, STAR_SCHEMAS
 from starmart.sources import csv_exports, files
 from starmart.sources.export_listing import hidden_exports, reveal
-from starmart.sources.scratch import materialise
 from starmart.sources.store import StarStore
 from starmart.sources.table_set import Changes, Snapshot, Table, TableSet
 from starmart.streaming import runner
@@ -55,7 +54,7 @@ def start_star_load(
 
     def additions(records: DataFrame, snapshot: Snapshot) -> Changes:
         stored = store.star(snapshot)
-        sales = materialise(_unseen_sales(records, stored.orders, rules))
+        sales = _unseen_sales(records, stored.orders, rules)
         members = keyed_members(sales, stored)
         return Changes(append={**new_members(members), "orders": order_fact(sales, **members)})
 
@@ -93,4 +92,4 @@ def start_csv_ingest(
 
 
 def _unseen_sales(records: DataFrame, stored: DataFrame, rules: CleaningRules) -> DataFrame:
-    return not_yet_stored(materialise(clean_sales(records, rules)), stored, "order_id")
+    return not_yet_stored(clean_sales(records, rules, reused=True), stored, "order_id")
