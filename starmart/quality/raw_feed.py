@@ -16,6 +16,7 @@ from starmart.etl.cleaning import (
 from starmart.functions.dates import month_index, month_label
 from starmart.functions.money import as_doubles
 from starmart.functions.numbers import try_whole_number
+from starmart.operators import bloom
 from starmart.operators.joins import join_on, lookup
 from starmart.reports import totals
 from starmart.schemas import SALES_COLUMNS
@@ -30,8 +31,8 @@ _ORDER_CONTENT = tuple(name for name in SALES_COLUMNS if name != "order_id")
 def quarantine(raw: DataFrame, output: TableSet, rules: CleaningRules = DEFAULT_RULES) -> Snapshot:
     """Store each record of a feed in exactly one of the tables ``clean`` and ``quarantine``."""
     base = output.snapshot()
-    clean = output.write("clean", clean_sales(raw, rules))
     with scratch_scope(output.spark):
+        clean = output.write("clean", clean_sales(raw, rules, reused=True))
         rejects = output.write("quarantine", rejected_records(raw, clean.read(output.spark), rules))
     return output.commit(base, {"clean": clean, "quarantine": rejects})
 
@@ -41,11 +42,15 @@ def rejected_records(
 ) -> DataFrame:
     """The records that did not make it into ``clean``, unchanged, each with its ``reason``.
 
-    A ``duplicate`` also has the ``kept_seq`` of the record that stands in its place.
+    A ``duplicate`` also has the ``kept_seq`` of the record that stands in its place. The records
+    are found by their sequence numbers alone, so that the kept ones stay out of the shuffle.
     """
     valid_id = F.when(F.col("reason").isNull(), rules.values["order_id"])
+    sequences = (rows.select("source_seq") for rows in (raw, clean))
+    missing = materialise(join_on(*sequences, ["source_seq"], "left_anti").distinct())
+    suspects = bloom.sieve(raw, F.col("source_seq"), missing).possible
     dropped = materialise(
-        join_on(raw, clean.select("source_seq"), ["source_seq"], "left_anti")
+        join_on(suspects, missing, ["source_seq"], "left_semi", nulls_match=True)
         .withColumn("reason", invalid_reason(rules))
         .withColumn("valid_id", valid_id)
     )
